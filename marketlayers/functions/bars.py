@@ -54,3 +54,9 @@ def bar_rules(raw: dict[str, Column], ticker: Column) -> dict[str, Column]:
 def bar_failures(raw: dict[str, Column], ticker: Column) -> Column:
     """Sorted names of the bar rules a vendor row fails; empty for a valid bar."""
     return failed_rules(bar_rules(raw, ticker))
+
+
+def bar_rule_names() -> list[str]:
+    """Names of all bar rules, in ascending order."""
+    raw = {f: F.col(f) for f in (*PRICE_FIELDS, "volume")}
+    return sorted(bar_rules(raw, F.col("ticker")))

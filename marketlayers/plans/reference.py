@@ -1,0 +1,28 @@
+"""DuckDB SQL stating what the named queries return, used to test them.
+
+Each statement runs over the same tables registered as views under their names. The SQL pieces
+sit beside the code of each query, as constants or ``.sql`` files; this module only assembles them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_OPERATORS = Path(__file__).resolve().parent.parent / "operators"
+
+
+def _sql_file(name: str) -> str:
+    return (_OPERATORS / name).read_text()
+
+
+def gold_sql() -> str:
+    """Gold features over stored_bars."""
+    return _sql_file("gold_features.sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL."""
+    gold = gold_sql()
+    return {
+        "gold_features": gold,
+    }

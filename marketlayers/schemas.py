@@ -141,3 +141,13 @@ SIGNALS = _struct(
 def ddl(schema: StructType) -> str:
     """Column list for CREATE TABLE, e.g. ``ticker string, price decimal(12,4)``."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+#: Latest valid quote per ticker.
+QUOTE_BOARD = _struct(
+    ("ticker", StringType()),
+    ("price", PRICE),
+    ("volume", LongType()),
+    ("ts", TimestampNTZType()),
+    ("msg_id", LongType()),
+)

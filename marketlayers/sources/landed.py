@@ -81,3 +81,15 @@ def read_bars(
     if end is not None:
         df = df.where(d < F.lit(end).cast("date"))
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan has fewer splits than that.
+
+    For CPU-heavy per-row work (payload parsing) over inputs landed as a few large files. Large
+    inputs already scan in many splits and pass through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
