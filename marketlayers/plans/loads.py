@@ -5,8 +5,8 @@ quarantine table and the target table are then filled from that copy, so the inp
 parsed twice and the lineage of the append is a plain scan. One load time is stamped on all new
 rows of a load.
 
-Quote loads write a partition of their own (``load_id``) by dynamic partition overwrite: a retried
-load replaces what an earlier attempt wrote instead of appending it twice. Bar loads insert only
+Quote loads write a partition of their own (``load_id``) by a static-partition overwrite: a
+retried load replaces what an earlier attempt wrote instead of appending it twice. Bar loads insert only
 keys not yet stored, so rerunning a load inserts nothing.
 """
 
@@ -46,13 +46,26 @@ def new_load_id() -> str:
     return f"{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _replace_partition(df: DataFrame, table: str) -> None:
-    """Write ``df`` (in table column order, partition column last) into its own partitions."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table)
-    )
+def _staging(layers: Layers, kind: str, load_id: str) -> str:
+    """A new staging folder for one attempt at a load; attempts never share one."""
+    return layers.path("staging", kind, f"{load_id}-{uuid.uuid4().hex[:8]}")
+
+
+def _replace_partition(df: DataFrame, table: str, load_id: str) -> None:
+    """Write ``df`` (table columns in order, without ``load_id``) as partition ``load_id``.
+
+    A static-partition INSERT OVERWRITE replaces that one partition and nothing else, so a retried
+    load or micro-batch leaves exactly one copy of its rows.
+    """
+    view = f"_load_rows_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    try:
+        df.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_ID} = '{load_id}') "
+            f"SELECT * FROM {view}"
+        )
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
 
 
 def load_quotes(
@@ -70,17 +83,17 @@ def load_quotes(
     """
     load_id = load_id or new_load_id()
     at = at or _dt.datetime.now()
-    staged_path = layers.path("staging", "quotes", load_id)
-    normalize_quotes(payloads, source).write.mode("overwrite").parquet(staged_path)
+    staged_path = _staging(layers, "quotes", load_id)
+    normalize_quotes(payloads, source).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     rejected = staged.where(F.size("failed") > 0).select(
-        *schemas.QUOTE_PAYLOADS.fieldNames(), "failed", F.lit(load_id).alias(LOAD_ID)
+        *schemas.QUOTE_PAYLOADS.fieldNames(), "failed"
     )
-    _replace_partition(rejected, layers.quote_rejects)
-    rows = quote_rows(staged, at).withColumn(LOAD_ID, F.lit(load_id))
-    _replace_partition(rows, layers.quotes)
-    return LoadResult(load_id, at, rows.drop(LOAD_ID), rejected.drop(LOAD_ID))
+    _replace_partition(rejected, layers.quote_rejects, load_id)
+    rows = quote_rows(staged, at)
+    _replace_partition(rows, layers.quotes, load_id)
+    return LoadResult(load_id, at, rows, rejected)
 
 
 def _load_coerced_bars(
@@ -93,23 +106,22 @@ def _load_coerced_bars(
 ) -> LoadResult:
     load_id = load_id or new_load_id()
     at = at or _dt.datetime.now()
-    staged_path = layers.path("staging", "bars", load_id)
-    coerced.write.mode("overwrite").parquet(staged_path)
+    staged_path = _staging(layers, "bars", load_id)
+    coerced.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     rejected = staged.where(F.size("failed") > 0).select(
         F.col(order).alias("arrival"), "ticker",
         *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS], "failed",
-        F.lit(load_id).alias(LOAD_ID),
     )
-    _replace_partition(rejected, layers.bar_rejects)
+    _replace_partition(rejected, layers.bar_rejects, load_id)
 
-    new_path = layers.path("staging", "new_bars", load_id)
+    new_path = _staging(layers, "new_bars", load_id)
     stored = bar_table(spark, layers)
-    bar_rows(bars_to_insert(staged, stored, order), at).write.mode("overwrite").parquet(new_path)
+    bar_rows(bars_to_insert(staged, stored, order), at).write.mode("errorifexists").parquet(new_path)
     new = spark.read.parquet(new_path)
     new.select(*schemas.BAR_COLUMNS).write.mode("append").insertInto(layers.bars)
-    return LoadResult(load_id, at, new, rejected.drop(LOAD_ID))
+    return LoadResult(load_id, at, new, rejected)
 
 
 def load_bars(
@@ -151,8 +163,7 @@ def load_frames(
 
 def seed_quote_log(spark: SparkSession, layers: Layers, quotes: DataFrame) -> None:
     """Put existing quote-log rows into the quote log, as its seed partition (idempotent)."""
-    rows = quotes.select(*schemas.QUOTE_COLUMNS).withColumn(LOAD_ID, F.lit("seed"))
-    _replace_partition(rows, layers.quotes)
+    _replace_partition(quotes.select(*schemas.QUOTE_COLUMNS), layers.quotes, "seed")
 
 
 def seed_bar_table(spark: SparkSession, layers: Layers, bars: DataFrame) -> None:
@@ -160,7 +171,7 @@ def seed_bar_table(spark: SparkSession, layers: Layers, bars: DataFrame) -> None
     stored = bar_table(spark, layers)
     new = bars.select(*schemas.BAR_COLUMNS).join(stored.select("ticker", "dt"), ["ticker", "dt"],
                                                  "left_anti")
-    path = layers.path("staging", "seed_bars", uuid.uuid4().hex[:12])
+    path = _staging(layers, "seed_bars", "seed")
     new.write.mode("errorifexists").parquet(path)
     spark.read.parquet(path).select(*schemas.BAR_COLUMNS).write.mode("append").insertInto(
         layers.bars
