@@ -111,7 +111,7 @@ def frame_conflicts(flat: DataFrame) -> DataFrame:
     return (
         closes.groupBy("ticker", "dt")
         .agg(
-            F.count(F.lit(1)).alias("frames"),
+            F.count_distinct("frame_id").alias("frames"),
             F.min("close").alias("min_close"),
             F.max("close").alias("max_close"),
         )
@@ -150,7 +150,7 @@ def ticker_summary(stored: DataFrame) -> DataFrame:
         F.count_if(clean).alias("clean_rows"),
         F.min(F.when(clean, F.col("dt"))).alias("first_dt"),
         F.max(F.when(clean, F.col("dt"))).alias("last_dt"),
-        F.max(F.when(clean, F.struct("dt", "close"))).getField("close").alias("last_close"),
+        F.max_by(F.col("close"), F.when(clean, F.col("dt"))).alias("last_close"),
     )
 
 

@@ -26,9 +26,13 @@ def test_frame_conflicts(spark, data_root, folder):
             if name.startswith("Close_"):
                 v = r[name]
                 if v is not None and not math.isnan(v):
-                    closes[(name[6:], d)].append(
-                        Decimal(repr(v)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
-    want = {k: (len(v), min(v), max(v)) for k, v in closes.items() if min(v) != max(v)}
+                    closes[(name[6:], d)].append((r.frame_id, Decimal(repr(v)).quantize(
+                        Decimal("0.0001"), rounding=ROUND_HALF_UP)))
+    want = {}
+    for k, v in closes.items():
+        values = [c for _, c in v]
+        if min(values) != max(values):
+            want[k] = (len({f for f, _ in v}), min(values), max(values))
     got = {(r.ticker, r.dt): (r.frames, r.min_close, r.max_close)
            for r in q.frame_conflicts(spark, path).collect()}
     assert got == want
