@@ -247,6 +247,29 @@ def feature_sets(silver: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> dict[st
     }
 
 
+def gain_loss(silver: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Mean gain and mean loss of the one-bar return over the RSI frame, unrounded.
+
+    ticker, dt, avg_gain, avg_loss; a NULL return (a history's first bar) counts as 0.
+    """
+    r1 = [(n, e) for n, e in spec.return_exprs() if n == "ret_1d"]
+    return _windowed(silver, r1).selectExpr(
+        "ticker", "dt", *[f"{e} AS {n}" for n, e in spec.gain_loss_exprs()]
+    ).withColumnRenamed("_gain", "avg_gain").withColumnRenamed("_loss", "avg_loss")
+
+
+def single_feature(silver: DataFrame, name: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """One gold feature on its own: ticker, dt and the column ``name`` (e.g. ``ma_200``).
+
+    Computed with only the windows that feature needs, by the same expressions as gold.
+    """
+    sets = feature_sets(silver, spec)
+    for rel in sets.values():
+        if name in rel.columns:
+            return rel.select("ticker", "dt", name)
+    raise ValueError(f"unknown feature {name!r}")
+
+
 def join_features(base: DataFrame, *sets: DataFrame) -> DataFrame:
     """Inner equi-join of one-to-one feature sets to the bars on (ticker, dt)."""
     out = base

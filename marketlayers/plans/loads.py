@@ -161,6 +161,15 @@ def load_frames(
     return _load_coerced_bars(spark, layers, frame_bars(wide, tickers), "frame_id", at, load_id)
 
 
+def append_quotes(
+    spark: SparkSession, layers: Layers, quotes: DataFrame, load_id: str | None = None
+) -> str:
+    """Append quote rows (quote-log layout) as one load; repeats are kept. Returns the load id."""
+    load_id = load_id or new_load_id()
+    _replace_partition(quotes.select(*schemas.QUOTE_COLUMNS), layers.quotes, load_id)
+    return load_id
+
+
 def seed_quote_log(spark: SparkSession, layers: Layers, quotes: DataFrame) -> None:
     """Put existing quote-log rows into the quote log, as its seed partition (idempotent)."""
     _replace_partition(quotes.select(*schemas.QUOTE_COLUMNS), layers.quotes, "seed")

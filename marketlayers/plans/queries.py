@@ -26,9 +26,20 @@ from marketlayers.operators.bars import (
     select_requested,
 )
 from marketlayers.operators.cleaning import bar_sanity, clean_bars, silver_rejects
-from marketlayers.operators.features import assembled_features, build_features
+from marketlayers.operators.features import (
+    assembled_features,
+    build_features,
+    gain_loss,
+    single_feature,
+)
 from marketlayers.operators.joins import bounded_broadcast
-from marketlayers.operators.quotes import latest_quotes, normalize_quotes, quote_violations
+from marketlayers.operators.quotes import (
+    latest_quotes,
+    normalize_quotes,
+    quote_rows,
+    quote_violations,
+    with_load_stamp,
+)
 from marketlayers.plans.catalog import (
     Layers,
     bar_table,
@@ -39,7 +50,7 @@ from marketlayers.plans.catalog import (
     write_gold_table,
 )
 from marketlayers.plans.loads import (
-    frame_bars,
+    append_quotes,
     load_bars,
     load_frames,
     load_quotes,
@@ -416,3 +427,81 @@ def feature_join(spark: SparkSession, root: str) -> DataFrame:
 def return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker: count and approximate percentiles of one-day returns."""
     return audits.return_quantiles(_gold(spark, root))
+
+
+# Single operators over whole tables ------------------------------------------------------------
+
+
+def quote_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed reply as a quote row with the rules it fails (empty list when valid)."""
+    return normalize_quotes(_payloads(spark, root)).drop("payload")
+
+
+def quote_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append every valid reply to the quote log (repeats kept); returns the log."""
+    layers = _layers(spark, "quote_append")
+    seed_quote_log(spark, layers, _quote_log(spark, root))
+    rows = quote_rows(normalize_quotes(_payloads(spark, root)))
+    append_quotes(spark, layers, rows)
+    return quote_log(spark, layers)
+
+
+def load_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """Valid quote rows with one load time stamped on all of them."""
+    valid = normalize_quotes(_payloads(spark, root)).where(F.size("failed") == 0)
+    return with_load_stamp(valid).select(*schemas.QUOTE_COLUMNS)
+
+
+def bar_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor bars each request asks for: its ticker with start_date <= date < end_date."""
+    return select_requested(_vendor(spark, root), _requests(spark, root))
+
+
+def bar_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Wide downloads as one row per frame, date and ticker, raw fields."""
+    return flatten_frames(_frames(spark, root))
+
+
+def bar_coerce(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor bars in raw-table types with the bar rules each row fails."""
+    return coerce_bars(_vendor(spark, root))
+
+
+def bar_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Insert every landed vendor bar whose key is not stored (lowest seq wins); returns the
+    bar table after the load."""
+    layers = _seeded(spark, root, "bar_insert_if_absent")
+    load_bars(spark, layers, _vendor(spark, root), None)
+    return bar_table(spark, layers)
+
+
+def layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the layers and their typed raw tables, fill the bar table from its snapshot and
+    return it scanned by name."""
+    layers = _seeded(spark, root, "layer_tables")
+    return spark.table(layers.bars)
+
+
+def _feature(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return single_feature(clean_bars(_stored(spark, root)), name)
+
+    run.__name__ = name
+    run.__doc__ = f"ticker, dt and {name} of every clean stored bar, computed on its own."
+    return run
+
+
+ret_1d = _feature("ret_1d")
+ret_5d = _feature("ret_5d")
+ret_20d = _feature("ret_20d")
+vol_20d = _feature("vol_20d")
+ma_50 = _feature("ma_50")
+ma_200 = _feature("ma_200")
+vwap_10 = _feature("vwap_10")
+vol_zscore = _feature("vol_zscore")
+rsi_14 = _feature("rsi_14")
+
+
+def avg_gain_loss(spark: SparkSession, root: str) -> DataFrame:
+    """ticker, dt, avg_gain, avg_loss of every clean stored bar (the inputs of rsi_14)."""
+    return gain_loss(clean_bars(_stored(spark, root)))

@@ -47,7 +47,20 @@ def reference_sql() -> dict[str, str]:
                         after_gold=_gold_over(after_load))
     streamed_gold = _with("SELECT * FROM after_gold", coerced=coerced, new_bars=new_bars,
                           after_gold=_gold_over(after_load))
+    features = {
+        name: _with(f"SELECT ticker, dt, {name} FROM gold", gold=gold)
+        for name in ("ret_1d", "ret_5d", "ret_20d", "vol_20d", "ma_50", "ma_200", "vwap_10",
+                     "vol_zscore", "rsi_14")
+    }
     return {
+        **features,
+        "avg_gain_loss": sql_file("gain_loss"),
+        "bar_coerce": _with(
+            "SELECT seq, ticker, dt, open, high, low, close, volume, failed FROM coerced",
+            coerced=coerced,
+        ),
+        "bar_range_scan": requested,
+        "layer_tables": "SELECT * FROM stored_bars",
         "gold_features": gold,
         "layer_views": gold,
         "feature_join": gold,
