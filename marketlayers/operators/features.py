@@ -6,6 +6,11 @@ one partitioning (ticker) and one order (dt), so the whole feature set costs a s
 single sort; the plan has two Window operators (one over the bars, one over the one-bar return)
 and no join.
 
+Skew: the window groups are tickers, and a ticker's group is bounded by its number of trading days,
+because the raw bar table is unique on (ticker, dt): about 250 rows a year whatever the size of
+the data. More data means more groups, never a bigger one, so the hash shuffle on ticker stays
+balanced at any scale and no group needs splitting.
+
 Each feature is written once, as a SQL expression, and used both by :func:`build_features` (through
 ``selectExpr``) and by the published gold view (:func:`gold_view_sql`).
 

@@ -22,12 +22,19 @@ RECOMMENDED_CONF = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the session has none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, the catalog's warehouse folder (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used instead, under ``_marketlayers``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        root = f"{warehouse.rstrip('/')}/_marketlayers"
     return root.rstrip("/")
 
 
