@@ -75,3 +75,26 @@ def latest_quotes(payloads: DataFrame) -> DataFrame:
         F.col("q.captured_at").alias("ts"),
         F.col("q.msg_id").alias("msg_id"),
     )
+
+
+def intraday_bars(payloads: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per ticker and ``minutes``-long window of capture time, bars of the valid quotes with a
+    positive price: ticker, window_start, window_end, open, high, low, close, volume (the last
+    quote's volume so far), quotes. Quotes are ordered by (captured_at, msg_id).
+    """
+    q = valid_quotes(normalize_quotes(payloads)).where(F.col("price") > 0)
+    order = F.struct("captured_at", "msg_id")
+    w = F.window("captured_at", f"{minutes} minutes")
+    return q.groupBy("ticker", w.alias("w")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.max_by("volume", order).alias("volume"),
+        F.count(F.lit(1)).alias("quotes"),
+    ).select(
+        "ticker",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "open", "high", "low", "close", "volume", "quotes",
+    )

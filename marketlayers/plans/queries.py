@@ -25,6 +25,7 @@ from marketlayers.operators.bars import (
     coerce_bars,
     select_requested,
 )
+from marketlayers.operators.calendar import trading_gaps as _trading_gaps
 from marketlayers.operators.cleaning import bar_sanity, clean_bars, silver_rejects
 from marketlayers.operators.features import (
     assembled_features,
@@ -34,6 +35,7 @@ from marketlayers.operators.features import (
 )
 from marketlayers.operators.joins import bounded_broadcast
 from marketlayers.operators.quotes import (
+    intraday_bars,
     latest_quotes,
     normalize_quotes,
     quote_rows,
@@ -505,3 +507,16 @@ rsi_14 = _feature("rsi_14")
 def avg_gain_loss(spark: SparkSession, root: str) -> DataFrame:
     """ticker, dt, avg_gain, avg_loss of every clean stored bar (the inputs of rsi_14)."""
     return gain_loss(clean_bars(_stored(spark, root)))
+
+
+# Further reports ------------------------------------------------------------------------------
+
+
+def trading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of weekdays (outside fixed holidays) with no stored bar, per ticker."""
+    return _trading_gaps(_stored(spark, root))
+
+
+def intraday_quote_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute bars per ticker from the valid landed quotes."""
+    return intraday_bars(_payloads(spark, root), 5)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for. AQE re-plans joins from measured sizes and splits skewed
 #: partitions; UTC keeps timestamp_ntz handling identical on every machine.
@@ -46,3 +46,14 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
 def new_prefix(name: str = "ml") -> str:
     """A fresh catalog namespace prefix, so runs side by side never share tables."""
     return f"{name}_{uuid.uuid4().hex[:8]}_"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once, with its lineage cut: a reliable checkpoint when the session has a
+    checkpoint folder, else a Parquet copy under the shared root."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_work_folder(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
