@@ -198,6 +198,17 @@ def build_features(
     return df.select(*spec.output_columns(), *carry)
 
 
+def features_by_bucket(
+    silver: DataFrame, buckets: int, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Gold features with the clean bars hash-partitioned by ticker into ``buckets`` tasks.
+
+    The windows reuse that partitioning (no further shuffle), and each task then holds exactly
+    one ticker bucket, so a table partitioned by bucket gets one file per bucket.
+    """
+    return build_features(silver.repartition(buckets, "ticker"), spec)
+
+
 def gold_view_sql(silver_table: str, spec: FeatureSpec = DEFAULT_SPEC) -> str:
     """SELECT text of the gold view over a clean-bar relation named ``silver_table``."""
     s1, s2, s3 = spec.stages()

@@ -14,6 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from marketlayers import schemas
@@ -160,6 +161,110 @@ def replace_table(
     return spark.table(table)
 
 
+# Bucketed stored tables ----------------------------------------------------------------------
+
+#: Partition column of the stored gold table and signal board: a hash bucket of the ticker.
+BUCKET = "bucket"
+_BUCKETS_PROPERTY = "marketlayers.buckets"
+
+
+def bucket_of(ticker, buckets: int):
+    """Bucket of a ticker: ``pmod(hash(ticker), buckets)``, the function Spark's hash
+    partitioning uses, so ``repartition(buckets, "ticker")`` puts one bucket in each task."""
+    return F.pmod(F.hash(ticker), F.lit(buckets))
+
+
+def default_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """Bucket count a bucketed table was created with."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(props[_BUCKETS_PROPERTY])
+
+
+def _bucket_dirs(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _partitions(spark: SparkSession, table: str) -> set[int]:
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return {int(r[0].split("=", 1)[1]) for r in rows}
+
+
+def write_buckets(
+    spark: SparkSession,
+    layers: Layers,
+    table: str,
+    df: DataFrame,
+    schema: StructType,
+    replaced: list[int] | None = None,
+    buckets: int | None = None,
+) -> None:
+    """Write ``df`` as new versions of its buckets and point those partitions at them.
+
+    ``replaced`` lists the buckets being replaced (all of them when None): buckets among them that
+    ``df`` leaves empty are dropped from the catalog. Every new version is written before any
+    partition is switched, and each switch is one catalog update, so a reader sees each bucket,
+    and therefore each ticker, either wholly old or wholly new. No file is deleted.
+    """
+    exists = spark.catalog.tableExists(table)
+    if buckets is None:
+        buckets = table_buckets(spark, table) if exists else default_buckets(spark)
+    name = table.split(".", 1)[1]
+    version = layers.path("gold", name, f"v-{uuid.uuid4().hex[:12]}")
+    out = df.select(*schema.fieldNames(), bucket_of(F.col("ticker"), buckets).alias(BUCKET))
+    out.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
+    if not exists:
+        spark.sql(
+            f"CREATE TABLE {table} ({schemas.ddl(schema)}, `{BUCKET}` int) USING parquet "
+            f"PARTITIONED BY (`{BUCKET}`) LOCATION '{layers.path('gold', name, 'root')}' "
+            f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{buckets}')"
+        )
+    current = _partitions(spark, table)
+    written = _bucket_dirs(spark, version)
+    for b in written:
+        loc = f"{version}/{BUCKET}={b}"
+        if b in current:
+            spark.sql(f"ALTER TABLE {table} PARTITION (`{BUCKET}` = {b}) SET LOCATION '{loc}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION (`{BUCKET}` = {b}) LOCATION '{loc}'")
+    gone = (current if replaced is None else set(replaced) & current) - set(written)
+    for b in sorted(gone):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{BUCKET}` = {b})")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def read_bucketed(spark: SparkSession, table: str, schema: StructType,
+                  only: list[int] | None = None) -> DataFrame:
+    """Rows of a bucketed table without the bucket column; ``only`` prunes to those buckets."""
+    df = spark.table(table)
+    if only is not None:
+        df = df.where(F.col(BUCKET).isin(list(only)))
+    return df.select(*schema.fieldNames())
+
+
 def write_gold_table(spark: SparkSession, layers: Layers, gold: DataFrame) -> DataFrame:
-    """Replace the stored gold table with ``gold`` (see :func:`replace_table`)."""
-    return replace_table(spark, layers, layers.gold_table, gold, schemas.GOLD)
+    """Replace the stored gold table with ``gold`` (all buckets, see :func:`write_buckets`)."""
+    write_buckets(spark, layers, layers.gold_table, gold, schemas.GOLD)
+    return gold_table(spark, layers)
+
+
+def gold_table(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The stored gold table, 13 gold columns."""
+    return read_bucketed(spark, layers.gold_table, schemas.GOLD)
+
+
+def signals_table(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The stored signal board."""
+    return read_bucketed(spark, layers.signals_table, schemas.SIGNALS)

@@ -30,6 +30,7 @@ from marketlayers.operators.cleaning import bar_sanity, clean_bars, silver_rejec
 from marketlayers.operators.features import (
     assembled_features,
     build_features,
+    features_by_bucket,
     gain_loss,
     single_feature,
 )
@@ -46,9 +47,12 @@ from marketlayers.plans.catalog import (
     Layers,
     bar_table,
     create_layers,
+    default_buckets,
+    gold_table,
     publish_views,
     quote_log,
-    replace_table,
+    signals_table,
+    write_buckets,
     write_gold_table,
 )
 from marketlayers.plans.loads import (
@@ -148,10 +152,16 @@ def bar_frame_ingest(spark: SparkSession, root: str) -> DataFrame:
     return bar_table(spark, layers)
 
 
+def _stored_gold(spark: SparkSession, layers: Layers, bars: DataFrame) -> DataFrame:
+    """Compute gold over ``bars`` and write it as the stored gold table, one file per bucket."""
+    gold = features_by_bucket(clean_bars(bars), default_buckets(spark))
+    return write_gold_table(spark, layers, gold)
+
+
 def gold_features(spark: SparkSession, root: str) -> DataFrame:
     """Compute gold over the stored bars and write it as the gold table; returns the table."""
     layers = _layers(spark, "gold_features")
-    return write_gold_table(spark, layers, _gold(spark, root))
+    return _stored_gold(spark, layers, _stored(spark, root))
 
 
 def full_run(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +174,7 @@ def full_run(spark: SparkSession, root: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store gold over the stored bars, load requested bars, refresh gold incrementally."""
     layers = _seeded(spark, root, "gold_refresh")
-    write_gold_table(spark, layers, build_features(clean_bars(bar_table(spark, layers))))
+    _stored_gold(spark, layers, bar_table(spark, layers))
     result = load_bars(spark, layers, _vendor(spark, root), _requests(spark, root))
     silver = clean_bars(bar_table(spark, layers))
     return refresh_gold_table(spark, layers, silver, result.inserted.select("ticker", "dt"))
@@ -214,9 +224,9 @@ def bar_frame_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _streamed_gold(spark: SparkSession, root: str, name: str, with_signals: bool) -> Layers:
     layers = _seeded(spark, root, name)
-    gold = write_gold_table(spark, layers, build_features(clean_bars(bar_table(spark, layers))))
+    gold = _stored_gold(spark, layers, bar_table(spark, layers))
     if with_signals:
-        replace_table(spark, layers, layers.signals_table, signals.signal_board(gold),
+        write_buckets(spark, layers, layers.signals_table, signals.signal_board(gold),
                       schemas.SIGNALS)
     _run_stream(streams.stream_bars(spark, layers, root, layers.path("checkpoints", "bars"),
                                     file_glob="vendor_bars.parquet", refresh_gold=True,
@@ -227,13 +237,13 @@ def _streamed_gold(spark: SparkSession, root: str, name: str, with_signals: bool
 def gold_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream vendor bars into the bar table, refreshing stored gold after each batch."""
     layers = _streamed_gold(spark, root, "gold_stream", with_signals=False)
-    return spark.table(layers.gold_table)
+    return gold_table(spark, layers)
 
 
 def signal_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream vendor bars, keeping gold and the signal board current after each batch."""
     layers = _streamed_gold(spark, root, "signal_stream", with_signals=True)
-    return spark.table(layers.signals_table)
+    return signals_table(spark, layers)
 
 
 def quote_latest_stream(spark: SparkSession, root: str) -> DataFrame:

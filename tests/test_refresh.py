@@ -71,3 +71,38 @@ def test_gold_changes_against_full_comparison(spark, sf001):
             want[k] = "update"
     assert {k: r.change for k, r in got.items()} == want
     assert "insert" in want.values() and "update" in want.values()
+
+
+def _location(spark, table, bucket):
+    rows = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (bucket = {bucket})").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def test_refresh_rewrites_only_affected_buckets(spark, sf001):
+    from marketlayers.plans.catalog import (
+        bar_table, bucket_of, gold_table, table_buckets, write_gold_table)
+    from marketlayers.plans.refresh import refresh_gold_table
+
+    stored = q._stored(spark, sf001)
+    one = sorted(r.ticker for r in stored.select("ticker").distinct().collect())[0]
+    held_back = (F.col("ticker") == one) & (F.col("dt") >= dt.date(2024, 6, 1))
+    layers = q._seeded(spark, sf001, "bucket_refresh")
+    full = bar_table(spark, layers)
+    write_gold_table(spark, layers, build_features(clean_bars(full.where(~held_back))))
+    table = layers.gold_table
+    n = table_buckets(spark, table)
+    mine = spark.range(1).select(bucket_of(F.lit(one), n)).first()[0]
+    before = {b: _location(spark, table, b) for b in range(n)
+              if b in {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}}
+    refresh_gold_table(spark, layers, clean_bars(full), full.where(held_back).select("ticker", "dt"))
+    after = {b: _location(spark, table, b) for b in before}
+    assert [b for b in before if before[b] != after[b]] == [mine]
+    assert _same(gold_table(spark, layers), build_features(clean_bars(full)))
+
+
+def test_bucketed_gold_plans_one_exchange(spark, sf001):
+    from marketlayers.operators.features import features_by_bucket
+
+    g = features_by_bucket(clean_bars(q._stored(spark, sf001)), 8)
+    plan = g._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
