@@ -35,13 +35,13 @@ def select_requested(vendor: DataFrame, requests: DataFrame) -> DataFrame:
     return vendor.join(r, cond, "left_semi")
 
 
-def _raw_fields(prefix: str = "") -> dict[str, F.Column]:
+def _raw_fields() -> dict[str, F.Column]:
     return {
-        "open": F.col(f"{prefix}Open"),
-        "high": F.col(f"{prefix}High"),
-        "low": F.col(f"{prefix}Low"),
-        "close": F.col(f"{prefix}Close"),
-        "volume": F.col(f"{prefix}Volume"),
+        "open": F.col("Open"),
+        "high": F.col("High"),
+        "low": F.col("Low"),
+        "close": F.col("Close"),
+        "volume": F.col("Volume"),
     }
 
 

@@ -233,12 +233,16 @@ def write_buckets(
         )
     current = _partitions(spark, table)
     written = _bucket_dirs(spark, version)
+    added = [b for b in written if b not in current]
+    if added:
+        specs = " ".join(
+            f"PARTITION (`{BUCKET}` = {b}) LOCATION '{version}/{BUCKET}={b}'" for b in added
+        )
+        spark.sql(f"ALTER TABLE {table} ADD {specs}")
     for b in written:
-        loc = f"{version}/{BUCKET}={b}"
         if b in current:
+            loc = f"{version}/{BUCKET}={b}"
             spark.sql(f"ALTER TABLE {table} PARTITION (`{BUCKET}` = {b}) SET LOCATION '{loc}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION (`{BUCKET}` = {b}) LOCATION '{loc}'")
     gone = (current if replaced is None else set(replaced) & current) - set(written)
     for b in sorted(gone):
         spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{BUCKET}` = {b})")

@@ -21,9 +21,6 @@ from pyspark.sql.types import (
 
 PRICE = DecimalType(12, 4)
 TICKER_MAX_LEN = 10
-SOURCE_MAX_LEN = 20
-#: Prices are stored as decimal(12,4), so a rounded price must stay below this in absolute value.
-PRICE_LIMIT = 10**8
 
 
 def _struct(*fields: tuple[str, DataType]) -> StructType:

@@ -13,20 +13,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from marketlayers.session import RECOMMENDED_CONF
+
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 @pytest.fixture(scope="session")
 def spark():
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     builder = (
-        SparkSession.builder.master("local[*]")
+        builder.master("local[*]")
         .appName("marketlayers-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

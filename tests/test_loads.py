@@ -122,3 +122,20 @@ def test_full_run_twice_keeps_bars_and_doubles_new_quotes(spark, sf0001):
     assert first == second
     seed = q._quote_log(spark, sf0001).count()
     assert quote_log(spark, layers).count() - seed == 2 * (quotes_once - seed)
+
+
+def test_read_bars_filters_tickers_and_half_open_dates(spark, sf001):
+    from marketlayers.sources.landed import read_bars
+
+    path = f"{sf001}/vendor_bars.parquet"
+    one = q._vendor(spark, sf001).select("ticker").first().ticker
+    got = read_bars(spark, path, [one], "2024-09-01", "2024-10-01")
+    rows = got.collect()
+    assert rows and all(r.ticker == one for r in rows)
+    assert all(dt.date(2024, 9, 1) <= r.Date.date() < dt.date(2024, 10, 1) for r in rows)
+    want = q._vendor(spark, sf001).where(
+        (F.col("ticker") == one) & (F.to_date("Date") >= dt.date(2024, 9, 1))
+        & (F.to_date("Date") < dt.date(2024, 10, 1)))
+    assert got.count() == want.count()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "ticker" in plan.split("PushedFilters")[1][:300]
