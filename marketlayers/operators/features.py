@@ -16,11 +16,10 @@ Each feature is written once, as a SQL expression, and used both by :func:`build
 
 Exactness
 ---------
-* Moving averages use a running sum minus the running sum ``n`` rows back, both decimal and exact,
-  so a 200-bar mean costs O(1) per row instead of re-aggregating the frame. Dividing by at most 200
-  at scale 15 and rounding to 4 places is exact: a mean of k values of 1e-4 lies at least
-  1/(2k) units from a rounding tie unless it is one.
-* VWAP is rounded in integer form, ``(2N + V) div (2V)`` with N the price-volume sum in 1e-4 units
+* Moving averages and VWAP use a running sum minus the running sum ``n`` rows back, so a 200-bar
+  mean costs O(1) per row instead of re-aggregating the frame. Closes are summed as integers in
+  units of 0.0001; the mean is rounded in integer form, ``(2S + k) div 2k``.
+* VWAP is rounded the same way, ``(2N + V) div (2V)`` with N the price-volume sum in 1e-4 units
   and V the volume sum, because a decimal quotient would be cut to 6 places first.
 * Returns, volatility, z-score and RSI are doubles; RSI's zero tests are exact because a gain is
   positive exactly when the close rose.
@@ -78,18 +77,26 @@ class FeatureSpec:
         return out
 
     def moving_average_parts(self) -> list[tuple[str, str]]:
+        # Closes in units of 0.0001 as bigint: exact, and a running sum over a daily history
+        # stays far below the 64-bit limit (it would take millions of bars at the price cap).
+        units = "CAST(close * 10000 AS BIGINT)"
         parts = [
             ("_rn", f"row_number() OVER ({PARTITION})"),
-            ("_csum", f"sum(close) OVER ({PARTITION} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"),
+            ("_csum", f"sum({units}) OVER ({PARTITION} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"),
         ]
-        parts += [(f"_csum_{n}", f"sum(close) OVER {_through(n)}") for n in self.moving_averages]
+        parts += [(f"_csum_{n}", f"sum({units}) OVER {_through(n)}") for n in self.moving_averages]
         return parts
 
     def vwap_parts(self) -> list[tuple[str, str]]:
+        # Running sums minus the running sums n rows back: two additions per row instead of
+        # re-adding the whole frame. The price-volume sum stays decimal (it can pass 2^63).
         n = self.vwap
+        every = f"({PARTITION} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
         return [
-            ("_pv", f"sum(close * volume) OVER {_last(n)}"),
-            ("_vs", f"sum(volume) OVER {_last(n)}"),
+            ("_pv_all", f"sum(close * volume) OVER {every}"),
+            ("_pv_old", f"sum(close * volume) OVER {_through(n)}"),
+            ("_vs_all", f"sum(volume) OVER {every}"),
+            ("_vs_old", f"sum(volume) OVER {_through(n)}"),
         ]
 
     def zscore_parts(self) -> list[tuple[str, str]]:
@@ -114,20 +121,23 @@ class FeatureSpec:
         ]
 
     def moving_average_exprs(self) -> list[tuple[str, str]]:
-        return [
-            (
-                f"ma_{n}",
-                f"CAST((_csum - coalesce(_csum_{n}, 0)) / least(_rn, {n}) AS DECIMAL(12,4))",
-            )
-            for n in self.moving_averages
-        ]
+        out = []
+        for n in self.moving_averages:
+            total = f"(_csum - coalesce(_csum_{n}, 0))"
+            k = f"least(_rn, {n})"
+            # Half away from zero in integer form: (2S + k) div 2k, S > 0 in units of 0.0001.
+            rounded = f"(2 * {total} + {k}) DIV (2 * {k})"
+            out.append((f"ma_{n}", f"CAST(CAST({rounded} AS DECIMAL(18,0)) * 0.0001BD AS DECIMAL(12,4))"))
+        return out
 
     def vwap_expr(self) -> tuple[str, str]:
-        scaled = "CAST(_pv * 10000 AS DECIMAL(38,0))"
+        pv = "(_pv_all - coalesce(_pv_old, 0))"
+        vs = "(_vs_all - coalesce(_vs_old, 0))"
+        scaled = f"CAST({pv} * 10000 AS DECIMAL(38,0))"
         return (
             f"vwap_{self.vwap}",
-            f"CASE WHEN _vs > 0 THEN CAST(CAST((2 * {scaled} + _vs) DIV (2 * _vs) AS DECIMAL(20,0))"
-            f" / 10000 AS DECIMAL(12,4)) END",
+            f"CASE WHEN {vs} > 0 THEN CAST(CAST((2 * {scaled} + {vs}) DIV (2 * {vs}) AS DECIMAL(20,0))"
+            f" * 0.0001BD AS DECIMAL(12,4)) END",
         )
 
     def zscore_expr(self) -> tuple[str, str]:
