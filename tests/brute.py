@@ -69,3 +69,51 @@ def check(ticker: str, payload):
                 failed.append("volume_too_large")
                 volume = None
     return sorted(failed), price, volume
+
+
+def _stdev(xs):
+    n = len(xs)
+    if n < 2:
+        return None
+    m = sum(xs) / n
+    return (sum((x - m) ** 2 for x in xs) / (n - 1)) ** 0.5
+
+
+def features(rows):
+    """Gold features of clean bars [(ticker, dt, close Decimal, volume int)], unrounded.
+
+    Returns {(ticker, dt): {column: value}}; decimal columns as exact Decimal or float, before
+    rounding, so a caller can judge rounding ties.
+    """
+    out = {}
+    series = {}
+    for t, d, c, v in rows:
+        series.setdefault(t, []).append((d, c, v))
+    for t, bars in series.items():
+        bars.sort()
+        closes = [c for _, c, _ in bars]
+        vols = [v for _, _, v in bars]
+        r = [None] + [(float(closes[i]) - float(closes[i - 1])) / float(closes[i - 1])
+                      for i in range(1, len(bars))]
+        for i, (d, c, v) in enumerate(bars):
+            row = {}
+            for n in (1, 5, 20):
+                row[f"ret_{n}d"] = None if i < n else (
+                    (float(c) - float(closes[i - n])) / float(closes[i - n]))
+            window_r = [x for x in r[max(0, i - 19): i + 1] if x is not None]
+            row["vol_20d"] = _stdev(window_r)
+            for n in (50, 200):
+                w = closes[max(0, i - n + 1): i + 1]
+                row[f"ma_{n}"] = sum(w) / Decimal(len(w))
+            wv = list(zip(closes[max(0, i - 9): i + 1], vols[max(0, i - 9): i + 1]))
+            total_v = sum(x for _, x in wv)
+            row["vwap_10"] = None if total_v == 0 else sum(p * x for p, x in wv) / Decimal(total_v)
+            zv = vols[max(0, i - 19): i + 1]
+            sd = _stdev([float(x) for x in zv])
+            row["vol_zscore"] = None if not sd else (v - sum(zv) / len(zv)) / sd
+            g = [max(x or 0.0, 0.0) for x in r[max(0, i - 13): i + 1]]
+            lo = [max(-(x or 0.0), 0.0) for x in r[max(0, i - 13): i + 1]]
+            gm, lm = sum(g) / len(g), sum(lo) / len(lo)
+            row["rsi_14"] = 100 * gm / (gm + lm) if gm > 0 and lm > 0 else None
+            out[(t, d)] = row
+    return out
