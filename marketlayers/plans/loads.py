@@ -176,10 +176,17 @@ def seed_quote_log(spark: SparkSession, layers: Layers, quotes: DataFrame) -> No
 
 
 def seed_bar_table(spark: SparkSession, layers: Layers, bars: DataFrame) -> None:
-    """Put existing raw bars into the bar table, skipping keys it already holds (idempotent)."""
+    """Put existing raw bars into the bar table, skipping keys it already holds (idempotent).
+
+    An empty table takes the rows as they are; otherwise only absent keys are inserted, through
+    a staged copy so the insert never reads the table it writes.
+    """
     stored = bar_table(spark, layers)
-    new = bars.select(*schemas.BAR_COLUMNS).join(stored.select("ticker", "dt"), ["ticker", "dt"],
-                                                 "left_anti")
+    rows = bars.select(*schemas.BAR_COLUMNS)
+    if stored.limit(1).count() == 0:
+        rows.write.mode("append").insertInto(layers.bars)
+        return
+    new = rows.join(stored.select("ticker", "dt"), ["ticker", "dt"], "left_anti")
     path = _staging(layers, "seed_bars", "seed")
     new.write.mode("errorifexists").parquet(path)
     spark.read.parquet(path).select(*schemas.BAR_COLUMNS).write.mode("append").insertInto(
