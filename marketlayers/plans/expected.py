@@ -28,7 +28,7 @@ def _gold_over(bars_sql: str) -> str:
     return sql_file("gold_features").replace("FROM stored_bars", f"FROM ({bars_sql}) AS bars")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     gold = sql_file("gold_features")
     coerced = sql_file("coerced_vendor_bars")

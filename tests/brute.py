@@ -83,7 +83,7 @@ def features(rows):
     """Gold features of clean bars [(ticker, dt, close Decimal, volume int)], unrounded.
 
     Returns {(ticker, dt): {column: value}}; decimal columns as exact Decimal or float, before
-    rounding, so a caller can judge rounding ties.
+    rounding, so a caller can tell rounding ties.
     """
     out = {}
     series = {}

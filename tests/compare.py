@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference results, as multisets of rows."""
+"""Comparison of Spark results with DuckDB results, as multisets of rows."""
 
 from __future__ import annotations
 
