@@ -84,7 +84,12 @@ def load_quotes(
     load_id = load_id or new_load_id()
     at = at or _dt.datetime.now()
     staged_path = _staging(layers, "quotes", load_id)
-    normalize_quotes(payloads, source).write.mode("errorifexists").parquet(staged_path)
+    normalized = normalize_quotes(payloads, source)
+    # The raw text is kept for the quarantine only, so valid rows are staged without it.
+    normalized = normalized.withColumn(
+        "payload", F.when(F.size("failed") > 0, F.col("payload"))
+    )
+    normalized.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     rejected = staged.where(F.size("failed") > 0).select(
@@ -107,6 +112,11 @@ def _load_coerced_bars(
     load_id = load_id or new_load_id()
     at = at or _dt.datetime.now()
     staged_path = _staging(layers, "bars", load_id)
+    bad = F.size("failed") > 0
+    raw = [f"raw_{c}" for c in RAW_FIELDS]
+    coerced = coerced.select(
+        *[F.when(bad, F.col(c)).alias(c) if c in raw else F.col(c) for c in coerced.columns]
+    )
     coerced.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 

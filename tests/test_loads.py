@@ -139,3 +139,20 @@ def test_read_bars_filters_tickers_and_half_open_dates(spark, sf001):
     assert got.count() == want.count()
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ticker" in plan.split("PushedFilters")[1][:300]
+
+
+def test_quarantine_keeps_the_raw_reply(spark, sf0001, scratch):
+    from brute import check
+
+    layers = _layers(spark, scratch)
+    payloads = q._payloads(spark, sf0001)
+    load_quotes(spark, layers, payloads)
+    want = sorted(
+        (r.msg_id, r.payload, tuple(check(r.ticker, r.payload)[0]))
+        for r in payloads.collect() if check(r.ticker, r.payload)[0]
+    )
+    got = sorted(
+        (r.msg_id, r.payload, tuple(r.failed))
+        for r in spark.table(layers.quote_rejects).collect()
+    )
+    assert got == want and want
