@@ -42,6 +42,10 @@ CASES = [
     ("AAA", '{"c":55.58,"v":2748660,"trades":[{"p":55.56,"s":100}],"note":"prix révisé"}'),
     ("QVX-WHENISSUED", '{"c":12.9,"v":1}'),
     ("AAA", '{"c":1,"c":2}'),
+    ("AAA", '{"c":1} {"c":2}'),
+    ("AAA", '{"c":1}, {"c":2}'),
+    ("AAA", '{"c":1}x}'),
+    ("AAA", '{"c":1}\n'),
 ]
 
 
