@@ -77,24 +77,52 @@ def latest_quotes(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _bar_aggregates(time_col: str):
+    order = F.struct(time_col, "msg_id")
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.max_by("volume", order).alias("volume"),
+        F.count(F.lit(1)).alias("quotes"),
+    ]
+
+
+INTRADAY_COLUMNS = [
+    "ticker", "window_start", "window_end", "open", "high", "low", "close", "volume", "quotes",
+]
+
+
 def intraday_bars(payloads: DataFrame, minutes: int = 5) -> DataFrame:
     """Per ticker and ``minutes``-long window of capture time, bars of the valid quotes with a
     positive price: ticker, window_start, window_end, open, high, low, close, volume (the last
     quote's volume so far), quotes. Quotes are ordered by (captured_at, msg_id).
     """
     q = valid_quotes(normalize_quotes(payloads)).where(F.col("price") > 0)
-    order = F.struct("captured_at", "msg_id")
     w = F.window("captured_at", f"{minutes} minutes")
-    return q.groupBy("ticker", w.alias("w")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.max_by("volume", order).alias("volume"),
-        F.count(F.lit(1)).alias("quotes"),
-    ).select(
+    return q.groupBy("ticker", w.alias("w")).agg(*_bar_aggregates("captured_at")).select(
         "ticker",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
-        "open", "high", "low", "close", "volume", "quotes",
+        *INTRADAY_COLUMNS[3:],
+    )
+
+
+def intraday_bars_streaming(payloads: DataFrame, minutes: int = 5,
+                            lateness: str = "1 hour") -> DataFrame:
+    """The streaming form of :func:`intraday_bars`, for ``outputMode("update")``.
+
+    Capture time gets a watermark of ``lateness``: a window keeps accepting late replies until
+    the watermark passes its end, then its state is dropped. Watermarks need a time-zoned
+    timestamp, so capture time is read as UTC for the windowing and given back without a zone.
+    """
+    q = valid_quotes(normalize_quotes(payloads)).where(F.col("price") > 0)
+    q = q.withColumn("_t", F.col("captured_at").cast("timestamp")).withWatermark("_t", lateness)
+    w = F.window("_t", f"{minutes} minutes")
+    return q.groupBy("ticker", w.alias("w")).agg(*_bar_aggregates("_t")).select(
+        "ticker",
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        *INTRADAY_COLUMNS[3:],
     )

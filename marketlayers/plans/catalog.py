@@ -93,6 +93,10 @@ class Layers:
     def quote_board(self) -> str:
         return f"{self.gold}.quote_board"
 
+    @property
+    def intraday_table(self) -> str:
+        return f"{self.gold}.intraday_bars"
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

@@ -530,3 +530,16 @@ def trading_gaps(spark: SparkSession, root: str) -> DataFrame:
 def intraday_quote_bars(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute bars per ticker from the valid landed quotes."""
     return intraday_bars(_payloads(spark, root), 5)
+
+
+def intraday_quote_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed replies into five-minute quote bars; returns the stored bars."""
+    from marketlayers.plans.catalog import read_bucketed
+
+    layers = _layers(spark, "intraday_quote_stream")
+    _run_stream(streams.stream_intraday_bars(spark, layers, root,
+                                             layers.path("checkpoints", "intraday"),
+                                             file_glob="quote_payloads.parquet"))
+    if not spark.catalog.tableExists(layers.intraday_table):
+        return spark.createDataFrame([], schemas.INTRADAY_BARS)
+    return read_bucketed(spark, layers.intraday_table, schemas.INTRADAY_BARS)

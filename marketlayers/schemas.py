@@ -148,3 +148,17 @@ QUOTE_BOARD = _struct(
     ("ts", TimestampNTZType()),
     ("msg_id", LongType()),
 )
+
+
+#: Intraday bars of valid quotes, per ticker and window of capture time.
+INTRADAY_BARS = _struct(
+    ("ticker", StringType()),
+    ("window_start", TimestampNTZType()),
+    ("window_end", TimestampNTZType()),
+    ("open", PRICE),
+    ("high", PRICE),
+    ("low", PRICE),
+    ("close", PRICE),
+    ("volume", LongType()),
+    ("quotes", LongType()),
+)
