@@ -42,10 +42,10 @@ SELECT
     five_bar AS ret_5d,
     twenty_bar AS ret_20d,
     round(one_bar_sd_20, 6)::DECIMAL(20, 6) AS vol_20d,
-    ((2 * units_50 + bars_50) // (2 * bars_50))::DECIMAL(18, 0) / 10000 AS ma_50,
-    ((2 * units_200 + bars_200) // (2 * bars_200))::DECIMAL(18, 0) / 10000 AS ma_200,
+    (((2 * units_50 + bars_50) // (2 * bars_50))::DECIMAL(18, 0) / 10000)::DECIMAL(12, 4) AS ma_50,
+    (((2 * units_200 + bars_200) // (2 * bars_200))::DECIMAL(18, 0) / 10000)::DECIMAL(12, 4) AS ma_200,
     CASE WHEN shares_10 > 0
-         THEN ((2 * turnover_10 + shares_10) // (2 * shares_10))::DECIMAL(18, 0) / 10000 END AS vwap_10,
+         THEN (((2 * turnover_10 + shares_10) // (2 * shares_10))::DECIMAL(18, 0) / 10000)::DECIMAL(12, 4) END AS vwap_10,
     CASE WHEN shares_sd_20 > 0
          THEN round((volume - shares_mean_20) / shares_sd_20, 4)::DECIMAL(8, 4) END AS vol_zscore,
     CASE WHEN up_14 > 0 AND down_14 > 0
