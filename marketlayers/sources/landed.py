@@ -40,24 +40,24 @@ def read_stream(
     return reader.load(folder)
 
 
-def read_quote_payloads(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read(spark, path, schemas.QUOTE_PAYLOADS, fmt)
+def read_quote_payloads(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return read(spark, path, schemas.QUOTE_PAYLOADS, fmt, **options)
 
 
-def read_quote_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read(spark, path, schemas.QUOTES, fmt)
+def read_quote_log(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return read(spark, path, schemas.QUOTES, fmt, **options)
 
 
-def read_vendor_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read(spark, path, schemas.VENDOR_BARS, fmt)
+def read_vendor_bars(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return read(spark, path, schemas.VENDOR_BARS, fmt, **options)
 
 
-def read_stored_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read(spark, path, schemas.BARS, fmt)
+def read_stored_bars(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return read(spark, path, schemas.BARS, fmt, **options)
 
 
-def read_fetch_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read(spark, path, schemas.FETCH_REQUESTS, fmt)
+def read_fetch_requests(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    return read(spark, path, schemas.FETCH_REQUESTS, fmt, **options)
 
 
 def read_bars(
