@@ -2,8 +2,9 @@
 
 bronze holds the raw quote log and the raw bar table, plus quarantine tables for rejected rows;
 silver and gold are views over the raw bar table, recomputed when read, so bars appended later
-appear without publishing again. A stored gold table, kept current by the refresh job, lives in the
-gold namespace beside the view.
+appear without publishing again. Stored tables kept current by jobs (gold features, signal board,
+latest-quote board, intraday bars) live in the gold namespace, partitioned by ticker bucket and
+replaced bucket by bucket through new version folders.
 
 All statements are idempotent (``IF NOT EXISTS``, ``CREATE OR REPLACE``), so jobs can be retried.
 """
@@ -142,29 +143,6 @@ def bar_table(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.table(layers.bars).select(*schemas.BAR_COLUMNS)
 
 
-def replace_table(
-    spark: SparkSession, layers: Layers, table: str, df: DataFrame, schema: StructType
-) -> DataFrame:
-    """Replace the stored table ``table`` with ``df`` once it is fully written.
-
-    Each version goes to its own folder; the table is switched to it by one catalog update after
-    the write job has committed, so readers see the old or the new table, never a mix. ``df`` may
-    read the current version, since that folder is left untouched. Old versions are kept for
-    readers still scanning them.
-    """
-    name = table.split(".", 1)[1]
-    location = layers.path("gold", name, f"v-{uuid.uuid4().hex[:12]}")
-    df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        spark.sql(
-            f"CREATE TABLE {table} ({schemas.ddl(schema)}) USING parquet LOCATION '{location}'"
-        )
-    return spark.table(table)
-
-
 # Bucketed stored tables ----------------------------------------------------------------------
 
 #: Partition column of the stored gold table and signal board: a hash bucket of the ticker.
@@ -273,6 +251,11 @@ def gold_table(spark: SparkSession, layers: Layers) -> DataFrame:
     return read_bucketed(spark, layers.gold_table, schemas.GOLD)
 
 
+def quote_board(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The stored latest-quote board."""
+    return read_bucketed(spark, layers.quote_board, schemas.QUOTE_BOARD)
+
+
 def signals_table(spark: SparkSession, layers: Layers) -> DataFrame:
     """The stored signal board."""
     return read_bucketed(spark, layers.signals_table, schemas.SIGNALS)

@@ -51,6 +51,7 @@ from marketlayers.plans.catalog import (
     gold_table,
     publish_views,
     quote_log,
+    read_bucketed,
     signals_table,
     write_buckets,
     write_gold_table,
@@ -254,7 +255,7 @@ def quote_latest_stream(spark: SparkSession, root: str) -> DataFrame:
                                              file_glob="quote_payloads.parquet"))
     if not spark.catalog.tableExists(layers.quote_board):
         return spark.createDataFrame([], schemas.QUOTE_BOARD)
-    return spark.table(layers.quote_board)
+    return read_bucketed(spark, layers.quote_board, schemas.QUOTE_BOARD)
 
 
 # Reads of the raw tables ----------------------------------------------------------------------
@@ -534,8 +535,6 @@ def intraday_quote_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def intraday_quote_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed replies into five-minute quote bars; returns the stored bars."""
-    from marketlayers.plans.catalog import read_bucketed
-
     layers = _layers(spark, "intraday_quote_stream")
     _run_stream(streams.stream_intraday_bars(spark, layers, root,
                                              layers.path("checkpoints", "intraday"),
