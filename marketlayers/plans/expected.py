@@ -85,6 +85,7 @@ def expected_sql() -> dict[str, str]:
         "quote_bar_reconcile": sql_file("quote_bar_reconcile"),
         "quote_repeat_audit": sql_file("quote_repeats"),
         "ticker_variants": sql_file("ticker_variants"),
+        "frame_conflicts": sql_file("frame_conflicts"),
         "rsi_overbought": on_gold("overbought"),
         "volume_anomalies": on_gold("volume_anomalies"),
         "signal_board": on_gold("signal_board"),
