@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Counts at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default :data:`BROADCAST_ROW_LIMIT`).
+
+    Counts at most ``max_rows + 1`` rows.
+    """
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its size is proven small, else unchanged.
 
     Beyond the limit the join falls back to a shuffle join, which adaptive execution may still

@@ -63,3 +63,28 @@ def test_top_five_per_ticker_limits_rows_before_the_shuffle(spark, sf001):
     df = q.ingest_preview(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["request_misses", "ingest_preview", "bar_load_report",
+                                  "late_bar_report", "gold_range", "bar_ingest"])
+def test_shuffle_path_beyond_the_broadcast_limit_gives_the_same_rows(spark, sf001, monkeypatch,
+                                                                      name):
+    from marketlayers.operators import joins
+
+    fn = getattr(q, name)
+    with_broadcast = fn(spark, sf001).collect()
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = fn(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffled = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan or name == "bar_ingest"
+    key = [c for c in df.columns if c != "loaded_at"]
+
+    def strip(rows):
+        return sorted(tuple(r[c] for c in key) for r in rows)
+
+    assert strip(shuffled) == strip(with_broadcast)
