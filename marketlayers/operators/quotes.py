@@ -51,7 +51,9 @@ def valid_quotes(normalized: DataFrame) -> DataFrame:
 def with_load_stamp(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Adds ``loaded_at``: one value for the whole load, taken once on the driver."""
     stamp = at if at is not None else _dt.datetime.now()
-    return df.withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz"))
+    # From text, so the wall-clock value is kept whatever the session time zone.
+    text = stamp.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+    return df.withColumn("loaded_at", F.lit(text).cast("timestamp_ntz"))
 
 
 def quote_rows(normalized: DataFrame, at: _dt.datetime | None = None) -> DataFrame:

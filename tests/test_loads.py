@@ -155,3 +155,16 @@ def test_quarantine_keeps_the_raw_reply(spark, sf0001, scratch):
         for r in spark.table(layers.quote_rejects).collect()
     )
     assert got == want and want
+
+
+def test_load_stamp_keeps_the_wall_clock_in_any_session_time_zone(spark, sf0001):
+    from marketlayers.operators.quotes import with_load_stamp
+
+    at = dt.datetime(2024, 12, 31, 23, 59, 58, 123456)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = with_load_stamp(q._quote_log(spark, sf0001).limit(1), at).first().loaded_at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == at
