@@ -79,6 +79,7 @@ def bar_violations(vendor: DataFrame) -> DataFrame:
 
 
 def valid_bars(coerced: DataFrame) -> DataFrame:
+    """Rows of coerced bars that fail no bar rule."""
     return coerced.where(F.size("failed") == 0)
 
 

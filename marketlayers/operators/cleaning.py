@@ -14,6 +14,7 @@ CLEAN_CONDITION = "close > 0 AND open > 0 AND volume >= 0"
 
 
 def is_clean() -> Column:
+    """Condition of a clean bar: positive close and open, non-negative volume."""
     return (F.col("close") > 0) & (F.col("open") > 0) & (F.col("volume") >= 0)
 
 

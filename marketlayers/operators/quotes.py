@@ -45,6 +45,7 @@ def quote_violations(payloads: DataFrame) -> DataFrame:
 
 
 def valid_quotes(normalized: DataFrame) -> DataFrame:
+    """Rows of normalized replies that fail no quote rule."""
     return normalized.where(F.size("failed") == 0)
 
 

@@ -140,6 +140,7 @@ def quote_log(spark: SparkSession, layers: Layers) -> DataFrame:
 
 
 def bar_table(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The raw bar table, in its column order."""
     return spark.table(layers.bars).select(*schemas.BAR_COLUMNS)
 
 
@@ -157,6 +158,7 @@ def bucket_of(ticker, buckets: int):
 
 
 def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for a new bucketed table: the session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -43,6 +43,7 @@ class LoadResult:
 
 
 def new_load_id() -> str:
+    """A new load id: its start time and a random suffix."""
     return f"{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 

@@ -388,34 +388,42 @@ def gold_over_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rsi_overbought(spark: SparkSession, root: str) -> DataFrame:
+    """Overbought signals: gold rows with a rounded 14-bar RSI above 70, newest first."""
     return signals.overbought(_gold(spark, root))
 
 
 def volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Volume anomalies: gold rows with a rounded 20-bar volume z-score above 2, largest first."""
     return signals.volume_anomalies(_gold(spark, root))
 
 
 def gold_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Every gold row, ordered by ticker (code point order) and date."""
     return signals.ordered(_gold(spark, root))
 
 
 def latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 newest gold rows across all tickers, by date descending then ticker."""
     return signals.latest(_gold(spark, root), 20)
 
 
 def recent_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The six newest gold rows with close, RSI and volatility, ties broken by ticker."""
     return signals.recent_sample(_gold(spark, root), 6)
 
 
 def latest_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's newest gold row: a snapshot of the current state."""
     return signals.latest_per_ticker(_gold(spark, root))
 
 
 def signal_board(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows firing either signal, with a flag for each."""
     return signals.signal_board(_gold(spark, root))
 
 
 def signal_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: tickers with features, overbought count and volume-anomaly count."""
     return signals.signal_counts_daily(_gold(spark, root))
 
 

@@ -40,23 +40,38 @@ def read_stream(
     return reader.load(folder)
 
 
-def read_quote_payloads(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_quote_payloads(
+    spark: SparkSession, path: str, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Read landed quote replies with their record schema."""
     return read(spark, path, schemas.QUOTE_PAYLOADS, fmt, **options)
 
 
-def read_quote_log(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_quote_log(
+    spark: SparkSession, path: str, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Read a quote log snapshot with their record schema."""
     return read(spark, path, schemas.QUOTES, fmt, **options)
 
 
-def read_vendor_bars(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_vendor_bars(
+    spark: SparkSession, path: str, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Read landed vendor bars with their record schema."""
     return read(spark, path, schemas.VENDOR_BARS, fmt, **options)
 
 
-def read_stored_bars(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_stored_bars(
+    spark: SparkSession, path: str, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Read a raw bar table snapshot with their record schema."""
     return read(spark, path, schemas.BARS, fmt, **options)
 
 
-def read_fetch_requests(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_fetch_requests(
+    spark: SparkSession, path: str, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Read download requests with their record schema."""
     return read(spark, path, schemas.FETCH_REQUESTS, fmt, **options)
 
 
