@@ -41,6 +41,10 @@ def _last(n: int) -> str:
     return f"({PARTITION} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
 
 
+def _every() -> str:
+    return f"({PARTITION} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
 def _through(n: int) -> str:
     return f"({PARTITION} ROWS BETWEEN UNBOUNDED PRECEDING AND {n} PRECEDING)"
 
@@ -82,7 +86,7 @@ class FeatureSpec:
         units = "CAST(close * 10000 AS BIGINT)"
         parts = [
             ("_rn", f"row_number() OVER ({PARTITION})"),
-            ("_csum", f"sum({units}) OVER ({PARTITION} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"),
+            ("_csum", f"sum({units}) OVER {_every()}"),
         ]
         parts += [(f"_csum_{n}", f"sum({units}) OVER {_through(n)}") for n in self.moving_averages]
         return parts
@@ -127,7 +131,8 @@ class FeatureSpec:
             k = f"least(_rn, {n})"
             # Half away from zero in integer form: (2S + k) div 2k, S > 0 in units of 0.0001.
             rounded = f"(2 * {total} + {k}) DIV (2 * {k})"
-            out.append((f"ma_{n}", f"CAST(CAST({rounded} AS DECIMAL(18,0)) * 0.0001BD AS DECIMAL(12,4))"))
+            value = f"CAST(CAST({rounded} AS DECIMAL(18,0)) * 0.0001BD AS DECIMAL(12,4))"
+            out.append((f"ma_{n}", value))
         return out
 
     def vwap_expr(self) -> tuple[str, str]:
@@ -136,8 +141,8 @@ class FeatureSpec:
         scaled = f"CAST({pv} * 10000 AS DECIMAL(38,0))"
         return (
             f"vwap_{self.vwap}",
-            f"CASE WHEN {vs} > 0 THEN CAST(CAST((2 * {scaled} + {vs}) DIV (2 * {vs}) AS DECIMAL(20,0))"
-            f" * 0.0001BD AS DECIMAL(12,4)) END",
+            f"CASE WHEN {vs} > 0 THEN CAST(CAST((2 * {scaled} + {vs}) DIV (2 * {vs})"
+            f" AS DECIMAL(20,0)) * 0.0001BD AS DECIMAL(12,4)) END",
         )
 
     def zscore_expr(self) -> tuple[str, str]:
@@ -263,7 +268,9 @@ def feature_sets(silver: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> dict[st
         "returns": _windowed(silver, rets).drop("close", "volume"),
         "volatility": with_r.selectExpr("ticker", "dt", f"{v_expr} AS {v_name}"),
         "moving_averages": mas,
-        "vwap": _windowed(silver, spec.vwap_parts()).selectExpr("ticker", "dt", f"{vw_expr} AS {vw_name}"),
+        "vwap": _windowed(silver, spec.vwap_parts()).selectExpr(
+            "ticker", "dt", f"{vw_expr} AS {vw_name}"
+        ),
         "zscore": _windowed(silver, spec.zscore_parts()).selectExpr(
             "ticker", "dt", "volume", f"{z_expr} AS {z_name}"
         ).drop("volume"),

@@ -17,9 +17,9 @@ QUOTE_SOURCE = "finnhub"
 def normalize_quotes(payloads: DataFrame, source: str = QUOTE_SOURCE) -> DataFrame:
     """One quote row per reply, with the names of the contract rules it fails.
 
-    Columns: msg_id, ticker, captured_at, payload, price, volume, ts, source, failed. ``price`` is ``c``
-    rounded half away from zero to 4 places, ``volume`` the rounded ``v`` or 0 when absent, ``ts``
-    the capture time. Repeated replies stay repeated.
+    Columns: msg_id, ticker, captured_at, payload, price, volume, ts, source, failed. ``price``
+    is ``c`` rounded half away from zero to 4 places, ``volume`` the rounded ``v`` or 0 when
+    absent, ``ts`` the capture time. Repeated replies stay repeated.
     """
     parsed = with_parsed_payload(payloads.select("msg_id", "ticker", "captured_at", "payload"))
     return parsed.select(

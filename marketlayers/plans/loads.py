@@ -6,8 +6,8 @@ parsed twice and the lineage of the append is a plain scan. One load time is sta
 rows of a load.
 
 Quote loads write a partition of their own (``load_id``) by a static-partition overwrite: a
-retried load replaces what an earlier attempt wrote instead of appending it twice. Bar loads insert only
-keys not yet stored, so rerunning a load inserts nothing.
+retried load replaces what an earlier attempt wrote instead of appending it twice. Bar loads
+insert only keys not yet stored, so rerunning a load inserts nothing.
 """
 
 from __future__ import annotations
@@ -129,7 +129,8 @@ def _load_coerced_bars(
 
     new_path = _staging(layers, "new_bars", load_id)
     stored = bar_table(spark, layers)
-    bar_rows(bars_to_insert(staged, stored, order), at).write.mode("errorifexists").parquet(new_path)
+    new_rows = bar_rows(bars_to_insert(staged, stored, order), at)
+    new_rows.write.mode("errorifexists").parquet(new_path)
     new = spark.read.parquet(new_path)
     new.select(*schemas.BAR_COLUMNS).write.mode("append").insertInto(layers.bars)
     return LoadResult(load_id, at, new, rejected)

@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from marketlayers import schemas
 
 
-def read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
+def read(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options
+) -> DataFrame:
     """Read ``path`` in format ``fmt`` with ``schema``."""
     return spark.read.schema(schema).options(**options).format(fmt).load(path)
 

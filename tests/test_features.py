@@ -21,7 +21,8 @@ def bars(spark, series: dict[str, list[tuple]], step_days: int = 1):
     for ticker, points in series.items():
         for i, (close, volume) in enumerate(points):
             c = Decimal(str(close))
-            rows.append((ticker, c, c, c, c, volume, START + dt.timedelta(days=i * step_days), None))
+            day = START + dt.timedelta(days=i * step_days)
+            rows.append((ticker, c, c, c, c, volume, day, None))
     return spark.createDataFrame(rows, BARS)
 
 
