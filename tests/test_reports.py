@@ -139,3 +139,26 @@ def test_intraday_bars_against_brute_force(spark, sf0001):
                                         r.quotes)
            for r in q.intraday_quote_bars(spark, sf0001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bar_flatten_against_a_column_walk(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    frames = q._frames(spark, path)
+    tickers = sorted({c.split("_", 1)[1] for c in frames.columns if c.startswith("Close_")})
+    fields = ("Open", "High", "Low", "Close", "Volume")
+
+    def norm(v):
+        return "nan" if v is not None and math.isnan(v) else v
+
+    want = Counter()
+    for r in frames.collect():
+        for t in tickers:
+            values = tuple(norm(r[f"{f}_{t}"]) for f in fields)
+            if any(v is not None for v in values):
+                want[(r.frame_id, r.Date, t, *values)] += 1
+    got = Counter(
+        (r.frame_id, r.Date, r.ticker, *(norm(r[f]) for f in fields))
+        for r in q.bar_flatten(spark, path).collect()
+    )
+    assert got == want and want
