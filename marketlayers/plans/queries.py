@@ -311,7 +311,7 @@ def ticker_summary(spark: SparkSession, root: str) -> DataFrame:
 def ticker_variants(spark: SparkSession, root: str) -> DataFrame:
     """Ticker texts differing only in case or surrounding white space, over four tables."""
     cols = [
-        _payloads(spark, root).select("ticker"),
+        landed.read_quote_payloads(spark, _path(root, "quote_payloads")).select("ticker"),
         _vendor(spark, root).select("ticker"),
         _stored(spark, root).select("ticker"),
         _requests(spark, root).select("ticker"),
