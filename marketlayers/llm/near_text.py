@@ -28,6 +28,8 @@ BINS, BANDS = 128, 32
 MEMBERS = 512
 #: Members of a bucket that propose links in the second round; each round has that many times more.
 HUBS = 8
+#: Texts that are sketched at once.
+STEP = 256
 EMPTY = np.uint64(2**64 - 1)
 _DETOURS = np.random.default_rng(1).integers(0, BINS, (2048, BINS))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -39,82 +41,99 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def shingles(data: bytes, size: int) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``size`` words, A-Z in lower case.
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    count = len(codes) - size + 1
+    total = np.full(max(count, 0), size, np.uint64)
+    for i in range(size if len(total) else 0):
+        total = _mixed(total + codes[i:i + count])
+    return total
+
+
+def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
+    """For each text, sorted hashes of its distinct runs of ``size`` words, A-Z in lower case.
 
     A text with fewer words has one shingle, all its words; a text without words has none.
     """
-    words = b" ".join(data.lower().split())
-    if not words:
-        return np.empty(0, np.uint64)
-    raw = np.frombuffer(words, np.uint8)
+    joined = [b" ".join(text.lower().split()) for text in texts]
+    raw = np.frombuffer(b" ".join(filter(None, joined)), np.uint8)
+    if not len(raw):
+        return [np.empty(0, np.uint64)] * len(texts)
     gaps = np.flatnonzero(raw == 32)
     codes = word_codes(raw, np.append(0, gaps + 1), np.append(gaps, len(raw)))
-    size = min(size, len(codes))
-    total = np.full(len(codes) - size + 1, size, np.uint64)
-    for i in range(size):
-        total = _mixed(total + codes[i:len(codes) - size + 1 + i])
-    return np.unique(total)
-
-
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """The minimum of each bin, empty bins filled from others. ``hashes`` must not be empty."""
-    h = _mixed(hashes + np.uint64(1))
-    bins = np.full(BINS, EMPTY)
-    np.minimum.at(bins, (h >> np.uint64(57)).astype(np.int64), h)
+    runs, sets, at = _runs(codes, size), [], 0
+    for text in joined:
+        words = text.count(b" ") + 1 if text else 0
+        own = runs[at:at + words - size + 1] if words >= size else _runs(codes[at:at + words], words)[:words]
+        own = np.sort(own)
+        sets.append(own[np.append(True, own[1:] != own[:-1])] if len(own) else own)
+        at += words
+    return sets
+
+
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bins for each set: the minimum of each bin, empty bins filled from others."""
+    h = _mixed(np.concatenate(sets) + np.uint64(1))
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    bins = np.full(len(sets) * BINS, EMPTY)
+    np.minimum.at(bins, owner * BINS + (h >> np.uint64(57)).astype(np.int64), h)
+    bins = bins.reshape(-1, BINS)
     filled = bins != EMPTY
-    if filled.all():
-        return bins
-    source = np.arange(BINS)
-    for detours in (_DETOURS[:32], _DETOURS):
-        empty = np.flatnonzero(~filled[source])
-        hit = filled[detours[:, empty]]
-        source[empty] = detours[hit.argmax(axis=0), empty]
-        if hit.any(axis=0).all():
+    row, column = np.nonzero(~filled)
+    source = filled.argmax(axis=1)[row]  # for a sequence that meets no filled bin
+    open_ = np.arange(len(row))
+    for detour in _DETOURS:
+        if not len(open_):
             break
-    else:  # a sequence that meets no filled bin ends at the first one
-        source[~filled[source]] = int(filled.argmax())
-    return bins[source]
+        to = detour[column[open_]]
+        hit = filled[row[open_], to]
+        source[open_[hit]] = to[hit]
+        open_ = open_[~hit]
+    out = bins.copy()
+    out[row, column] = bins[row, source]
+    return out
 
 
 def band_keys(bins: np.ndarray) -> np.ndarray:
-    """One key for each band of bins."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in bins.reshape(BANDS, -1).T:
+    """For each row of bins, one key for each band."""
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bins), 1))
+    for column in np.moveaxis(bins.reshape(len(bins), BANDS, -1), 2, 0):
         keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
 
+def _total(h: np.ndarray) -> bytes:
+    return int(h.sum(dtype=np.uint64)).to_bytes(8, "little")
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, classes, bands = [], [], []
-            for text in batch.column(1):
-                found = shingles(text.as_buffer().to_pybytes(), size) if text.is_valid else np.empty(0, np.uint64)
-                counts.append(len(found))
-                # Two sums of the shingles tell sets apart as well as the shingles themselves.
-                sums = [int(f(found).sum(dtype=np.uint64)) for f in (_mixed, lambda x: _mixed(x ^ _MIX))]
-                classes.append(b"".join(x.to_bytes(8, "little") for x in sums) if len(found) else None)
-                bands.append(band_keys(sketch(found)) if len(found) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(classes, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["id", "n_shingles", "class", "bands"])
+            for part in (batch.slice(at, STEP) for at in range(0, len(batch), STEP)):
+                sets = shingle_sets([x.as_buffer().to_pybytes() if x.is_valid else b"" for x in part.column(1)], size)
+                full = [x for x in sets if len(x)]
+                bands = iter(band_keys(sketches(full)) if full else ())
+                # Two sums of its hashes tell a set apart as well as the hashes themselves.
+                classes = [_total(_mixed(x)) + _total(_mixed(x ^ _MIX)) if len(x) else None for x in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(classes, pa.binary()),
+                     pa.array([next(bands) if len(x) else None for x in sets], pa.list_(pa.int64()))],
+                    names=["id", "n_shingles", "class", "bands"])
     return run
 
 
 def _compare(size: int, percent: int):
     def run(members: pa.Table, hubs: pa.Table) -> pa.Table:
         text = {k: t for k, t in zip(hubs.column("hub").to_pylist(), (x for c in hubs.column("hub_text").chunks for x in c))}
-        sets: dict[int, np.ndarray] = {}
-        linked = []
-        for hub, own in zip(members.column("hub").to_pylist(), (x for c in members.column("text").chunks for x in c)):
-            if hub not in sets:
-                if len(sets) > 2 * MEMBERS:
-                    sets.clear()
-                sets[hub] = shingles(text[hub].as_buffer().to_pybytes(), size)
-            mine = shingles(own.as_buffer().to_pybytes(), size)
-            both = len(np.intersect1d(mine, sets[hub], assume_unique=True))
-            linked.append(100 * both >= percent * (len(mine) + len(sets[hub]) - both))
+        linked, known, theirs = [], None, np.empty(0, np.uint64)
+        members = members.sort_by("hub")
+        owned = (x for c in members.column("text").chunks for x in c)
+        for hub, own in zip(members.column("hub").to_pylist(), owned):
+            if hub != known:
+                known, theirs = hub, shingle_sets([text[hub].as_buffer().to_pybytes()], size)[0]
+            mine = shingle_sets([own.as_buffer().to_pybytes()], size)[0]
+            both = len(np.intersect1d(mine, theirs, assume_unique=True))
+            linked.append(100 * both >= percent * (len(mine) + len(theirs) - both))
         keep = pa.array(linked, pa.bool_())
         return members.select(["hub", "id"]).filter(keep)
     return run

@@ -15,6 +15,9 @@ from marketlayers.llm.byte_pairs import decode_texts, encode_texts
 from marketlayers.llm.byte_repeats import remove_repeated_bytes
 from marketlayers.llm.mixing import mix_sources
 from marketlayers.llm.near_text import near_duplicates
+from marketlayers.llm.near_vectors import near_vectors
+from marketlayers.llm.page_text import main_text
+from marketlayers.llm.recurrent_lm import score_texts
 from marketlayers.llm.url_rules import TOPICS, judge_urls, place_rule, topic_rule
 from marketlayers.llm.word_repeats import remove_repeated_passages
 
@@ -90,3 +93,23 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = near_duplicates(_documents(spark, root, "text"))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                          F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding, whatever its label; the smallest id of a group is kept."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    return near_vectors(vectors).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return main_text(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them, and by word counts."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(_documents(spark, root, "text"), held_out).withColumnRenamed("id", "doc_id")
