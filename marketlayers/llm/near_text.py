@@ -3,11 +3,11 @@
 One hash of every shingle sketches a document: the high bits choose a bin, each bin keeps its
 minimum, and each empty bin copies a filled one that a fixed random sequence of its own points to
 (optimal densification). Bands of bins are bucket keys. A bucket only proposes links from its
-members to its smallest one, a star, so the pairs grow with the members and not with their square.
+members to the one that meets most others, a star, so the pairs grow with the members and not with their square.
 
 Proposed pairs are compared on their full sets of shingles. Where a bucket then still holds
-documents of several components, its next smallest members propose links between these too, more in
-each round, until no such pair is left untried. Documents with equal sets are one document in all this.
+documents of several components, these are held against each other by their sketches, and all pairs
+that may be similar enough are compared in full too. Documents with equal sets are one document in all this.
 """
 
 from __future__ import annotations
@@ -16,24 +16,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.llm.columns import stored
 from marketlayers.llm.components import connected
 from marketlayers.llm.word_repeats import word_codes
 
-BINS, BANDS = 128, 32
+#: Bins of a sketch; one in four goes into bands, and is enough for a first look.
+BINS, BANDS, NTH = 512, 32, 4
 #: Documents that are compared with one other in one group.
 MEMBERS = 512
-#: Members of a bucket that propose links in the second round; each round has that many times more.
-HUBS = 8
+#: Members of a bucket that one task holds others against.
+PART = 8192
+#: Bins in which the sketches of linked documents agree, at a first look and in all. At a similarity of
+#: 0.75, these are 96 of 128 and 384 of 512 on average, and fewer than here about once in a million times.
+AGREE, AGREE_ALL = 70, 335
 #: Texts that are sketched at once.
 STEP = 256
 EMPTY = np.uint64(2**64 - 1)
 _DETOURS = np.random.default_rng(1).integers(0, BINS, (2048, BINS))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-SKETCH_SCHEMA = "id bigint, n_shingles bigint, class binary, bands array<bigint>"
+SKETCH_SCHEMA = "id bigint, n_shingles bigint, class binary, bands array<bigint>, marks binary"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -76,7 +80,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     h = _mixed(np.concatenate(sets) + np.uint64(1))
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     bins = np.full(len(sets) * BINS, EMPTY)
-    np.minimum.at(bins, owner * BINS + (h >> np.uint64(57)).astype(np.int64), h)
+    np.minimum.at(bins, owner * BINS + (h >> np.uint64(55)).astype(np.int64), h)
     bins = bins.reshape(-1, BINS)
     filled = bins != EMPTY
     row, column = np.nonzero(~filled)
@@ -97,7 +101,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 def band_keys(bins: np.ndarray) -> np.ndarray:
     """For each row of bins, one key for each band."""
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bins), 1))
-    for column in np.moveaxis(bins.reshape(len(bins), BANDS, -1), 2, 0):
+    for column in np.moveaxis(bins[:, ::NTH].reshape(len(bins), BANDS, -1), 2, 0):
         keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
@@ -112,13 +116,15 @@ def _sketches(size: int):
             for part in (batch.slice(at, STEP) for at in range(0, len(batch), STEP)):
                 sets = shingle_sets([x.as_buffer().to_pybytes() if x.is_valid else b"" for x in part.column(1)], size)
                 full = [x for x in sets if len(x)]
-                bands = iter(band_keys(sketches(full)) if full else ())
+                bins = sketches(full) if full else np.empty((0, BINS), np.uint64)
+                bands, marks = iter(band_keys(bins)), iter(bins.astype(np.uint8))
                 # Two sums of its hashes tell a set apart as well as the hashes themselves.
                 classes = [_total(_mixed(x)) + _total(_mixed(x ^ _MIX)) if len(x) else None for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(classes, pa.binary()),
-                     pa.array([next(bands) if len(x) else None for x in sets], pa.list_(pa.int64()))],
-                    names=["id", "n_shingles", "class", "bands"])
+                     pa.array([next(bands) if len(x) else None for x in sets], pa.list_(pa.int64())),
+                     pa.array([next(marks).tobytes() if len(x) else None for x in sets], pa.binary())],
+                    names=["id", "n_shingles", "class", "bands", "marks"])
     return run
 
 
@@ -173,42 +179,67 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     first = known.groupBy("class").agg(F.min("id").alias("first"))
     distinct = known.join(first, "class").where("id = first").dropDuplicates(["class"])
     members = distinct.select("id", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(members.join(shared, "key"), "buckets")
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "key"), "bucket-members")
+    # The original of many copies meets more documents than any copy does.
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    members = stored(members.select("id", "key").join(met, "id"), "buckets")
 
-    hubs = members.groupBy("key").agg(F.min("id").alias("hub"))
+    hubs = members.groupBy("key").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("hub"))
     # Each document first tries the hub that it shares most buckets with.
     often = members.join(hubs, "key").where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
     best = F.max_by("hub", F.struct("n", -F.col("hub")))
     tried = stored(often.groupBy("id").agg(best.alias("hub")).select("hub", "id"), "pairs")
     found = stored(confirmed(tried, texts, size, percent), "found")
-    reach = HUBS
-    while True:
-        groups = connected(found)
-        placed = stored(_placed(members, groups), "mixed-buckets")
-        largest = placed.groupBy("key").count().agg(F.max("count")).first()[0]
-        if not largest:
-            break
-        left = stored(_untried(placed, reach).join(tried, ["hub", "id"], "left_anti"), "pairs")
-        new = stored(confirmed(left, texts, size, percent), "found")
-        found, tried = found.union(new), tried.union(left)
-        if largest <= reach + 1:
-            groups = groups if new.isEmpty() else connected(found)
-            break
-        reach *= HUBS
+    groups = connected(found)
+    left = stored(_untried(members, groups, distinct).join(tried, ["hub", "id"], "left_anti"), "pairs")
+    if not left.isEmpty():
+        groups = connected(found.union(confirmed(left, texts, size, percent)))
     return (rows.join(first, "class", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
             .select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component")))
 
 
-def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of buckets with several components, with their component."""
-    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return placed.join(mixed.select("key"), "key")
-
-
-def _untried(placed: DataFrame, reach: int) -> DataFrame:
-    """Pairs of different components that the ``reach`` smallest members of each bucket propose."""
-    hubs = (placed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-            .where(F.col("place") <= reach).select("key", F.col("id").alias("hub"), F.col("component").alias("own")))
-    return placed.join(hubs, "key").where("hub < id AND own <> component").select("hub", "id").distinct()
+def _alike(table: pa.Table) -> pa.Table:
+    """Pairs of different components in one bucket whose sketches agree in enough bins."""
+    table = table.sort_by("key")
+    key, component, ids = (table.column(c).to_numpy() for c in ("key", "component", "id"))
+    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS)
+    asks, answers = (table.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "answers"))
+    cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
+    pairs = [np.empty((2, 0), np.int64)]
+    for a, b in zip(cuts, cuts[1:]):
+        rows, others = np.flatnonzero(asks[a:b]) + a, np.flatnonzero(answers[a:b]) + a
+        columns = np.ascontiguousarray(marks[others, ::NTH].T)
+        for own in (rows[at:at + MEMBERS] for at in range(0, len(rows), MEMBERS)):
+            same = np.zeros((len(own), len(others)), np.uint8)
+            for mark, column in zip(marks[own, ::NTH].T, columns):
+                same += mark[:, None] == column
+            i, j = np.nonzero((same >= AGREE) & (component[own][:, None] != component[others]))
+            for at in range(0, len(i), PART):
+                x, y = own[i[at:at + PART]], others[j[at:at + PART]]
+                near = (marks[x] == marks[y]).sum(axis=1) >= AGREE_ALL
+                pairs.append(np.sort(np.stack((ids[x[near]], ids[y[near]])), axis=0))
+    hub, other = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pa.table({"hub": hub, "id": other})
+
+
+def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs of documents that share a bucket but no component yet, and look alike by their sketches.
+
+    In each bucket, all members outside its largest component are held against all members. This
+    happens inside the tasks: only pairs that look alike come out. Large buckets are dealt in parts.
+    """
+    placed = members.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shares = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = shares.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                      F.sum("n").alias("all"), F.count("*").alias("kinds")).where("kinds > 1")
+    parts = F.ceil(F.col("all") / PART).cast("int")
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    asks = F.col("component") != F.col("largest")
+    dealt = (placed.join(mixed, "key").withColumn("parts", parts).withColumn("own", own).withColumn("asks", asks)
+             .withColumn("part", F.explode(F.when(asks, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
+             .join(distinct.select("id", "marks"), "id"))
+    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, members.count() // (16 * PART))
+    return dealt.select(
+        F.pmod(F.xxhash64("key", "part"), F.lit(spread)).alias("shard"), "key", "id", "component", "marks", "asks",
+        (F.col("own") == F.col("part")).alias("answers")).groupBy("shard").applyInArrow(_alike, "hub bigint, id bigint").distinct()
