@@ -26,8 +26,11 @@ def coerced_price(x: Column) -> Column:
 
 
 def coerced_volume(x: Column) -> Column:
-    """A vendor volume truncated toward zero to bigint; NULL for NaN or outside 64 bits."""
-    return F.when(~F.isnan(x), x.try_cast("bigint"))
+    """A vendor volume truncated toward zero to bigint; NULL for NaN or outside 64 bits.
+
+    The cast alone would let 2**63 through: the largest bigint rounds up to it as a double.
+    """
+    return F.when(~F.isnan(x) & (x < F.lit(2.0**63)), x.try_cast("bigint"))
 
 
 def bar_rules(raw: dict[str, Column], ticker: Column) -> dict[str, Column]:

@@ -99,8 +99,9 @@ class FeatureSpec:
         return [
             ("_pv_all", f"sum(close * volume) OVER {every}"),
             ("_pv_old", f"sum(close * volume) OVER {_through(n)}"),
-            ("_vs_all", f"sum(volume) OVER {every}"),
-            ("_vs_old", f"sum(volume) OVER {_through(n)}"),
+            # A volume may come close to 2^63, so their sums are decimals too.
+            ("_vs_all", f"sum(CAST(volume AS DECIMAL(19,0))) OVER {every}"),
+            ("_vs_old", f"sum(CAST(volume AS DECIMAL(19,0))) OVER {_through(n)}"),
         ]
 
     def zscore_parts(self) -> list[tuple[str, str]]:

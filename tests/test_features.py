@@ -193,3 +193,13 @@ def test_plan_has_one_exchange_no_join_and_no_python(spark, sf001):
     assert "Join" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Window") == 2
+
+
+def test_volumes_near_the_64_bit_limit(spark):
+    day = dt.date(2024, 1, 2)
+    rows = [("BIG", day + dt.timedelta(days=i), Decimal(3), Decimal(4), Decimal(1), Decimal(2 * i + 1), 5 * 10**18)
+            for i in range(3)]
+    clean = spark.createDataFrame(rows, schema="ticker string, dt date, open decimal(12,4), high decimal(12,4), "
+                                  "low decimal(12,4), close decimal(12,4), volume bigint")
+    got = build_features(clean).orderBy("dt").collect()
+    assert [r.vwap_10 for r in got] == [1, 2, 3]

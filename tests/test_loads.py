@@ -8,12 +8,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from marketlayers import schemas
+from marketlayers.functions.bars import coerced_volume
 from marketlayers.operators.bars import bars_to_insert, coerce_bars, select_requested
 from marketlayers.plans import queries as q
 from marketlayers.plans.catalog import Layers, bar_table, create_layers, quote_log
 from marketlayers.plans.loads import load_bars, load_frames, load_quotes, seed_bar_table
 from marketlayers.session import new_prefix
-from marketlayers.sources.frames import flatten_frames
+from marketlayers.sources.frames import flatten_frames, read_bar_frames
 
 D = dt.datetime(2024, 10, 1)
 
@@ -168,3 +169,19 @@ def test_load_stamp_keeps_the_wall_clock_in_any_session_time_zone(spark, sf0001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == at
+
+
+def test_downloads_with_different_tickers_all_load(spark, scratch):
+    day = dt.datetime(2024, 1, 2)
+    for i, names in enumerate((["AAA"], ["BBB"])):
+        columns = [f"{f}_{t}" for t in names for f in ("Open", "High", "Low", "Close", "Volume")][:4 + (i == 0)]
+        types = ", ".join(f"{c} double" for c in columns)
+        spark.createDataFrame([(i, day, *[2.0] * len(columns))], f"frame_id long, Date timestamp_ntz, {types}").coalesce(
+            1).write.mode("append").parquet(f"{scratch}/frames")
+    flat = flatten_frames(read_bar_frames(spark, f"{scratch}/frames")).orderBy("ticker").collect()
+    assert [(r.ticker, r.Close, r.Volume) for r in flat] == [("AAA", 2.0, 2.0), ("BBB", 2.0, None)]
+
+
+def test_a_volume_of_two_to_the_63_is_too_large(spark):
+    values = spark.createDataFrame([(2.0**63,), (2.0**62,), (-2.0**63,)], "v double")
+    assert [r[0] for r in values.select(coerced_volume(F.col("v"))).collect()] == [None, 2**62, -2**63]

@@ -45,6 +45,8 @@ CASES = [
     ("AAA", '{"c":1} {"c":2}'),
     ("AAA", '{"c":1}, {"c":2}'),
     ("AAA", '{"c":1}x}'),
+    ("AAA", '{"c":1}]}'),
+    ("AAA", '{"c":1}],[{"d":2}'),
     ("AAA", '{"c":1}\n'),
 ]
 
