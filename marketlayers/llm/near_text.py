@@ -30,8 +30,8 @@ MEMBERS = 512
 #: Members of a bucket that one task holds others against.
 PART = 8192
 #: Bins in which the sketches of linked documents agree, at a first look and in all. At a similarity of
-#: 0.75, these are 96 of 128 and 384 of 512 on average, and fewer than here about once in a million times.
-AGREE, AGREE_ALL = 70, 335
+#: 0.75, these are 96 of 128 and 384 of 512 on average, and fewer than here a few times in a million.
+AGREE, AGREE_ALL = 70, 340
 #: Texts that are sketched at once.
 STEP = 256
 EMPTY = np.uint64(2**64 - 1)
@@ -154,8 +154,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     spread = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
     total = pairs.count()
     groups = max(2 * pairs.sparkSession.sparkContext.defaultParallelism, total // MEMBERS + 1)
-    dealt = pairs.join(spread, "hub").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
-        "shard", F.pmod(F.xxhash64("hub", "part"), F.lit(groups)))
+    dealt = stored(pairs.join(spread, "hub").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select(
+        F.pmod(F.xxhash64("hub", "part"), F.lit(groups)).alias("shard"), "hub", "id"), "dealt-pairs")
     members = dealt.join(texts, "id").select("shard", "hub", "id", "text")
     hubs = dealt.select("shard", F.col("hub").alias("id")).distinct().join(texts, "id").select(
         F.col("shard").alias("group"), F.col("id").alias("hub"), F.col("text").alias("hub_text"))
