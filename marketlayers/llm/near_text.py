@@ -192,15 +192,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     tried = stored(often.groupBy("id").agg(best.alias("hub")).select("hub", "id"), "pairs")
     found = stored(confirmed(tried, texts, size, percent), "found")
     groups = connected(found)
-    left = stored(_untried(members, groups, distinct).join(tried, ["hub", "id"], "left_anti"), "pairs")
-    if not left.isEmpty():
-        groups = connected(found.union(confirmed(left, texts, size, percent)))
+    # First the best match of each document left out, which settles most; then all that remain.
+    for propose in (_best, _alike):
+        left = stored(_untried(members, groups, distinct, propose).join(tried, ["hub", "id"], "left_anti"), "pairs")
+        if left.isEmpty():
+            break
+        found = stored(found.union(confirmed(left, texts, size, percent)), "found")
+        groups, tried = connected(found), tried.union(left)
     return (rows.join(first, "class", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
             .select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component")))
 
 
+def _best(table: pa.Table) -> pa.Table:
+    """For each document that asks in a bucket, the one of another component most like it."""
+    return _proposed(table, True)
+
+
 def _alike(table: pa.Table) -> pa.Table:
     """Pairs of different components in one bucket whose sketches agree in enough bins."""
+    return _proposed(table, False)
+
+
+def _proposed(table: pa.Table, best: bool) -> pa.Table:
     table = table.sort_by("key")
     key, component, ids = (table.column(c).to_numpy() for c in ("key", "component", "id"))
     marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS)
@@ -214,7 +227,12 @@ def _alike(table: pa.Table) -> pa.Table:
             same = np.zeros((len(own), len(others)), np.uint8)
             for mark, column in zip(marks[own, ::NTH].T, columns):
                 same += mark[:, None] == column
-            i, j = np.nonzero((same >= AGREE) & (component[own][:, None] != component[others]))
+            same[component[own][:, None] == component[others]] = 0
+            if best and len(others):
+                i, j = np.arange(len(own)), same.argmax(axis=1)
+                i, j = i[same[i, j] >= AGREE], j[same[i, j] >= AGREE]
+            else:
+                i, j = np.nonzero(same >= AGREE)
             for at in range(0, len(i), PART):
                 x, y = own[i[at:at + PART]], others[j[at:at + PART]]
                 near = (marks[x] == marks[y]).sum(axis=1) >= AGREE_ALL
@@ -223,7 +241,7 @@ def _alike(table: pa.Table) -> pa.Table:
     return pa.table({"hub": hub, "id": other})
 
 
-def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame, propose) -> DataFrame:
     """Pairs of documents that share a bucket but no component yet, and look alike by their sketches.
 
     In each bucket, all members outside its largest component are held against all members. This
@@ -242,4 +260,4 @@ def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame) -> Data
     spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, members.count() // (16 * PART))
     return dealt.select(
         F.pmod(F.xxhash64("key", "part"), F.lit(spread)).alias("shard"), "key", "id", "component", "marks", "asks",
-        (F.col("own") == F.col("part")).alias("answers")).groupBy("shard").applyInArrow(_alike, "hub bigint, id bigint").distinct()
+        (F.col("own") == F.col("part")).alias("answers")).groupBy("shard").applyInArrow(propose, "hub bigint, id bigint").distinct()
