@@ -6,8 +6,10 @@ minimum, and each empty bin copies a filled one that a fixed random sequence of
 members to the one that meets most others, a star, so the pairs grow with the members and not with their square.
 
 Proposed pairs are compared on their full sets of shingles. Where a bucket then still holds
-documents of several components, these are held against each other by their sketches, and all pairs
-that may be similar enough are compared in full too. Documents with equal sets are one document in all this.
+documents of several components, these are held against each other by their sketches, then by short
+codes of their shingles. Up to KEPT shingles, the codes miss no link and leave hardly a near miss;
+longer documents are judged by a sample of codes. What passes is compared in full too. Documents with
+equal sets are one document in all this.
 """
 
 from __future__ import annotations
@@ -29,15 +31,16 @@ BINS, BANDS, NTH = 512, 32, 4
 MEMBERS = 512
 #: Members of a bucket that one task holds others against.
 PART = 8192
-#: Bins in which the sketches of linked documents agree, at a first look and in all. At a similarity of
-#: 0.75, these are 96 of 128 and 384 of 512 on average, and fewer than here a few times in a million.
-AGREE, AGREE_ALL = 70, 340
+#: How far the share of equal bins at a first look may fall below the similarity asked for.
+DOUBT = 0.2
+#: Codes kept of a document; of one with more shingles, a sample. Standard deviations granted to samples.
+KEPT, SIGMAS = 1024, 5
 #: Texts that are sketched at once.
 STEP = 256
 EMPTY = np.uint64(2**64 - 1)
 _DETOURS = np.random.default_rng(1).integers(0, BINS, (2048, BINS))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-SKETCH_SCHEMA = "id bigint, n_shingles bigint, class binary, bands array<bigint>, marks binary"
+SKETCH_SCHEMA = "id bigint, n_shingles bigint, class binary, bands array<bigint>, marks binary, codes binary"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -106,6 +109,53 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def codes_of(own: np.ndarray) -> bytes:
+    """A level, then a code of 16 bits for each hash of a sorted set that begins with as many zero bits.
+
+    The level is the lowest that leaves at most KEPT hashes; the codes are the bits that follow it.
+    """
+    level = 0
+    while len(own) > KEPT:
+        level += 1
+        own = own[:np.searchsorted(own, np.uint64(1 << (64 - level)))]
+    return np.append(np.uint16(level), (own >> np.uint64(48 - level)).astype(np.uint16)).tobytes()
+
+
+class Codes:
+    """The codes of some documents, to see how much one of them shares with others."""
+
+    def __init__(self, rows: list[bytes]):
+        self.all = np.frombuffer(b"".join(rows), np.uint16)
+        sizes = np.array([len(x) // 2 for x in rows], np.int64)
+        self.start, self.size = np.cumsum(sizes) - sizes + 1, sizes - 1
+        self.level = self.all[self.start - 1].astype(np.int64)
+        self.known = np.zeros(1 << 16, np.bool_)
+
+    def likeness(self, row: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Similarity to each of the others, or -1 where it is surely below ``percent``."""
+        out = np.full(len(others), -1.0)
+        for level in np.unique(self.level[others]):
+            at = np.flatnonzero(self.level[others] == level)
+            up, down = max(int(level - self.level[row]), 0), max(int(self.level[row] - level), 0)
+            size = self.size[others[at]]
+            first = np.cumsum(size) - size
+            at, size, first = at[size > 0], size[size > 0], first[size > 0]
+            if up + down > 3 or not len(at):  # one has several times the shingles of the other
+                continue
+            theirs = self.all[np.repeat(self.start[others[at]] - first, size) + np.arange(size.sum())]
+            mine = self.all[self.start[row]:self.start[row] + self.size[row]]
+            mine, valid = mine[mine < 1 << (16 - up)] >> down, theirs < 1 << (16 - down)
+            self.known[mine] = True
+            both = np.add.reduceat(self.known[theirs >> up] & valid, first, dtype=np.int64)
+            self.known[mine] = False
+            union = len(mine) + np.add.reduceat(valid, first, dtype=np.int64) - both
+            p = percent / 100
+            grant = SIGMAS * np.sqrt(p * (1 - p) * union) if level or self.level[row] else 1e-6
+            near = both + grant >= p * union
+            out[at[near]] = both[near] / np.maximum(union[near], 1)
+        return out
+
+
 def _total(h: np.ndarray) -> bytes:
     return int(h.sum(dtype=np.uint64)).to_bytes(8, "little")
 
@@ -117,14 +167,15 @@ def _sketches(size: int):
                 sets = shingle_sets([x.as_buffer().to_pybytes() if x.is_valid else b"" for x in part.column(1)], size)
                 full = [x for x in sets if len(x)]
                 bins = sketches(full) if full else np.empty((0, BINS), np.uint64)
-                bands, marks = iter(band_keys(bins)), iter(bins.astype(np.uint8))
+                bands, marks = iter(band_keys(bins)), iter(bins[:, ::NTH].astype(np.uint8))
                 # Two sums of its hashes tell a set apart as well as the hashes themselves.
                 classes = [_total(_mixed(x)) + _total(_mixed(x ^ _MIX)) if len(x) else None for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(classes, pa.binary()),
                      pa.array([next(bands) if len(x) else None for x in sets], pa.list_(pa.int64())),
-                     pa.array([next(marks).tobytes() if len(x) else None for x in sets], pa.binary())],
-                    names=["id", "n_shingles", "class", "bands", "marks"])
+                     pa.array([next(marks).tobytes() if len(x) else None for x in sets], pa.binary()),
+                     pa.array([codes_of(x) if len(x) else None for x in sets], pa.binary())],
+                    names=["id", "n_shingles", "class", "bands", "marks", "codes"])
     return run
 
 
@@ -193,52 +244,48 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     found = stored(confirmed(tried, texts, size, percent), "found")
     groups = connected(found)
     # First the best match of each document left out, which settles most; then all that remain.
-    for propose in (_best, _alike):
-        left = stored(_untried(members, groups, distinct, propose).join(tried, ["hub", "id"], "left_anti"), "pairs")
+    for best_only in (True, False):
+        left = stored(_untried(members, groups, distinct, _proposed(best_only, percent))
+                      .join(tried, ["hub", "id"], "left_anti"), "pairs")
         if left.isEmpty():
-            break
+            continue
         found = stored(found.union(confirmed(left, texts, size, percent)), "found")
         groups, tried = connected(found), tried.union(left)
     return (rows.join(first, "class", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
             .select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component")))
 
 
-def _best(table: pa.Table) -> pa.Table:
-    """For each document that asks in a bucket, the one of another component most like it."""
-    return _proposed(table, True)
-
-
-def _alike(table: pa.Table) -> pa.Table:
-    """Pairs of different components in one bucket whose sketches agree in enough bins."""
-    return _proposed(table, False)
-
-
-def _proposed(table: pa.Table, best: bool) -> pa.Table:
-    table = table.sort_by("key")
-    key, component, ids = (table.column(c).to_numpy() for c in ("key", "component", "id"))
-    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS)
-    asks, answers = (table.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "answers"))
-    cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
-    pairs = [np.empty((2, 0), np.int64)]
-    for a, b in zip(cuts, cuts[1:]):
-        rows, others = np.flatnonzero(asks[a:b]) + a, np.flatnonzero(answers[a:b]) + a
-        columns = np.ascontiguousarray(marks[others, ::NTH].T)
-        for own in (rows[at:at + MEMBERS] for at in range(0, len(rows), MEMBERS)):
-            same = np.zeros((len(own), len(others)), np.uint8)
-            for mark, column in zip(marks[own, ::NTH].T, columns):
-                same += mark[:, None] == column
-            same[component[own][:, None] == component[others]] = 0
-            if best and len(others):
-                i, j = np.arange(len(own)), same.argmax(axis=1)
-                i, j = i[same[i, j] >= AGREE], j[same[i, j] >= AGREE]
-            else:
-                i, j = np.nonzero(same >= AGREE)
-            for at in range(0, len(i), PART):
-                x, y = own[i[at:at + PART]], others[j[at:at + PART]]
-                near = (marks[x] == marks[y]).sum(axis=1) >= AGREE_ALL
-                pairs.append(np.sort(np.stack((ids[x[near]], ids[y[near]])), axis=0))
-    hub, other = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    return pa.table({"hub": hub, "id": other})
+def _proposed(best_only: bool, percent: int):
+    """Pairs of different components in one bucket that look similar enough.
+
+    With ``best_only``, just the most similar one for each document that asks.
+    """
+    def propose(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key")
+        key, component, ids = (table.column(c).to_numpy() for c in ("key", "component", "id"))
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS // NTH)
+        codes = Codes(table.column("codes").to_pylist())
+        asks, answers = (table.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "answers"))
+        cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
+        agree = max(int((percent / 100 - DOUBT) * marks.shape[1]), 1)
+        pairs = [np.empty((2, 0), np.int64)]
+        for a, b in zip(cuts, cuts[1:]):
+            rows, others = np.flatnonzero(asks[a:b]) + a, np.flatnonzero(answers[a:b]) + a
+            columns = np.ascontiguousarray(marks[others].T)
+            for own in (rows[at:at + MEMBERS] for at in range(0, len(rows), MEMBERS)):
+                same = np.zeros((len(own), len(others)), np.uint8)
+                for mark, column in zip(marks[own].T, columns):
+                    same += mark[:, None] == column
+                same[component[own][:, None] == component[others]] = 0
+                for row, equal in zip(own.tolist(), same):
+                    near = others[equal >= agree]
+                    if len(near):
+                        like = codes.likeness(row, near, percent)
+                        near = near[[like.argmax()]] if best_only and like.max() >= 0 else near[like >= 0]
+                        pairs.append(np.sort(np.stack((np.full(len(near), ids[row]), ids[near])), axis=0))
+        hub, other = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        return pa.table({"hub": hub, "id": other})
+    return propose
 
 
 def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame, propose) -> DataFrame:
@@ -256,8 +303,8 @@ def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame, propose
     asks = F.col("component") != F.col("largest")
     dealt = (placed.join(mixed, "key").withColumn("parts", parts).withColumn("own", own).withColumn("asks", asks)
              .withColumn("part", F.explode(F.when(asks, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
-             .join(distinct.select("id", "marks"), "id"))
-    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, members.count() // (16 * PART))
+             .join(distinct.select("id", "marks", "codes"), "id"))
+    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, members.count() // (4 * PART))
     return dealt.select(
-        F.pmod(F.xxhash64("key", "part"), F.lit(spread)).alias("shard"), "key", "id", "component", "marks", "asks",
+        F.pmod(F.xxhash64("key", "part"), F.lit(spread)).alias("shard"), "key", "id", "component", "marks", "codes", "asks",
         (F.col("own") == F.col("part")).alias("answers")).groupBy("shard").applyInArrow(propose, "hub bigint, id bigint").distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlayers.llm import quality_rules as quality
 from marketlayers.llm.byte_pairs import decode_texts, encode, encode_texts, encoding, pieces
 from marketlayers.llm.mixing import mix_sources, take_mix
-from marketlayers.llm.near_text import near_duplicates
+from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
 from marketlayers.llm.near_vectors import near_vectors
 from marketlayers.llm.page_text import blocks, main_text
 from marketlayers.llm.recurrent_lm import score_texts
@@ -90,6 +90,18 @@ def test_near_duplicates(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_codes_miss_no_similar_set():
+    rng = np.random.default_rng(3)
+    for size in (1, 4, 60, KEPT, KEPT + 100, 20_000):
+        base = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+        sets = [np.sort(np.append(base[int(size * cut):], rng.integers(0, 1 << 63, int(size * new), np.uint64)))
+                for cut, new in ((0, 0), (0.1, 0.1), (0, 0.33), (0.25, 0), (0.5, 0.5), (0.9, 0), (0, 12))]
+        real = [len(np.intersect1d(sets[0], x)) / len(np.union1d(sets[0], x)) for x in sets]
+        like = Codes([codes_of(x) for x in sets]).likeness(0, np.arange(len(sets)), 75)
+        assert all(x >= 0 for x, y in zip(like, real) if y >= 0.75)
+        assert all(x < 0 for x, y in zip(like, real) if y < 0.6)
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame(made_up_docs(2, 400), DOCS)
     mix = mix_sources(docs)
