@@ -92,9 +92,13 @@ def test_near_duplicates(spark):
 
 def test_short_codes_miss_no_similar_set():
     rng = np.random.default_rng(3)
+
+    def drawn(count):
+        return rng.integers(0, 1 << 64, count, np.uint64)
+
     for size in (1, 4, 60, KEPT, KEPT + 100, 20_000):
-        base = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
-        sets = [np.sort(np.append(base[int(size * cut):], rng.integers(0, 1 << 63, int(size * new), np.uint64)))
+        base = drawn(size)
+        sets = [np.sort(np.append(base[int(size * cut):], drawn(int(size * new))))
                 for cut, new in ((0, 0), (0.1, 0.1), (0, 0.33), (0.25, 0), (0.5, 0.5), (0.9, 0), (0, 12))]
         real = [len(np.intersect1d(sets[0], x)) / len(np.union1d(sets[0], x)) for x in sets]
         like = Codes([codes_of(x) for x in sets]).likeness(0, np.arange(len(sets)), 75)
