@@ -95,4 +95,11 @@ def expected_sql() -> dict[str, str]:
         "recent_sample": on_gold("recent_sample"),
         "latest_per_ticker": on_gold("latest_per_ticker"),
         "gold_range": on_gold("gold_range"),
+        "signal_outcomes": _with("SELECT * FROM by_signal", gold=gold,
+                                 by_signal=sql_file("signal_outcomes")),
+        "point_in_time_features": on_gold("features_before"),
+        "split_candidates": _with(sql_file("split_candidates"), all_bars=sql_file("with_archive")),
+        "backfill_requests": _with("SELECT * FROM requests", coerced=coerced,
+                                   restated_bars=sql_file("restatements"),
+                                   requests=sql_file("backfill_requests")),
     }

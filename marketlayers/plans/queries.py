@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlayers import schemas
 from marketlayers.functions.bars import bar_rule_names
 from marketlayers.functions.payload import quote_rule_names
-from marketlayers.operators import audits, signals
+from marketlayers.operators import audits, history, signals
 from marketlayers.operators.bars import (
     bar_rows,
     bar_violations,
@@ -536,6 +536,27 @@ def trading_gaps(spark: SparkSession, root: str) -> DataFrame:
     return _trading_gaps(_stored(spark, root))
 
 
+def split_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Likely unadjusted splits in the stored bars and the history of an older installation."""
+    archive = landed.read(spark, _path(root, "archive_bars"), schemas.ARCHIVE_BARS)
+    return history.split_candidates(clean_bars(history.with_archive(archive, _stored(spark, root))))
+
+
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What prices did 1, 5 and 20 bars after a signal, against all bars."""
+    return history.signal_outcomes(_gold(spark, root))
+
+
+def backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest fetch requests for the missing and restated days of each ticker."""
+    return history.backfill_requests(_stored(spark, root), restatement_report(spark, root))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged quote with the features known before its day, for tests without look-ahead."""
+    return history.features_before(_quote_log(spark, root), _gold(spark, root))
+
+
 def intraday_quote_bars(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute bars per ticker from the valid landed quotes."""
     return intraday_bars(_payloads(spark, root), 5)

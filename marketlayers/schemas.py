@@ -107,6 +107,9 @@ GOLD = _struct(
 )
 
 GOLD_COLUMNS = GOLD.fieldNames()
+#: Bars exported from another installation, in the order they arrived there.
+ARCHIVE_BARS = StructType([StructField("row_id", LongType()), *BARS.fields])
+
 BAR_COLUMNS = BARS.fieldNames()
 QUOTE_COLUMNS = QUOTES.fieldNames()
 SILVER_COLUMNS = SILVER.fieldNames()

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["quote_payloads", "quote_log", "vendor_bars", "bar_frames", "stored_bars",
-          "fetch_requests"]
+          "fetch_requests", "archive_bars"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
