@@ -99,13 +99,12 @@ def minimisers(codes: np.ndarray, gram: int, length: int) -> np.ndarray:
     return np.minimum(h[:-rest], h[rest:]) if rest else h
 
 
-def packed_runs(codes: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def packed_runs(codes: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and minimiser of each run of windows to be packed."""
-    total = len(codes) - windows.length + 1
+    total = len(codes) - length + 1
     firsts, values = [], []
     for at in range(0, total, BLOCK):
-        part = minimisers(codes[at:min(at + BLOCK, total) + windows.length - 1],
-                          windows.gram, windows.length)
+        part = minimisers(codes[at:min(at + BLOCK, total) + length - 1], gram, length)
         first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         firsts.append(first + at)
         values.append(part[first] >> np.uint64(PLACE_BITS))
@@ -121,25 +120,40 @@ def _texts(table: pa.Table, id_col: str) -> list[tuple[int, bytes]]:
             for key, text in zip(ids, texts)]
 
 
-def _tags(values: np.ndarray, buckets: int) -> np.ndarray:
+def tags_of(values: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket (high half) and tag (low half) of each minimiser."""
     n = np.uint64(buckets)
     return (values % n) << np.uint64(32) | (values // n) & np.uint64(0xFFFFFFFF)
 
 
-def _by_high_half(tags: np.ndarray) -> list[np.ndarray]:
+def by_high_half(tags: np.ndarray) -> list[np.ndarray]:
     """Sorted tags, cut where the high half changes."""
     high = tags >> np.uint64(32)
     return np.split(tags, np.flatnonzero(high[1:] != high[:-1]) + 1) if len(tags) else []
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which values are in ``known``, which is sorted."""
     if not len(known):
         return np.zeros(len(values), bool)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def tag_table(shard: int, tags: np.ndarray) -> pa.Table:
+    """The sorted tags of a group of documents, a row for each bucket."""
+    parts = by_high_half(tags)
+    return pa.table({"bucket": pa.array([int(p[0] >> np.uint64(32)) for p in parts], pa.int32()),
+                     "shard": pa.array([shard] * len(parts), pa.int32()),
+                     "tags": pa.array([p.astype("<u4").tobytes() for p in parts], pa.binary())})
+
+
+def told_tags(answers: pa.Table) -> np.ndarray:
+    """The sorted tags that the buckets sent back to a group of documents."""
+    return np.sort(np.concatenate([np.empty(0, np.uint64), *(
+        np.frombuffer(tags, "<u4").astype(np.uint64) | np.uint64(bucket << 32)
+        for bucket, tags in zip(answers.column("bucket").to_pylist(), answers.column("tags").to_pylist()))]))
+
+
 def _ask(windows: Windows, buckets: int, id_col: str) -> Callable[[pa.Table], pa.Table]:
     """The minimisers of a group of documents, for their buckets."""
     def ask(table: pa.Table) -> pa.Table:
@@ -147,16 +161,12 @@ def _ask(windows: Windows, buckets: int, id_col: str) -> Callable[[pa.Table], pa
         for _, data in _texts(table, id_col):
             codes = windows.cut(data).codes
             if len(codes) >= windows.length:
-                found.append(np.unique(_tags(packed_runs(codes, windows)[2], buckets)))
-        parts = _by_high_half(np.unique(np.concatenate(found)))
-        shard = table.column("shard")[0].as_py()
-        return pa.table({"bucket": pa.array([int(p[0] >> np.uint64(32)) for p in parts], pa.int32()),
-                         "shard": pa.array([shard] * len(parts), pa.int32()),
-                         "tags": pa.array([p.astype("<u4").tobytes() for p in parts], pa.binary())})
+                found.append(np.unique(tags_of(packed_runs(codes, windows.gram, windows.length)[2], buckets)))
+        return tag_table(table.column("shard")[0].as_py(), np.unique(np.concatenate(found)))
     return ask
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def shared_tags(table: pa.Table) -> pa.Table:
     """For each group of documents, those of its tags that other groups have too."""
     tags = [np.frombuffer(x, "<u4") for x in table.column("tags").to_pylist()]
     every = np.sort(np.concatenate(tags))
@@ -168,15 +178,13 @@ def _answer(table: pa.Table) -> pa.Table:
 def _send(windows: Windows, buckets: int, id_col: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The packed strings of a group of documents whose minimisers occur again."""
     def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = np.sort(np.concatenate([np.empty(0, np.uint64), *(
-            np.frombuffer(tags, "<u4").astype(np.uint64) | np.uint64(bucket << 32)
-            for bucket, tags in zip(answers.column("bucket").to_pylist(), answers.column("tags").to_pylist()))]))
+        shared = told_tags(answers)
         runs = []
         for key, mark, data in sorted((key, version(data), data) for key, data in _texts(docs, id_col)):
             units = windows.cut(data)
             if len(units.codes) >= windows.length:
-                first, count, value = packed_runs(units.codes, windows)
-                runs.append((key, mark, units.data, first, count, _tags(value, buckets), units.starts[first],
+                first, count, value = packed_runs(units.codes, windows.gram, windows.length)
+                runs.append((key, mark, units.data, first, count, tags_of(value, buckets), units.starts[first],
                              units.ends[first + count + windows.length - 2]))
         if runs:  # minimisers that occur again in this very group
             every = np.sort(np.concatenate([run[5] for run in runs]))
@@ -185,7 +193,7 @@ def _send(windows: Windows, buckets: int, id_col: str) -> Callable[[pa.Table, pa
         strings, places, counts, tags, settled = [], [np.empty(0, PLACE)], [], [], []
         for key, mark, data, first, count, tag, begin, end in runs:
             fresh = []
-            for i in np.flatnonzero(_among(tag, shared)).tolist():
+            for i in np.flatnonzero(among(tag, shared)).tolist():
                 string = data[begin[i]:end[i]]
                 known = seen.setdefault(string, len(strings))
                 if known == len(strings):
@@ -357,7 +365,7 @@ def without_repeats(docs: DataFrame, windows: Windows, id_col: str, text_col: st
                        F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
     by_shard = rows.groupBy("shard")
     answers = (by_shard.applyInArrow(_ask(windows, groups, id_col), TAG_SCHEMA)
-               .groupBy("bucket").applyInArrow(_answer, TAG_SCHEMA))
+               .groupBy("bucket").applyInArrow(shared_tags, TAG_SCHEMA))
     spans = (by_shard.cogroup(answers.groupBy("shard")).applyInArrow(_send(windows, groups, id_col), PIECE_SCHEMA)
              .groupBy("bucket").applyInArrow(_settle(windows, groups), SPAN_SCHEMA))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_units bigint, n_removed bigint, n_spans bigint"

@@ -48,7 +48,7 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return codes * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _cut(data: bytes) -> Units:
+def cut_words(data: bytes) -> Units:
     joined = b" ".join(data.split())  # splits at the ASCII white space 20 and 09-0D only
     raw = np.frombuffer(joined, np.uint8)
     gaps = np.flatnonzero(raw == 32)
@@ -112,4 +112,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "d
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    return without_repeats(docs, Windows(length, GRAM, _cut, _repeats(length)), id_col, text_col, _drop)
+    return without_repeats(docs, Windows(length, GRAM, cut_words, _repeats(length)), id_col, text_col, _drop)

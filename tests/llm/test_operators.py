@@ -180,6 +180,17 @@ def test_page_text(spark):
     assert got == {i: f"text {i} of its own" for i in range(3)} | {7: "Head & line\nOne two three\nFour", 8: "", 9: ""}
 
 
+def test_what_articles_of_a_host_repeat_is_no_text(spark):
+    plea = "<p>if you like what you read here please tell all of your friends</p>"
+    rows = [(i, f"http://h{i // 5000}.org/", f"<article><p>story {i} is told once</p>{plea if i % 2500 == 0 else ''}</article>")
+            for i in range(5001)]
+    rows += [(9000 + i, "http://copy.org/", "<article><p>two copies of one page do not empty each other</p></article>") for i in range(2)]
+    got = {r.row.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == len(rows) and got[9000] == got[9001] == "two copies of one page do not empty each other"
+    assert got[0] == "story 0 is told once" and got[2500] == "story 2500 is told once"
+    assert got[5000].count("\n") == 1  # the only page of its host
+
+
 def test_the_language_model_beats_word_counts(spark):
     rng = random.Random(4)
     tongues = [[f"{k}{i}" for i in range(40)] for k in "ab"]  # two invented languages
