@@ -180,6 +180,19 @@ def test_page_text(spark):
     assert got == {i: f"text {i} of its own" for i in range(3)} | {7: "Head & line\nOne two three\nFour", 8: "", 9: ""}
 
 
+def test_names_of_wrappers_and_open_elements_hide_no_text():
+    def text(html):
+        article, elsewhere, marked = blocks(html)
+        return article if marked else [x for x, free in elsewhere if free]
+
+    assert text('<article class="post has-sidebar"><p>One</article>') == ["One"]
+    assert text('<body class="has-sidebar"><p>One') == text('<body class="sidebar"><p>One') == ["One"]
+    assert text('<main id="related"><article class="social"><p>One<div class="x related">No</div></article></main>') == ["One"]
+    assert text('<article><p class="notice">No<p>One</p><p>Two</p></article>') == ["One", "Two"]
+    assert text('<article><ul><li class="ad">No<ul><li>No<li>No</ul><li>One</ul><p>Two</article>') == ["One", "Two"]
+    assert text('<article><ul><li class="ad">No</ul><p>One</article>') == ["One"]
+
+
 def test_what_articles_of_a_host_repeat_is_no_text(spark):
     plea = "<p>if you like what you read here please tell all of your friends</p>"
     rows = [(i, f"http://h{i // 5000}.org/", f"<article><p>story {i} is told once</p>{plea if i % 2500 == 0 else ''}</article>")
