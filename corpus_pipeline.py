@@ -32,9 +32,9 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 20 words that occur earlier; those left with no word go."""
+    """Documents without passages of 20 words that occur earlier, otherwise as they are; those left with no word go."""
     kinds = dict(docs.dtypes)
-    left = remove_repeated_passages(docs).where("n_removed < n_units").withColumn("text", F.col("kept").cast("string"))
+    left = remove_repeated_passages(docs, keep_space=True).where("n_removed < n_units").withColumn("text", F.col("kept").cast("string"))
     return left.select(*(
         F.col("text") if c == "text" else F.length("text").cast(kinds[c]).alias(c) if c == "n_chars" else F.col(f"row.`{c}`")
         for c in docs.columns))

@@ -98,18 +98,29 @@ def _drop(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int
     return b" ".join(w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]), len(words)
 
 
+def _cut_out(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
+    """Like ``_drop``, with all white space before, between and after the words left."""
+    raw = np.frombuffer(data, np.uint8)
+    edge = np.diff(np.concatenate(([0], (raw != 32) & ((raw < 9) | (raw > 13)), [0])).astype(np.int8))
+    first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    edges = [0, *(x for pair in zip(first[starts].tolist(), last[ends - 1].tolist()) for x in pair), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), len(first)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", keep_space: bool = False) -> DataFrame:
     """Each document without the words covered by a window of ``length`` words that starts earlier.
 
     Words are what stands between ASCII white space, unchanged. Earlier means under a smaller id, or
     in the same document at a smaller offset. Windows are judged on the input, not on what is left,
     and never cross documents. Returns ``row`` (the other columns), ``kept`` (the words left, joined by
-    single spaces, as UTF-8), ``n_units`` (words), ``n_removed`` and ``n_spans``.
+    single spaces, as UTF-8), ``n_units`` (words), ``n_removed`` and ``n_spans``. With ``keep_space``,
+    ``kept`` is the text itself without its removed passages, line breaks and indentation included.
 
     Null texts and texts without words give empty results. Rows that agree in id and text count as
     one document; of different texts under one id, either may keep the copy. A null id comes last.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    return without_repeats(docs, Windows(length, GRAM, cut_words, _repeats(length)), id_col, text_col, _drop)
+    return without_repeats(docs, Windows(length, GRAM, cut_words, _repeats(length)), id_col, text_col,
+                           _cut_out if keep_space else _drop)

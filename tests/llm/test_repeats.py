@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_repeated_passages
 from marketlayers.llm.byte_repeats import previous_factors, remove_repeated_bytes
 from marketlayers.llm.word_repeats import remove_repeated_passages, window_ranks, word_codes
 
@@ -61,6 +62,13 @@ def test_against_all_windows(spark, seed):
         assert sorted(got) == sorted(want)
 
 
+def test_the_corpus_keeps_its_line_breaks(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, f"One\n\n  two\t{passage}\n", "x"), (2, f" Three\n{passage}\n\n\tfour é ", "x"), (3, passage, "x")]
+    got = drop_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: " Three\n\n\n\tfour é "}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == 0
