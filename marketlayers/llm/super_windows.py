@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Window starts that get minimisers at once.
@@ -300,7 +300,7 @@ def _settle(windows: Windows, shards: int) -> Callable[[pa.Table], pa.Table]:
             a, b = np.flatnonzero(begins), np.flatnonzero(finish)
             spans.append(_spans(places[part[owner[a]]], offset[a], offset[b] - offset[a] + windows.length))
         found = np.concatenate(spans)
-        shard = shard_of(found["id"], shards)
+        shard = shard_of(found["id"], found["version"], shards)
         order = np.argsort(shard, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
         return pa.table({"shard": pa.array([int(shard[p[0]]) for p in parts], pa.int32()),
@@ -327,13 +327,21 @@ def _spans(places: np.ndarray, offset: np.ndarray | int, length: np.ndarray) ->
     return spans
 
 
-def shard_of(ids: np.ndarray, shards: int) -> np.ndarray:
-    """The group of documents of each id, as ``_shard_column`` computes it."""
-    return (ids % shards).astype(np.int32)
+def shard_of(ids: np.ndarray, versions: np.ndarray, shards: int) -> np.ndarray:
+    """The group of documents of each text, as ``shard_column`` computes it.
+
+    It follows from a hash of id and version: regular ids and null ids spread over all groups.
+    """
+    texts = np.empty(len(ids), [("id", "<i8"), ("version", "<u2")])
+    texts["id"], texts["version"] = ids, versions
+    own, inverse = np.unique(texts, return_inverse=True)
+    return np.array([zlib.crc32(b"%d:%d" % x) % shards for x in own.tolist()], np.int32)[inverse]
 
 
-def _shard_column(id_col: str, shards: int):
-    return F.pmod(F.coalesce(F.col(id_col), F.lit(int(NO_ID))), F.lit(shards)).cast("int")
+def shard_column(id_col: str, text_col: str, shards: int) -> Column:
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).cast("string")
+    mark = F.crc32(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")).bitwiseAND(F.lit(0xFFFF)).cast("string")
+    return F.pmod(F.crc32(F.concat_ws(":", key, mark).cast("binary")), F.lit(shards)).cast("int")
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -361,7 +369,7 @@ def without_repeats(docs: DataFrame, windows: Windows, id_col: str, text_col: st
     size = text_bytes(docs, text_col)
     groups = max(2 * docs.sparkSession.sparkContext.defaultParallelism, size // GROUP_BYTES + 1)
     others = [c for c in docs.columns if c != text_col]
-    rows = docs.select(_shard_column(id_col, groups).alias("shard"), F.col(text_col).cast("string").alias("text"),
+    rows = docs.select(shard_column(id_col, text_col, groups).alias("shard"), F.col(text_col).cast("string").alias("text"),
                        F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
     by_shard = rows.groupBy("shard")
     answers = (by_shard.applyInArrow(_ask(windows, groups, id_col), TAG_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_passages
 from marketlayers.llm.byte_repeats import previous_factors, remove_repeated_bytes
+from marketlayers.llm.super_windows import NO_ID, shard_column, shard_of, version
 from marketlayers.llm.word_repeats import remove_repeated_passages, window_ranks, word_codes
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -69,6 +70,17 @@ def test_the_corpus_keeps_its_line_breaks(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: " Three\n\n\n\tfour é "}
 
 
+def test_null_and_regular_ids_spread_over_the_groups(spark):
+    rows = [(None if i % 2 else 1000 * i, f"text {i} é", "x") for i in range(2000)] + [(7, None, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text", shard_column("doc_id", "text", 40).alias("shard")).collect()
+    ids = np.array([NO_ID if r.doc_id is None else r.doc_id for r in docs])
+    versions = np.array([version((r.text or "").encode()) for r in docs])
+    assert shard_of(ids, versions, 40).tolist() == [r.shard for r in docs]
+    for some in (ids == NO_ID, ids != NO_ID):
+        sizes = np.bincount(np.array([r.shard for r in docs])[some], minlength=40)
+        assert sizes.min() > 0 and sizes.max() < 60  # 25 on average
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == 0
