@@ -18,7 +18,7 @@ from marketlayers.llm.near_text import near_duplicates
 from marketlayers.llm.near_vectors import near_vectors
 from marketlayers.llm.page_text import main_text
 from marketlayers.llm.recurrent_lm import score_texts
-from marketlayers.llm.url_rules import TOPICS, judge_urls, place_rule, topic_rule
+from marketlayers.llm.url_rules import EXCEPTIONS, TOPICS, judge_urls, place_rule, topic_rule
 from marketlayers.llm.word_repeats import remove_repeated_passages
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -31,6 +31,7 @@ URL_RULES = (
     place_rule("block", "net/es/"),
     place_rule("block", "net/fr/"),
     *(topic_rule("block", *topic) for topic in TOPICS),
+    *(topic_rule("allow", *topic) for topic in EXCEPTIONS),
 )
 
 

@@ -41,13 +41,39 @@ def place_rule(verdict: str, place: str) -> UrlRule:
     return UrlRule(place, verdict, rf"^([^/]*\.)?{literal}", tuple(t for t in tokens[:-1] if t))
 
 
-def topic_rule(verdict: str, first: str, second: str) -> UrlRule:
-    """A rule for hosts that have two words next to each other, like ``cheap-pills``."""
-    return UrlRule(f"{first}-{second}", verdict, rf"^([^/]*[.-])?{first}-{second}([.-]|/|$)", (first, second), False)
-
-
-#: Hosts of these topics are blocked where no other rule fits.
-TOPICS = (("cheap", "pills"), ("casino", "win"), ("free", "bets"))
+def topic_rule(verdict: str, *words: str) -> UrlRule:
+    """A rule for hosts that have these words next to each other, like ``cheap-pills`` or ``casino``."""
+    name = "-".join(words)
+    return UrlRule(name, verdict, rf"^([^/]*[.-])?{name}([.:-]|/|$)", words, False)
+
+
+#: What hosts of unwanted topics are called; two words count only next to each other.
+BLOCKED = {
+    "adult": """adult bdsm camgirl camgirls camsex erotic erotica escort escorts fetish hentai hookup hookups milf nsfw nude nudes
+        onlyfans porn porno pornos pornstar sexcam sexcams sexchat sexshop sexy striptease webcams-sex xxx cam-girls free-sex
+        hot-girls live-cams live-sex sex-cam sex-cams sex-chat sex-shop sex-tube sex-video sex-videos""",
+    "spam": """linkfarm linkfarms spam spammer spammers article-spinner backlink-farm buy-backlinks buy-followers buy-likes
+        cheap-backlinks content-farm content-farms earn-fast easy-money essay-writers fast-cash free-followers free-giftcards
+        free-iphone get-rich link-farm link-farms make-money miracle-cure payday-loan payday-loans replica-bags replica-watches
+        seo-backlinks work-from-home""",
+    "advertising and tracking": """ads adserver adservers adservice adsrv adtech adtrack adtracker adtracking adclick adnetwork
+        banners clickbank clicktrack clicktracker doubleclick popads popunder popunders popups retargeting trackers webbeacon
+        ad-click ad-clicks ad-network ad-server ad-servers ad-tech ad-track ad-tracker ad-tracking affiliate-links
+        click-track click-tracker click-tracking pixel-track pixel-tracking pop-ads pop-under track-click track-clicks
+        tracking-pixel user-tracking web-beacon""",
+    "gambling": """baccarat bets betting blackjack bookie bookies bookmaker bookmakers casino casinos gamble gambling jackpot
+        jackpots poker roulette slotmachine slots sportsbook sportsbooks bet-now bet-online free-bet free-bets free-spins
+        lucky-spin online-bet slot-machine slot-machines sports-bet win-lotto""",
+    "pharmacy": """cialis kamagra levitra pills tramadol viagra xanax buy-drugs buy-meds buy-pills buy-steroids canadian-pharmacy
+        cheap-drugs cheap-meds cheap-pharmacy cheap-pills diet-pills discount-meds discount-pharmacy no-prescription
+        online-pharmacy weight-loss-pills""",
+}
+#: Longer names that hold a word of the above and mean something else.
+ALLOWED = """adult-care adult-education adult-learning adult-literacy adult-school adult-social-care anti-spam block-ads
+    gambling-addiction gambling-commission gambling-help no-ads no-spam porn-addiction problem-gambling responsible-gambling
+    spam-blocker spam-filter spam-filters stop-ads stop-gambling stop-spam young-adult"""
+TOPICS = tuple(tuple(name.split("-")) for names in BLOCKED.values() for name in names.split())
+EXCEPTIONS = tuple(tuple(name.split("-")) for name in ALLOWED.split())
 
 
 def host_of(url: Column) -> Column:

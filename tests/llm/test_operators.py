@@ -18,6 +18,7 @@ from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
 from marketlayers.llm.near_vectors import near_vectors
 from marketlayers.llm.page_text import blocks, main_text
+from marketlayers.llm.queries import URL_RULES
 from marketlayers.llm.recurrent_lm import score_texts
 from marketlayers.llm.url_rules import TOPICS, judge_urls, place_rule, topic_rule
 
@@ -139,6 +140,16 @@ def test_url_rules(spark):
     assert {r.row.url: (r.rule, r.verdict) for r in got} == cases
 
 
+def test_hosts_of_unwanted_topics_are_blocked(spark):
+    cases = {  # invented hosts
+        "porn.example.org": "block", "my-adult-site.example.org": "block", "link-farm.example.net": "block", "x.spam.example.org": "block",
+        "ads.example.org": "block", "click-track.example.net": "block", "royal-casino.example.org:80": "block", "poker.example.net": "block",
+        "viagra.example.org": "block", "online-pharmacy.example.net": "block", "adult-education.example.org": "allow",
+        "spam-filter.example.net": "allow", "pharmacy.example.org": "allow", "roads.example.org": "allow", "x.example.org/casino/": "allow"}
+    pages = spark.createDataFrame([(f"https://{host}",) for host in cases], "url string")
+    assert {r.row.url[8:]: r.verdict for r in judge_urls(pages, URL_RULES).collect()} == cases
+
+
 def test_byte_pairs_round_trip(spark, tmp_path):
     merges = [bytes([i]) for i in range(256)] + [b"ab", b" a", b"abc", b"  ", "é".encode()]
     file = tmp_path / "ranks"
