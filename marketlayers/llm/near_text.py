@@ -29,7 +29,7 @@ from marketlayers.llm.word_repeats import word_codes
 BINS, BANDS, NTH = 512, 32, 4
 #: Documents that are compared with one other in one group.
 MEMBERS = 512
-#: Members of a bucket that one task holds others against.
+#: Members in a block of a bucket, about; two blocks are held against each other at once.
 PART = 8192
 #: How far the share of equal bins at a first look may fall below the similarity asked for.
 DOUBT = 0.2
@@ -292,19 +292,27 @@ def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame, propose
     """Pairs of documents that share a bucket but no component yet, and look alike by their sketches.
 
     In each bucket, all members outside its largest component are held against all members. This
-    happens inside the tasks: only pairs that look alike come out. Large buckets are dealt in parts.
+    happens inside the tasks: only pairs that look alike come out. Both sides are dealt into blocks, and
+    each pair of blocks is a group of its own.
     """
     placed = members.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     shares = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                      F.sum("n").alias("all"), F.count("*").alias("kinds")).where("kinds > 1")
-    parts = F.ceil(F.col("all") / PART).cast("int")
-    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
-    asks = F.col("component") != F.col("largest")
-    dealt = (placed.join(mixed, "key").withColumn("parts", parts).withColumn("own", own).withColumn("asks", asks)
-             .withColumn("part", F.explode(F.when(asks, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
+                                      F.sum("n").alias("all"), F.max("n").alias("most"), F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = stored(mixed.select("key", "largest", F.ceil((F.col("all") - F.col("most")) / PART).cast("int").alias("asking"),
+                                F.ceil(F.col("all") / PART).cast("int").alias("answering"), "all", "most"), "mixed-buckets")
+    total = mixed.agg(F.sum(F.expr("(all - most) * answering + all * asking"))).first()[0] or 0
+    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, total // (4 * PART))
+    # A member that asks meets every answering block, and as one that answers every asking block.
+    places = F.expr("""concat(
+        if(asks, transform(sequence(0, answering - 1), j -> struct(mine AS i, j AS j, true AS asks, j = own AS answers)), array()),
+        transform(filter(sequence(0, asking - 1), i -> NOT asks OR i <> mine), i -> struct(i AS i, own AS j, false AS asks, true AS answers)))""")
+    dealt = (placed.join(mixed, "key").withColumn("asks", F.col("component") != F.col("largest"))
+             .withColumn("own", F.pmod(F.xxhash64("id"), "answering").cast("int"))
+             .withColumn("mine", F.pmod(F.xxhash64("id"), "asking").cast("int"))
+             .select("key", "id", "component", F.explode(places).alias("at"))
+             .select(F.xxhash64("key", "at.i", "at.j").alias("key"), "id", "component", "at.asks", "at.answers")
              .join(distinct.select("id", "marks", "codes"), "id"))
-    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, members.count() // (4 * PART))
     return dealt.select(
-        F.pmod(F.xxhash64("key", "part"), F.lit(spread)).alias("shard"), "key", "id", "component", "marks", "codes", "asks",
-        (F.col("own") == F.col("part")).alias("answers")).groupBy("shard").applyInArrow(propose, "hub bigint, id bigint").distinct()
+        F.pmod("key", F.lit(spread)).alias("shard"), "key", "id", "component", "marks", "codes", "asks", "answers"
+    ).groupBy("shard").applyInArrow(propose, "hub bigint, id bigint").distinct()

@@ -27,7 +27,7 @@ SAMPLE = 20_000
 TREES = 4
 #: Vectors aimed at in a leaf, and half the width of the overlap of two sides, for unit vectors.
 LEAF, MARGIN = 500, 0.03
-#: Vectors of a leaf that one task compares with the whole leaf, and rows of one multiplication.
+#: Vectors in a block of a leaf (a task compares two blocks), about, and rows of one multiplication.
 PART, STEP = 8192, 1024
 
 
@@ -117,10 +117,10 @@ def _joined(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(least: float):
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        leaf, part = table.column("leaf")[0].as_py(), table.column("part")[0].as_py()
+        leaf, low, high = (table.column(c)[0].as_py() for c in ("leaf", "low", "high"))
         ids, weight = table.column("id").to_numpy(), table.column("copies").to_numpy().astype(np.float64)
         vectors = unit(_matrix(table.column("vector")))
-        mine = np.flatnonzero(table.column("own").to_numpy() == part)
+        sides = [np.flatnonzero(table.column("own").to_numpy() == block) for block in (low, high)]
         # Which earlier leaves each vector is in: a pair that shares one was counted there.
         lists = table.column("leaves").combine_chunks()
         before, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
@@ -128,20 +128,31 @@ def _compare(least: float):
         member = np.zeros((len(ids), len(names)), np.float32)
         member[row[before < leaf], column] = 1
         parent, links = np.arange(len(ids)), np.zeros(len(ids))
-        for at in range(0, len(mine), STEP):
-            rows = mine[at:at + STEP]
-            linked = vectors[rows] @ vectors.T >= least
-            linked[np.arange(len(rows)), rows] = False
-            some = linked.any(axis=1)
-            rows, linked = rows[some], linked[some]
-            a, b = np.nonzero(linked)
-            parent = _joined(parent, rows[a], b)
-            links[rows] = (linked & (member[rows] @ member.T == 0)) @ weight
+        for mine, theirs in [sides] if low == high else [sides, sides[::-1]]:
+            facing, marks, copies = vectors[theirs].T, member[theirs].T, weight[theirs]
+            for at in range(0, len(mine), STEP):
+                rows = mine[at:at + STEP]
+                linked = vectors[rows] @ facing >= least
+                if low == high:
+                    linked[np.arange(len(rows)), np.arange(at, at + len(rows))] = False
+                some = linked.any(axis=1)
+                rows, linked = rows[some], linked[some]
+                a, b = np.nonzero(linked)
+                parent = _joined(parent, rows[a], theirs[b])
+                links[rows] += (linked & (member[rows] @ marks == 0)) @ copies
         away = np.flatnonzero((parent != np.arange(len(ids))) | (links > 0))
         return pa.table({"id": ids[away], "n_links": links[away].astype(np.int64), "relative": ids[parent[away]]})
     return compare
 
 
+def in_block_pairs(placed: DataFrame) -> DataFrame:
+    """Leaves dealt into blocks (``own``), each row once for every pair of blocks (``low``, ``high``) it is in."""
+    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    return (placed.join(parts, "leaf").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding",
                  trees: int = TREES) -> DataFrame:
     """Links between vectors of cosine ``least`` or more: ``id``, ``n_links``, ``component``.
@@ -171,10 +182,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
     kind = dict(classes.dtypes)["vector"]
     placed = stored(classes.mapInArrow(
         _place(forest), f"leaf int, id bigint, copies bigint, vector {kind}, leaves array<int>"), "leaves")
-    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    dealt = (placed.join(parts, "leaf").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    found = stored(dealt.groupBy("leaf", "part").applyInArrow(
+    found = stored(in_block_pairs(placed).groupBy("leaf", "low", "high").applyInArrow(
         _compare(least), "id bigint, n_links bigint, relative bigint"), "links")
     groups = connected(found.select("id", "relative")).withColumnRenamed("id", "first")
     links = found.groupBy(F.col("id").alias("first")).agg(F.sum("n_links").alias("others"))

@@ -9,14 +9,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlayers.llm import near_text
+from marketlayers.llm import near_vectors as near_vector_module
 from marketlayers.llm import quality_rules as quality
 from marketlayers.llm.byte_pairs import decode_texts, encode, encode_texts, encoding, pieces
 from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
-from marketlayers.llm.near_vectors import near_vectors
+from marketlayers.llm.near_vectors import in_block_pairs, near_vectors
 from marketlayers.llm.page_text import blocks, main_text
 from marketlayers.llm.queries import URL_RULES
 from marketlayers.llm.recurrent_lm import score_texts
@@ -179,6 +182,23 @@ def test_near_vectors(spark):
     assert {r.id: (r.n_links, r.component) for r in got} == want
 
 
+def test_tasks_hold_two_blocks_of_a_large_group(spark, monkeypatch):
+    for module in (near_text, near_vector_module):
+        monkeypatch.setattr(module, "PART", 20)
+    test_near_vectors(spark)
+    test_near_duplicates(spark)
+    leaf = spark.range(400).withColumn("leaf", F.lit(1))
+    assert in_block_pairs(leaf).groupBy("leaf", "low", "high").count().agg(F.max("count")).first()[0] < 90
+
+    def sizes(table):  # the largest group, in place of the pairs
+        most = max(collections.Counter(table.column("key").to_pylist()).values())
+        return pa.table({"hub": pa.array([most], pa.int64()), "id": pa.array([0], pa.int64())})
+
+    members, sketches = spark.range(400).withColumn("key", F.lit(1)), spark.range(400).selectExpr("id", "X'' AS marks", "X'' AS codes")
+    groups = spark.createDataFrame([], "id long, component long")
+    assert near_text._untried(members, groups, sketches, sizes).agg(F.max("hub")).first()[0] < 90
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy"
             "</div><article><header><h1>Head &amp;\n line</h1></header><p>One <b>two</b><br>three<p>Four"
