@@ -28,6 +28,15 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 _POWERS: list[np.ndarray] = []
 
 
+def _long_code(word: np.ndarray, up: np.ndarray) -> int:
+    """A hash of a word longer than the powers reach, from the hashes of its blocks."""
+    total = len(word)
+    for at in range(0, len(word), len(up)):
+        part = word[at:at + len(up)].astype(np.uint64) + np.uint64(1)
+        total = (total ^ total >> 31) * 0x9E3779B97F4A7C15 + int((part * up[:len(part)]).sum(dtype=np.uint64)) & (1 << 64) - 1
+    return total
+
+
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each word, the same wherever the word stands."""
     if not _POWERS:
@@ -37,12 +46,15 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     at = 0
     while at < len(starts):  # as many words at once as the powers reach
         base = int(starts[at])
-        until = max(at + 1, int(np.searchsorted(ends, base + len(up), "right")))
-        part = data[base:int(ends[until - 1])][:len(up)].astype(np.uint64) + np.uint64(1)
+        if ends[at] - base > len(up):
+            codes[at] = _long_code(data[base:ends[at]], up)
+            at += 1
+            continue
+        until = int(np.searchsorted(ends, base + len(up), "right"))
+        part = data[base:int(ends[until - 1])].astype(np.uint64) + np.uint64(1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * up[:len(part)], dtype=np.uint64)))
         first = starts[at:until] - base
-        last = np.minimum(ends[at:until] - base, len(part))
-        codes[at:until] = (sums[last] - sums[first]) * down[first]
+        codes[at:until] = (sums[ends[at:until] - base] - sums[first]) * down[first]
         at = until
     codes ^= codes >> np.uint64(29)
     return codes * np.uint64(0xBF58476D1CE4E5B9)

@@ -108,3 +108,11 @@ def test_a_word_has_the_same_code_everywhere():
     data = np.frombuffer(b"one two one  two", np.uint8)
     codes = word_codes(data, np.array([0, 4, 8, 13]), np.array([3, 7, 11, 16]))
     assert codes[0] == codes[2] != codes[1] == codes[3]
+
+
+def test_every_byte_of_a_long_word_counts():
+    size = (1 << 20) + 5
+    words = [b"a" * size, b"a" * (size - 1) + b"b", b"a" * (size + 1), b"x", b"a" * size]
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    codes = word_codes(np.frombuffer(b" ".join(words), np.uint8), ends - [len(w) for w in words], ends)
+    assert codes[0] == codes[4] and len(set(codes.tolist())) == 4
