@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 from marketlayers.llm import quality_rules as quality
 from marketlayers.llm.byte_pairs import decode_texts, encode_texts
 from marketlayers.llm.byte_repeats import remove_repeated_bytes
+from marketlayers.llm.infill import fill_in_middle, restored
+from marketlayers.llm.languages import identify_languages, learn
 from marketlayers.llm.mixing import mix_sources
 from marketlayers.llm.near_text import near_duplicates
 from marketlayers.llm.near_vectors import near_vectors
 from marketlayers.llm.page_text import main_text
 from marketlayers.llm.recurrent_lm import score_texts
+from marketlayers.llm.token_alignment import align_tokens
 from marketlayers.llm.url_rules import EXCEPTIONS, TOPICS, judge_urls, place_rule, topic_rule
 from marketlayers.llm.word_repeats import remove_repeated_passages
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: The two vocabularies whose tokens are aligned.
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: Hosts and paths to allow or block; see ``url_rules.place_rule``.
 URL_RULES = (
@@ -114,3 +119,27 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a model of nine tenths of them, and by word counts."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_texts(_documents(spark, root, "text"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with a run of its lines moved to the end, to train filling in; half of them suffix first."""
+    made = fill_in_middle(_documents(spark, root, "text"))
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def text_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones; ``decided`` if no other is close."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    known = learn(_documents(spark, root, "text", "lang").where(~held_out))
+    found = identify_languages(_documents(spark, root, "text").withColumn("held_out", held_out), known)
+    return found.select("row.doc_id", "row.held_out", F.col("nearest").alias("lang_pred"), "score",
+                        (F.col("lang") == F.col("nearest")).alias("decided"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in (BYTE_VOCABULARY, PIECE_MODEL))
+    aligned = align_tokens(_documents(spark, root, "text"), *files)
+    return aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
