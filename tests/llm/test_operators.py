@@ -6,6 +6,7 @@ import base64
 import collections
 import math
 import random
+import time
 import re
 
 import numpy as np
@@ -224,15 +225,29 @@ def test_names_of_wrappers_and_open_elements_hide_no_text():
     assert text('<article><ul><li class="ad">No</ul><p>One</article>') == ["One"]
 
 
-def test_what_articles_of_a_host_repeat_is_no_text(spark):
+def test_articles_stay_whole_and_other_pages_lose_what_their_host_repeats(spark):
     plea = "<p>if you like what you read here please tell all of your friends</p>"
-    rows = [(i, f"http://h{i // 5000}.org/", f"<article><p>story {i} is told once</p>{plea if i % 2500 == 0 else ''}</article>")
+    rows = [(i, f"http://h{i // 5000}.org/", f"<div><p>story {i} is told once</p>{plea if i % 2500 == 0 else ''}</div>")
             for i in range(5001)]
-    rows += [(9000 + i, "http://copy.org/", "<article><p>two copies of one page do not empty each other</p></article>") for i in range(2)]
-    got = {r.row.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    rows += [(9000 + i, "http://copy.org/", "<p>two copies of one page do not empty each other</p>") for i in range(2)]
+    rows += [(9100 + i, "http://h0.org/", f"<article><h1>One headline</h1>{plea}<p>version {i}</p></article>") for i in range(2)]
+    pages = spark.createDataFrame([(*x, {"a": 1}) for x in rows], "page_id long, url string, html string, extra map<string,int>")
+    got = {r.row.page_id: r.text for r in main_text(pages).collect()}
     assert len(got) == len(rows) and got[9000] == got[9001] == "two copies of one page do not empty each other"
     assert got[0] == "story 0 is told once" and got[2500] == "story 2500 is told once"
     assert got[5000].count("\n") == 1  # the only page of its host
+    assert all(got[9100 + i] == f"One headline\n{plea[3:-4]}\nversion {i}" for i in range(2))
+    articles = main_text(pages.where("page_id >= 9100"))
+    assert {r.row.page_id: r.text for r in articles.collect()} == {k: got[k] for k in (9100, 9101)}
+    assert main_text(pages.limit(0)).count() == 0
+
+
+def test_careless_markup():
+    assert blocks("<article><p title=don't>One</p><p class='a' title=\"x > y\">Two</p><p>Isn't it</article>")[0] == ["One", "Two", "Isn't it"]
+    began = time.monotonic()
+    for part in ("<a ", "<script ", "<!", "<p class=\"", "<p class=", "='"):
+        blocks(f"<article>{part * 100_000}")
+    assert time.monotonic() - began < 20
 
 
 def test_the_language_model_beats_word_counts(spark):
