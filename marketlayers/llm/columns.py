@@ -12,6 +12,8 @@ from marketlayers.session import new_work_folder
 #: What separates words: the ASCII space and the control characters 09 to 0D.
 GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of a row group in stored tables. A writer holds one in memory, and here rows are long.
+ROW_GROUP = 16 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -32,5 +34,5 @@ def lower_ascii(text: Column) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and kept as a table in the shared work folder; this cuts its lineage."""
     path = new_work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -42,6 +42,7 @@ class Vocabularies(NamedTuple):
     b_bytes: list[bytes]
     same: np.ndarray
     apart: bool  # no token of B has a space after another character
+    kind: str  # how ids are packed
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,7 +73,8 @@ def vocabularies(byte_vocab: str, piece_model: str) -> Vocabularies:
         a_size[k], same[k] = len(token), ids.get(token, -1)
     return Vocabularies(
         tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), b,
-        a_size, np.array([len(x) for x in b_bytes]), b_bytes, same, not any(SPACE in x.lstrip(SPACE) for x in pieces))
+        a_size, np.array([len(x) for x in b_bytes]), b_bytes, same, not any(SPACE in x.lstrip(SPACE) for x in pieces),
+        "<u2" if max(len(a_size), len(pieces)) <= 1 << 16 else "<u4")
 
 
 def encode(text: str, known: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
@@ -93,25 +95,27 @@ def encode(text: str, known: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Links(NamedTuple):
-    """The links of texts in a row: ids on both sides, and the byte at which each ends."""
+    """The links of texts in a row: the places of their tokens among all of A and of B, and whether
+    both tokens end with the link."""
 
     a: np.ndarray
     b: np.ndarray
-    end: np.ndarray
-    a_end: np.ndarray
-    b_end: np.ndarray
+    closed: np.ndarray
 
 
 def links(a: np.ndarray, b: np.ndarray, known: Vocabularies) -> Links:
     """One link for each stretch between two neighbouring ends of tokens."""
-    a_end, b_end = np.cumsum(known.a_size[a]), np.cumsum(known.b_size[b])
-    end = np.union1d(a_end, b_end)
-    return Links(a[np.searchsorted(a_end, end)], b[np.searchsorted(b_end, end)], end, a_end, b_end)
+    ends = [np.cumsum(size[ids]) for size, ids in ((known.a_size, a), (known.b_size, b))]
+    marks = np.zeros((2, int(ends[0][-1]) + 1 if len(a) else 0), bool)
+    for mark, end in zip(marks, ends):
+        mark[end] = True
+    in_a, in_b = marks[:, marks.any(axis=0)]
+    return Links(np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b, in_a & in_b)
 
 
-def _ids(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _ids(column: pa.ChunkedArray | pa.Array, known: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows one after the other, and where those of each row end."""
-    rows = [np.frombuffer(x.as_py(), "<u4") for x in column]
+    rows = [np.frombuffer(x.as_py(), known.kind) for x in column]
     return np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64), np.cumsum([len(x) for x in rows], dtype=np.int64)
 
 
@@ -121,29 +125,24 @@ def _written(a: int, b: int) -> list[str]:
     return [f"{k}{mark}" for n, marks in ((a, ",|"), (b, ",;")) for mark in marks for k in range(n)]
 
 
-def groups_of(a: np.ndarray, b: np.ndarray, a_rows: np.ndarray, b_rows: np.ndarray, found: Links,
-              known: Vocabularies) -> tuple[np.ndarray, list[str]]:
-    """How many groups the tokens of each row form, and the groups as text."""
-    shared = np.intersect1d(found.a_end, found.b_end, assume_unique=True)
-    a_group, b_group = np.searchsorted(shared, found.a_end), np.searchsorted(shared, found.b_end)
-    b_before = np.concatenate([[0], np.searchsorted(found.b_end, shared, "right")])
-    a_through = np.searchsorted(found.a_end, shared, "right")
+def groups_of(a: np.ndarray, b: np.ndarray, rows: np.ndarray, found: Links, known: Vocabularies) -> list[str]:
+    """The groups of each row as text; ``rows`` tells where the tokens of a row end, A and B together."""
     n_a, n_b = len(known.a_size), len(known.b_size)
-    codes = np.empty(len(a) + len(b), np.int64)
-    codes[np.arange(len(a)) + b_before[a_group]] = a + n_a * np.isin(found.a_end, shared)
-    codes[np.arange(len(b)) + a_through[b_group]] = b + 2 * n_a + n_b * np.isin(found.b_end, shared)
-    table, edges = _written(n_a, n_b), [0, *(a_rows + b_rows).tolist()]
-    texts = ["".join(map(table.__getitem__, codes[x:y].tolist()))[:-1] for x, y in zip(edges, edges[1:])]
-    ends = np.concatenate([[0], found.a_end])[a_rows]
-    return np.diff(np.searchsorted(shared, ends, "right"), prepend=0), texts
+    a_through, b_through = found.a[found.closed] + 1, found.b[found.closed] + 1
+    a_last, b_last = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    a_last[a_through - 1] = b_last[b_through - 1] = True
+    codes = np.empty(len(a) + len(b), np.int64)  # the tokens of A of a group, then those of B
+    codes[np.arange(len(a)) + np.concatenate([[0], b_through])[np.cumsum(a_last) - a_last]] = a + n_a * a_last
+    codes[np.arange(len(b)) + np.append(a_through, 0)[np.cumsum(b_last) - b_last]] = b + 2 * n_a + n_b * b_last
+    table, edges = _written(n_a, n_b), [0, *rows.tolist()]
+    return ["".join(map(table.__getitem__, codes[x:y].tolist()))[:-1] for x, y in zip(edges, edges[1:])]
 
 
 def align_tokens(docs: DataFrame, byte_vocab: str, piece_model: str, text_col: str = "text") -> DataFrame:
     """Each document as ``row`` (its other columns), with its tokens and how they are linked.
 
-    ``a_ids`` and ``b_ids`` are binary (little-endian unsigned 32-bit integers), ``groups`` is text:
-    the smallest runs of tokens that end at the same byte, as ``a1,a2|b1;a3|b2,b3``. ``n_groups`` and
-    ``n_links`` count them. The count of a pair of ids is how many links of all documents have it:
+    ``groups`` holds the ids of A and B in the smallest runs of tokens that end at the same byte, as
+    ``a1,a2|b1;a3|b2,b3``. ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` are counts. The count of a pair of ids is how many links of all documents have it:
     ``count_sum`` adds it up over the links, and ``n_best`` counts the links whose pair is the most
     frequent one of its B id, ties included.
 
@@ -159,16 +158,18 @@ def align_tokens(docs: DataFrame, byte_vocab: str, piece_model: str, text_col: s
         known = vocabularies(byte_vocab, piece_model)
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            a, b, blocks = [], [], []
-            for text in (x.as_py() or "" for x in batch.column(1)):
+            a, b, start = [], [], 0
+            for k, text in enumerate((x.as_py() or "" for x in batch.column(1)), 1):
                 for out, ids in zip((a, b), encode(text, known), strict=True):
-                    out.append(ids.astype("<u4").tobytes())
-                blocks.append(block)
+                    out.append(ids.astype(known.kind).tobytes())
                 filled += len(text)
+                if filled >= BLOCK or k == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(start, k - start), pa.array(a, pa.binary()), pa.array(b, pa.binary()),
+                         pa.array([block] * (k - start), pa.int64())], names=["row", "a_ids", "b_ids", "block"])
+                    a, b, start = [], [], k
                 if filled >= BLOCK:
                     block, filled = block + 1, 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary()),
-                                              pa.array(blocks, pa.int64())], names=["row", "a_ids", "b_ids", "block"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabularies(byte_vocab, piece_model)
@@ -183,10 +184,12 @@ def align_tokens(docs: DataFrame, byte_vocab: str, piece_model: str, text_col: s
             edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
             for start, stop in zip(edges, edges[1:]):
                 part = batch.slice(start, stop - start)
-                found = links(_ids(part.column(1))[0], _ids(part.column(2))[0], known)
-                equal = known.same[found.a] == found.b
-                plain += np.bincount(found.a[equal], minlength=len(plain))
-                pairs, n = np.unique(found.a[~equal] << 32 | found.b[~equal], return_counts=True)
+                a, b = (_ids(part.column(k), known)[0] for k in (1, 2))
+                found = links(a, b, known)
+                a, b = a[found.a], b[found.b]
+                equal = known.same[a] == b
+                plain += np.bincount(a[equal], minlength=len(plain))
+                pairs, n = np.unique(a[~equal] << 32 | b[~equal], return_counts=True)
                 if len(n):
                     yield packed(int(blocks[start]), pairs >> 32, pairs & 0xFFFFFFFF, n.astype(np.int64))
         seen = np.flatnonzero(plain)
@@ -204,22 +207,21 @@ def align_tokens(docs: DataFrame, byte_vocab: str, piece_model: str, text_col: s
         equal, most = np.zeros(len(known.same), np.int64), np.zeros(len(known.b_size), np.int64)
         equal[list(plain)], most[list(best)] = list(plain.values()), list(best.values())
         np.maximum.at(most, known.same[known.same >= 0], equal[known.same >= 0])
-        (a, a_rows), (b, b_rows) = _ids(left["a_ids"]), _ids(left["b_ids"])
+        (a, a_rows), (b, b_rows) = _ids(left["a_ids"], known), _ids(left["b_ids"], known)
         found = links(a, b, known)
-        n_groups, groups = groups_of(a, b, a_rows, b_rows, found, known)
+        groups = groups_of(a, b, a_rows + b_rows, found, known)
+        last = np.searchsorted(found.a, a_rows)  # links before the end of each row
+        a, b = a[found.a], b[found.b]
         pairs = right["a"].to_numpy() << 32 | right["b"].to_numpy()
         order = np.argsort(pairs)
-        odd = known.same[found.a] != found.b
-        counts = equal[found.a]
-        counts[odd] = right["total"].to_numpy()[order][np.searchsorted(pairs[order], found.a[odd] << 32 | found.b[odd])]
-        sums = (np.concatenate([[0], np.cumsum(x)]) for x in (np.ones_like(counts), counts == most[found.b], counts))
-        last = np.searchsorted(found.end, np.concatenate([[0], found.a_end])[a_rows], "right")
-        n_links, n_best, count_sum = (np.diff(x[last], prepend=0) for x in sums)
-        numbers = [np.diff(a_rows, prepend=0), np.diff(b_rows, prepend=0), n_groups, n_links, n_best, count_sum]
-        return pa.table([left["row"], left["a_ids"], left["b_ids"], *(pa.array(x, pa.int64()) for x in numbers), pa.array(groups, pa.string())],
-                        names=["row", "a_ids", "b_ids", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        odd, counts = known.same[a] != b, equal[a]
+        counts[odd] = right["total"].to_numpy()[order][np.searchsorted(pairs[order], a[odd] << 32 | b[odd])]
+        sums = [np.concatenate([[0], np.cumsum(x)])[last] for x in (found.closed, counts == most[b], counts)]
+        numbers = [np.diff(x, prepend=0) for x in (a_rows, b_rows, sums[0], last, *sums[1:])]
+        return pa.table([left["row"], *(pa.array(x, pa.int64()) for x in numbers), pa.array(groups, pa.string())],
+                        names=["row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     asked = counted.where("block is not null").select("block", "a", "b").distinct().join(totals, ["a", "b"])
     return tokens.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
-        finish, f"row {kind}, a_ids binary, b_ids binary, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
-                "n_best bigint, count_sum bigint, groups string")
+        finish, f"row {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+                "count_sum bigint, groups string")
