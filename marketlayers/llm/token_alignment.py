@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,7 +116,8 @@ def links(a: np.ndarray, b: np.ndarray, known: Vocabularies) -> Links:
 
 def _ids(column: pa.ChunkedArray | pa.Array, known: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows one after the other, and where those of each row end."""
-    rows = [np.frombuffer(x.as_py(), known.kind) for x in column]
+    unpack = zstandard.ZstdDecompressor().decompress
+    rows = [np.frombuffer(unpack(x) if x else b"", known.kind) for x in column.to_pylist()]
     return np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64), np.cumsum([len(x) for x in rows], dtype=np.int64)
 
 
@@ -155,13 +157,13 @@ def align_tokens(docs: DataFrame, byte_vocab: str, piece_model: str, text_col: s
     kind = rows.schema["row"].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabularies(byte_vocab, piece_model)
+        known, pack = vocabularies(byte_vocab, piece_model), zstandard.ZstdCompressor(level=1).compress
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             a, b, start = [], [], 0
             for k, text in enumerate((x.as_py() or "" for x in batch.column(1)), 1):
                 for out, ids in zip((a, b), encode(text, known), strict=True):
-                    out.append(ids.astype(known.kind).tobytes())
+                    out.append(pack(ids.astype(known.kind).tobytes()) if len(ids) else b"")
                 filled += len(text)
                 if filled >= BLOCK or k == len(batch):
                     yield pa.RecordBatch.from_arrays(
