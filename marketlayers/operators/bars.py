@@ -98,12 +98,9 @@ def first_arrivals(bars: DataFrame, order: str = "seq") -> DataFrame:
 def absent_keys(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``bars`` whose (ticker, dt) is not in ``stored``, even when the stored row is bad.
 
-    The stored keys are first narrowed to the tickers of ``bars`` (a broadcast semi join when
-    that ticker list is proven small), so a load shuffles only the affected series of the table.
+    Loads pass only those partitions of the bar table that can hold the keys.
     """
-    tickers = bounded_broadcast(bars.select("ticker").distinct())
-    keys = stored.select(*KEY).join(tickers, "ticker", "left_semi")
-    return bars.join(keys, KEY, "left_anti")
+    return bars.join(stored.select(*KEY), KEY, "left_anti")
 
 
 def bars_to_insert(

@@ -2,24 +2,26 @@
 
 bronze holds the raw quote log and the raw bar table, plus quarantine tables for rejected rows;
 silver and gold are views over the raw bar table, recomputed when read, so bars appended later
-appear without publishing again. Stored tables kept current by jobs (gold features, signal board,
-latest-quote board, intraday bars) live in the gold namespace, partitioned by ticker bucket and
-replaced bucket by bucket through new version folders.
+appear without publishing again. The raw bars and the stored tables that jobs keep current (gold
+features, signal board, latest-quote board, intraday bars) are partitioned by ticker bucket and year
+and change in one step (see ``versions``).
+
+Bars that a repair has replaced stay beside the current ones with the time of their replacement, so
+both change together: ``ohlcv`` shows the current ones, ``ohlcv_replaced`` the others.
 
 All statements are idempotent (``IF NOT EXISTS``, ``CREATE OR REPLACE``), so jobs can be retried.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from marketlayers import schemas
 from marketlayers.operators.features import gold_view_sql, silver_view_sql
+from marketlayers.plans.versions import Parts, create, read_parts, replace
 
 #: Partition column of the raw quote log and the quarantine tables: one value per load or
 #: micro-batch, so a retried load replaces its own partition instead of appending twice.
@@ -33,6 +35,7 @@ BAR_REJECTS = StructType(
     + [f for f in schemas.VENDOR_BARS.fields if f.name != "seq"]
     + [StructField("failed", ArrayType(StringType()), True)]
 )
+ARCHIVE_REJECTS = StructType(schemas.ARCHIVE_BARS.fields + [StructField("failed", ArrayType(StringType()), True)])
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,19 @@ class Layers:
     def bars(self) -> str:
         return f"{self.bronze}.ohlcv"
 
+    @property
+    def all_bars(self) -> str:
+        """Current and replaced bars."""
+        return f"{self.bronze}.ohlcv_all"
+
+    @property
+    def replaced_bars(self) -> str:
+        return f"{self.bronze}.ohlcv_replaced"
+
+    @property
+    def archive_rejects(self) -> str:
+        return f"{self.bronze}.archive_rejects"
+
     @property
     def quote_rejects(self) -> str:
         return f"{self.bronze}.quote_rejects"
@@ -101,6 +117,10 @@ class Layers:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def folder(self, table: str) -> str:
+        """Where the versions of a table lie."""
+        return self.path("tables", table.split(".", 1)[1])
+
 
 def _create_table(spark: SparkSession, name: str, schema: StructType, location: str,
                   partition: str | None = None) -> None:
@@ -119,11 +139,17 @@ def create_layers(spark: SparkSession, layers: Layers) -> Layers:
     for db in (layers.bronze, layers.silver, layers.gold):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{layers.path(db)}'")
     _create_table(spark, layers.quotes, schemas.QUOTES, layers.path("bronze", "quotes"), LOAD_ID)
-    _create_table(spark, layers.bars, schemas.BARS, layers.path("bronze", "ohlcv"))
+    create(spark, layers.all_bars, layers.folder(layers.all_bars), schemas.ALL_BARS)
+    for view, columns, replaced in ((layers.bars, schemas.BAR_COLUMNS, "NULL"),
+                                    (layers.replaced_bars, schemas.ALL_BARS.fieldNames(), "NOT NULL")):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {', '.join(columns)} FROM {layers.all_bars} "
+                  f"WHERE replaced_at IS {replaced}")
     _create_table(spark, layers.quote_rejects, QUOTE_REJECTS,
                   layers.path("bronze", "quote_rejects"), LOAD_ID)
     _create_table(spark, layers.bar_rejects, BAR_REJECTS,
                   layers.path("bronze", "bar_rejects"), LOAD_ID)
+    _create_table(spark, layers.archive_rejects, ARCHIVE_REJECTS,
+                  layers.path("bronze", "archive_rejects"), LOAD_ID)
     return layers
 
 
@@ -139,51 +165,12 @@ def quote_log(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.table(layers.quotes).select(*schemas.QUOTE_COLUMNS)
 
 
-def bar_table(spark: SparkSession, layers: Layers) -> DataFrame:
-    """The raw bar table, in its column order."""
-    return spark.table(layers.bars).select(*schemas.BAR_COLUMNS)
-
-
-# Bucketed stored tables ----------------------------------------------------------------------
-
-#: Partition column of the stored gold table and signal board: a hash bucket of the ticker.
-BUCKET = "bucket"
-_BUCKETS_PROPERTY = "marketlayers.buckets"
+def bar_table(spark: SparkSession, layers: Layers, parts: Column | None = None) -> DataFrame:
+    """The raw bar table, in its column order; ``parts`` prunes the scan to some partitions."""
+    return read_parts(spark, layers.all_bars, parts).where("replaced_at IS NULL").select(*schemas.BAR_COLUMNS)
 
 
-def bucket_of(ticker, buckets: int):
-    """Bucket of a ticker: ``pmod(hash(ticker), buckets)``, the function Spark's hash
-    partitioning uses, so ``repartition(buckets, "ticker")`` puts one bucket in each task."""
-    return F.pmod(F.hash(ticker), F.lit(buckets))
-
-
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count for a new bucketed table: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def table_buckets(spark: SparkSession, table: str) -> int:
-    """Bucket count a bucketed table was created with."""
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return int(props[_BUCKETS_PROPERTY])
-
-
-def _bucket_dirs(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _partitions(spark: SparkSession, table: str) -> set[int]:
-    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    return {int(r[0].split("=", 1)[1]) for r in rows}
+# Stored tables of the gold layer ----------------------------------------------------------------
 
 
 def write_buckets(
@@ -192,58 +179,20 @@ def write_buckets(
     table: str,
     df: DataFrame,
     schema: StructType,
-    replaced: list[int] | None = None,
+    replaced: Parts | None = None,
     buckets: int | None = None,
 ) -> None:
-    """Write ``df`` as new versions of its buckets and point those partitions at them.
+    """Make ``df`` the content of the partitions ``replaced`` (of the whole table if None), in one step."""
+    replace(spark, table, layers.folder(table), df, schema, replaced, buckets)
 
-    ``replaced`` lists the buckets being replaced (all of them when None): buckets among them that
-    ``df`` leaves empty are dropped from the catalog. Every new version is written before any
-    partition is switched, and each switch is one catalog update, so a reader sees each bucket,
-    and therefore each ticker, either wholly old or wholly new. No file is deleted.
-    """
-    exists = spark.catalog.tableExists(table)
-    if buckets is None:
-        buckets = table_buckets(spark, table) if exists else default_buckets(spark)
-    name = table.split(".", 1)[1]
-    version = layers.path("gold", name, f"v-{uuid.uuid4().hex[:12]}")
-    out = df.select(*schema.fieldNames(), bucket_of(F.col("ticker"), buckets).alias(BUCKET))
-    out.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
-    if not exists:
-        spark.sql(
-            f"CREATE TABLE {table} ({schemas.ddl(schema)}, `{BUCKET}` int) USING parquet "
-            f"PARTITIONED BY (`{BUCKET}`) LOCATION '{layers.path('gold', name, 'root')}' "
-            f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{buckets}')"
-        )
-    current = _partitions(spark, table)
-    written = _bucket_dirs(spark, version)
-    added = [b for b in written if b not in current]
-    if added:
-        specs = " ".join(
-            f"PARTITION (`{BUCKET}` = {b}) LOCATION '{version}/{BUCKET}={b}'" for b in added
-        )
-        spark.sql(f"ALTER TABLE {table} ADD {specs}")
-    for b in written:
-        if b in current:
-            loc = f"{version}/{BUCKET}={b}"
-            spark.sql(f"ALTER TABLE {table} PARTITION (`{BUCKET}` = {b}) SET LOCATION '{loc}'")
-    gone = (current if replaced is None else set(replaced) & current) - set(written)
-    for b in sorted(gone):
-        spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{BUCKET}` = {b})")
-    spark.sql(f"REFRESH TABLE {table}")
-
-
-def read_bucketed(spark: SparkSession, table: str, schema: StructType,
-                  only: list[int] | None = None) -> DataFrame:
-    """Rows of a bucketed table without the bucket column; ``only`` prunes to those buckets."""
-    df = spark.table(table)
-    if only is not None:
-        df = df.where(F.col(BUCKET).isin(list(only)))
-    return df.select(*schema.fieldNames())
+
+def read_bucketed(spark: SparkSession, table: str, schema: StructType, only: Parts | None = None) -> DataFrame:
+    """Rows of a stored table; ``only`` prunes the scan to those partitions."""
+    return read_parts(spark, table, None if only is None else only.column()).select(*schema.fieldNames())
 
 
 def write_gold_table(spark: SparkSession, layers: Layers, gold: DataFrame) -> DataFrame:
-    """Replace the stored gold table with ``gold`` (all buckets, see :func:`write_buckets`)."""
+    """Replace the stored gold table with ``gold`` in one step."""
     write_buckets(spark, layers, layers.gold_table, gold, schemas.GOLD)
     return gold_table(spark, layers)
 

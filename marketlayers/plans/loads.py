@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 
 from marketlayers import schemas
 from marketlayers.operators.bars import (
+    KEY,
     RAW_FIELDS,
+    VALUE_COLUMNS,
     bar_rows,
     bars_to_insert,
     coerce_bars,
     select_requested,
+    valid_bars,
 )
 from marketlayers.operators.quotes import QUOTE_SOURCE, normalize_quotes, quote_rows
 from marketlayers.plans.catalog import LOAD_ID, Layers, bar_table
+from marketlayers.plans.versions import append, table_buckets, touched
 from marketlayers.sources.frames import flatten_frames
 
 
@@ -102,6 +106,11 @@ def load_quotes(
     return LoadResult(load_id, at, rows, rejected)
 
 
+def _append_bars(spark: SparkSession, layers: Layers, bars: DataFrame) -> None:
+    current = bars.withColumn("replaced_at", F.lit(None).cast("timestamp_ntz"))
+    append(spark, layers.all_bars, current, schemas.ALL_BARS)
+
+
 def _load_coerced_bars(
     spark: SparkSession,
     layers: Layers,
@@ -128,11 +137,13 @@ def _load_coerced_bars(
     _replace_partition(rejected, layers.bar_rejects, load_id)
 
     new_path = _staging(layers, "new_bars", load_id)
-    stored = bar_table(spark, layers)
+    # Only the partitions that the batch falls into can hold its keys.
+    parts = touched(valid_bars(staged), table_buckets(spark, layers.all_bars))
+    stored = bar_table(spark, layers, parts.column())
     new_rows = bar_rows(bars_to_insert(staged, stored, order), at)
     new_rows.write.mode("errorifexists").parquet(new_path)
     new = spark.read.parquet(new_path)
-    new.select(*schemas.BAR_COLUMNS).write.mode("append").insertInto(layers.bars)
+    _append_bars(spark, layers, new)
     return LoadResult(load_id, at, new, rejected)
 
 
@@ -190,17 +201,8 @@ def seed_quote_log(spark: SparkSession, layers: Layers, quotes: DataFrame) -> No
 def seed_bar_table(spark: SparkSession, layers: Layers, bars: DataFrame) -> None:
     """Put existing raw bars into the bar table, skipping keys it already holds (idempotent).
 
-    An empty table takes the rows as they are; otherwise only absent keys are inserted, through
-    a staged copy so the insert never reads the table it writes.
+    Of bars with one key, the first loaded stays, as the table has each key once.
     """
-    stored = bar_table(spark, layers)
-    rows = bars.select(*schemas.BAR_COLUMNS)
-    if stored.limit(1).count() == 0:
-        rows.write.mode("append").insertInto(layers.bars)
-        return
-    new = rows.join(stored.select("ticker", "dt"), ["ticker", "dt"], "left_anti")
-    path = _staging(layers, "seed_bars", "seed")
-    new.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).select(*schemas.BAR_COLUMNS).write.mode("append").insertInto(
-        layers.bars
-    )
+    first = bars.groupBy(*KEY).agg(F.min(F.struct("loaded_at", *VALUE_COLUMNS)).alias("first"))
+    rows = first.select(*KEY, "first.*")
+    _append_bars(spark, layers, rows.join(bar_table(spark, layers).select(*KEY), KEY, "left_anti"))

@@ -47,7 +47,6 @@ from marketlayers.plans.catalog import (
     Layers,
     bar_table,
     create_layers,
-    default_buckets,
     gold_table,
     publish_views,
     quote_log,
@@ -67,6 +66,7 @@ from marketlayers.plans.loads import (
 from marketlayers.plans.refresh import gold_changes as _gold_changes
 from marketlayers.plans.refresh import refresh_gold_table
 from marketlayers.plans.run import run_all
+from marketlayers.plans.versions import default_buckets
 from marketlayers.session import new_prefix, new_work_folder
 from marketlayers.sources import landed
 from marketlayers.sources.frames import flatten_frames, read_bar_frames
@@ -177,8 +177,7 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     layers = _seeded(spark, root, "gold_refresh")
     _stored_gold(spark, layers, bar_table(spark, layers))
     result = load_bars(spark, layers, _vendor(spark, root), _requests(spark, root))
-    silver = clean_bars(bar_table(spark, layers))
-    return refresh_gold_table(spark, layers, silver, result.inserted.select("ticker", "dt"))
+    return refresh_gold_table(spark, layers, result.inserted.select("ticker", "dt"))
 
 
 def layer_views(spark: SparkSession, root: str) -> DataFrame:

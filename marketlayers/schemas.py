@@ -110,6 +110,9 @@ GOLD_COLUMNS = GOLD.fieldNames()
 #: Bars exported from another installation, in the order they arrived there.
 ARCHIVE_BARS = StructType([StructField("row_id", LongType()), *BARS.fields])
 
+#: Raw bars with the time at which a repair replaced them; null for current ones.
+ALL_BARS = StructType([*BARS.fields, StructField("replaced_at", TimestampNTZType())])
+
 BAR_COLUMNS = BARS.fieldNames()
 QUOTE_COLUMNS = QUOTES.fieldNames()
 SILVER_COLUMNS = SILVER.fieldNames()

@@ -73,15 +73,10 @@ def test_gold_changes_against_full_comparison(spark, sf001):
     assert "insert" in want.values() and "update" in want.values()
 
 
-def _location(spark, table, bucket):
-    rows = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (bucket = {bucket})").collect()
-    return next(r.data_type for r in rows if r.col_name == "Location")
-
-
-def test_refresh_rewrites_only_affected_buckets(spark, sf001):
-    from marketlayers.plans.catalog import (
-        bar_table, bucket_of, gold_table, table_buckets, write_gold_table)
+def test_refresh_rewrites_only_affected_partitions(spark, sf001):
+    from marketlayers.plans.catalog import bar_table, gold_table, write_gold_table
     from marketlayers.plans.refresh import refresh_gold_table
+    from marketlayers.plans.versions import bucket_of, places, table_buckets, version_of
 
     stored = q._stored(spark, sf001)
     one = sorted(r.ticker for r in stored.select("ticker").distinct().collect())[0]
@@ -90,13 +85,11 @@ def test_refresh_rewrites_only_affected_buckets(spark, sf001):
     full = bar_table(spark, layers)
     write_gold_table(spark, layers, build_features(clean_bars(full.where(~held_back))))
     table = layers.gold_table
-    n = table_buckets(spark, table)
-    mine = spark.range(1).select(bucket_of(F.lit(one), n)).first()[0]
-    before = {b: _location(spark, table, b) for b in range(n)
-              if b in {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}}
-    refresh_gold_table(spark, layers, clean_bars(full), full.where(held_back).select("ticker", "dt"))
-    after = {b: _location(spark, table, b) for b in before}
-    assert [b for b in before if before[b] != after[b]] == [mine]
+    mine = spark.range(1).select(bucket_of(F.lit(one), table_buckets(spark, table))).first()[0]
+    before = places(spark, version_of(spark, table))
+    refresh_gold_table(spark, layers, full.where(held_back).select("ticker", "dt"))
+    after = places(spark, version_of(spark, table))
+    assert [part for part in before if before[part] != after[part]] == [(mine, 2024)]
     assert _same(gold_table(spark, layers), build_features(clean_bars(full)))
 
 
