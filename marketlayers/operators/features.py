@@ -59,6 +59,10 @@ class FeatureSpec:
     vwap: int = 10
     zscore: int = 20
     rsi: int = 14
+    #: Types of mean prices, of sums of closes in units of 0.0001, and of sums of volumes.
+    price: str = "DECIMAL(12,4)"
+    close_sum: str = "BIGINT"
+    volume_sum: str = "DECIMAL(19,0)"
 
     @property
     def lookback(self) -> int:
@@ -83,7 +87,7 @@ class FeatureSpec:
     def moving_average_parts(self) -> list[tuple[str, str]]:
         # Closes in units of 0.0001 as bigint: exact, and a running sum over a daily history
         # stays far below the 64-bit limit (it would take millions of bars at the price cap).
-        units = "CAST(close * 10000 AS BIGINT)"
+        units = f"CAST(close * 10000 AS {self.close_sum})"
         parts = [
             ("_rn", f"row_number() OVER ({PARTITION})"),
             ("_csum", f"sum({units}) OVER {_every()}"),
@@ -100,14 +104,14 @@ class FeatureSpec:
             ("_pv_all", f"sum(close * volume) OVER {every}"),
             ("_pv_old", f"sum(close * volume) OVER {_through(n)}"),
             # A volume may come close to 2^63, so their sums are decimals too.
-            ("_vs_all", f"sum(CAST(volume AS DECIMAL(19,0))) OVER {every}"),
-            ("_vs_old", f"sum(CAST(volume AS DECIMAL(19,0))) OVER {_through(n)}"),
+            ("_vs_all", f"sum(CAST(volume AS {self.volume_sum})) OVER {every}"),
+            ("_vs_old", f"sum(CAST(volume AS {self.volume_sum})) OVER {_through(n)}"),
         ]
 
     def zscore_parts(self) -> list[tuple[str, str]]:
         n = self.zscore
         return [
-            ("_vmean", f"avg(volume) OVER {_last(n)}"),
+            ("_vmean", f"avg(CAST(volume AS DOUBLE)) OVER {_last(n)}"),
             ("_vsd", f"stddev_samp(volume) OVER {_last(n)}"),
         ]
 
@@ -132,7 +136,7 @@ class FeatureSpec:
             k = f"least(_rn, {n})"
             # Half away from zero in integer form: (2S + k) div 2k, S > 0 in units of 0.0001.
             rounded = f"(2 * {total} + {k}) DIV (2 * {k})"
-            value = f"CAST(CAST({rounded} AS DECIMAL(18,0)) * 0.0001BD AS DECIMAL(12,4))"
+            value = f"CAST(CAST({rounded} AS DECIMAL(18,0)) * 0.0001BD AS {self.price})"
             out.append((f"ma_{n}", value))
         return out
 
@@ -143,7 +147,7 @@ class FeatureSpec:
         return (
             f"vwap_{self.vwap}",
             f"CASE WHEN {vs} > 0 THEN CAST(CAST((2 * {scaled} + {vs}) DIV (2 * {vs})"
-            f" AS DECIMAL(20,0)) * 0.0001BD AS DECIMAL(12,4)) END",
+            f" AS DECIMAL(20,0)) * 0.0001BD AS {self.price}) END",
         )
 
     def zscore_expr(self) -> tuple[str, str]:
@@ -197,6 +201,8 @@ class FeatureSpec:
 
 
 DEFAULT_SPEC = FeatureSpec()
+#: For prices and volumes that splits have multiplied.
+WIDE_SPEC = FeatureSpec(price="DECIMAL(18,4)", close_sum="DECIMAL(28,0)", volume_sum="DECIMAL(38,0)")
 #: Clean bars before a row that can still change it (199 for the default windows).
 LOOKBACK = DEFAULT_SPEC.lookback
 

@@ -5,11 +5,13 @@ Every window is over one ticker's bars or days, which grow with the years and no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlayers.operators.bars import KEY, VALUE_COLUMNS
+from marketlayers.functions.rules import failed_rules
+from marketlayers.operators.bars import KEY, VALUE_COLUMNS, absent_keys
 from marketlayers.operators.calendar import expected_days
+from marketlayers.operators.cleaning import is_clean
 from marketlayers.schemas import BAR_COLUMNS, TICKER_MAX_LEN
 
 #: Split factors as numerator and denominator: what a split multiplies the price by.
@@ -22,27 +24,78 @@ def _by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("dt")
 
 
-def with_archive(archive: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored bars and those of ``archive`` with other keys; the lowest ``row_id`` of a key wins.
+def archive_failures() -> Column:
+    """Names of the table rules that a row of another installation fails: fields present, ticker length."""
+    missing = {f"{c}_missing": F.col(c).isNull() for c in (*KEY, *VALUE_COLUMNS)}
+    return failed_rules(missing | {"ticker_too_long": F.char_length("ticker") > TICKER_MAX_LEN})
 
-    Archive rows with a null field or an over-long ticker are left out; a null load time is kept.
-    """
-    present = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in (*KEY, *VALUE_COLUMNS)))
-    valid = archive.where(present & (F.length("ticker") <= TICKER_MAX_LEN))
+
+def archive_winners(archive: DataFrame) -> DataFrame:
+    """Valid rows of ``archive``, of each key the one with the lowest ``row_id``; load times are kept."""
     first = F.min(F.struct("row_id", *VALUE_COLUMNS, "loaded_at")).alias("first")
-    winners = valid.groupBy(*KEY).agg(first).select(*KEY, "first.*").select(*BAR_COLUMNS)
-    return stored.select(*BAR_COLUMNS).unionByName(winners.join(stored.select(*KEY), KEY, "left_anti"))
+    valid = archive.where(F.size(archive_failures()) == 0)
+    return valid.groupBy(*KEY).agg(first).select(*KEY, "first.*").select(*BAR_COLUMNS)
 
 
-def split_candidates(clean: DataFrame) -> DataFrame:
-    """Clean bars whose close is within 10 % of a split factor times the close of the bar before."""
-    pairs = clean.select(*KEY, "close", F.lag("dt").over(_by_date()).alias("prev_dt"),
-                         F.lag("close").over(_by_date()).alias("prev_close"))
-    split = F.coalesce(*(
+def with_archive(archive: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored bars and the winners of ``archive`` with other keys."""
+    return stored.select(*BAR_COLUMNS).unionByName(absent_keys(archive_winners(archive), stored))
+
+
+def _split_names() -> Column:
+    """The split factor near close / prev_close as text, or null."""
+    return F.coalesce(*(
         F.when((10 * d * F.col("close")).between(9 * n * F.col("prev_close"), 11 * n * F.col("prev_close")),
                f"{n}/{d}" if d > 1 else str(n)) for n, d in SPLITS))
+
+
+def _with_previous(clean: DataFrame) -> DataFrame:
+    return clean.withColumns({"prev_dt": F.lag("dt").over(_by_date()), "prev_close": F.lag("close").over(_by_date())})
+
+
+def split_candidates(clean: DataFrame) -> DataFrame:
+    """Clean bars whose close is within 10 % of a split factor times the close of the bar before."""
+    pairs = _with_previous(clean.select(*KEY, "close"))
     ratio = F.col("close").cast("double") / F.col("prev_close").cast("double")
-    return pairs.select("*", ratio.alias("ratio"), split.alias("split")).where("split IS NOT NULL")
+    return pairs.select("*", ratio.alias("ratio"), _split_names().alias("split")).where("split IS NOT NULL")
+
+
+def _quotient(number: Column, by: Column) -> Column:
+    """``number / by``, both whole and ``by`` positive, rounded half away from zero to a whole number."""
+    twice = 2 * number + by
+    return ((twice - twice % (2 * by)) / (2 * by)).cast("decimal(38,0)")
+
+
+def split_adjusted(clean: DataFrame) -> DataFrame:
+    """Clean bars on the newest price basis of their ticker: ticker, dt, open, close, volume.
+
+    Prices are multiplied by the factors of all later splits of the ticker, and the volume is divided
+    by them. Every factor is a power of 2 times a power of 3, so the product is kept as two exponents
+    and applied at once, in whole numbers. Bars whose price falls to 0 go.
+    """
+    powers = {"1/2": (-1, 0), "1/3": (0, -1), "2": (1, 0)}
+    rows = _with_previous(clean.select(*KEY, "open", "close", "volume")).withColumn("split", _split_names())
+    for k, name in enumerate(("twos", "threes")):
+        exponent = F.coalesce(*(F.when(F.col("split") == x, p[k]) for x, p in powers.items()), F.lit(0))
+        rows = rows.withColumn(name, exponent)
+    every = Window.partitionBy("ticker")
+    until = _by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = {c: F.sum(c).over(every) - F.sum(c).over(until) for c in ("twos", "threes")}
+
+    def power(base: int, exponent: Column) -> Column:  # exact as double: 2^n always, 3^n up to 33
+        return F.pow(F.lit(float(base)), F.greatest(exponent, F.lit(0))).cast("decimal(20,0)")
+
+    rows = rows.withColumns(later)
+    up = power(2, F.col("twos")) * power(3, F.col("threes"))
+    down = power(2, -F.col("twos")) * power(3, -F.col("threes"))
+    rows = rows.withColumns({"up": up.cast("decimal(38,0)"), "down": down.cast("decimal(38,0)")})
+
+    def price(c: str) -> Column:
+        units = (F.col(c) * 10000).cast("decimal(16,0)")
+        return (_quotient((units * F.col("up")).cast("decimal(38,0)"), F.col("down")) / 10000).cast("decimal(18,4)").alias(c)
+
+    volume = _quotient((F.col("volume").cast("decimal(19,0)") * F.col("down")).cast("decimal(38,0)"), F.col("up"))
+    return rows.select(*KEY, price("open"), price("close"), volume.alias("volume")).where(is_clean())
 
 
 def signal_outcomes(gold: DataFrame) -> DataFrame:

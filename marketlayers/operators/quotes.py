@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.functions.payload import quote_failures, quote_volume, with_parsed_payload
-from marketlayers.schemas import QUOTE_COLUMNS
+from marketlayers.functions.rules import failed_rules
+from marketlayers.schemas import QUOTE_COLUMNS, SOURCE_MAX_LEN, TICKER_MAX_LEN
 
 #: Source tag of quotes taken from the quote vendor's replies.
 QUOTE_SOURCE = "finnhub"
@@ -62,6 +63,24 @@ def quote_rows(normalized: DataFrame, at: _dt.datetime | None = None) -> DataFra
     return with_load_stamp(valid_quotes(normalized), at).select(*QUOTE_COLUMNS)
 
 
+#: What makes two rows of the quote log the same quote.
+QUOTE_KEY = ["ticker", "price", "volume", "ts", "source"]
+
+
+def log_failures() -> Column:
+    """Names of the table rules that a row of the quote log fails: fields present, text lengths."""
+    missing = {f"{c}_missing": F.col(c).isNull() for c in QUOTE_KEY}
+    return failed_rules(missing | {
+        "ticker_too_long": F.char_length("ticker") > TICKER_MAX_LEN,
+        "source_too_long": F.char_length("source") > SOURCE_MAX_LEN})
+
+
+def rebuilt_log(quotes: DataFrame) -> DataFrame:
+    """Each valid quote once, with the earliest time at which it was loaded."""
+    valid = quotes.where(F.size(log_failures()) == 0)
+    return valid.groupBy(*QUOTE_KEY).agg(F.min("loaded_at").alias("loaded_at")).select(*QUOTE_COLUMNS)
+
+
 def latest_quotes(payloads: DataFrame) -> DataFrame:
     """Each ticker's latest valid quote with a positive price, by capture time then msg_id.
 

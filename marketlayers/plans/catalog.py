@@ -14,6 +14,7 @@ All statements are idempotent (``IF NOT EXISTS``, ``CREATE OR REPLACE``), so job
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,14 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from marketlayers import schemas
 from marketlayers.operators.features import gold_view_sql, silver_view_sql
-from marketlayers.plans.versions import Parts, create, read_parts, replace
+from marketlayers.plans.versions import Parts, create, note_written, read_parts, replace
 
 #: Partition column of the raw quote log and the quarantine tables: one value per load or
 #: micro-batch, so a retried load replaces its own partition instead of appending twice.
 LOAD_ID = "load_id"
+#: Partition column of rebuilt quotes, and the properties that name the tables of the quote log.
+DAY = "day"
+LOADS, DAYS = "marketlayers.loads", "marketlayers.days"
 
 QUOTE_REJECTS = StructType(
     schemas.QUOTE_PAYLOADS.fields + [StructField("failed", ArrayType(StringType()), True)]
@@ -35,6 +39,7 @@ BAR_REJECTS = StructType(
     + [f for f in schemas.VENDOR_BARS.fields if f.name != "seq"]
     + [StructField("failed", ArrayType(StringType()), True)]
 )
+LOG_REJECTS = StructType(schemas.QUOTES.fields + [StructField("failed", ArrayType(StringType()), True)])
 ARCHIVE_REJECTS = StructType(schemas.ARCHIVE_BARS.fields + [StructField("failed", ArrayType(StringType()), True)])
 
 
@@ -82,6 +87,10 @@ class Layers:
     def archive_rejects(self) -> str:
         return f"{self.bronze}.archive_rejects"
 
+    @property
+    def log_rejects(self) -> str:
+        return f"{self.bronze}.quote_log_rejects"
+
     @property
     def quote_rejects(self) -> str:
         return f"{self.bronze}.quote_rejects"
@@ -134,11 +143,27 @@ def _create_table(spark: SparkSession, name: str, schema: StructType, location:
     )
 
 
+def new_loads_table(spark: SparkSession, layers: Layers) -> str:
+    """An empty table for quote loads, with a partition for each."""
+    name = uuid.uuid4().hex[:12]
+    folder = note_written(layers.path("tables", "quotes", f"loads-{name}"))
+    _create_table(spark, f"{layers.quotes}_loads_{name}", schemas.QUOTES, folder, LOAD_ID)
+    return f"{layers.quotes}_loads_{name}"
+
+
+def show_quotes(spark: SparkSession, layers: Layers, loads: str, days: str = "") -> None:
+    """Let the quote log consist of these tables from now on."""
+    columns = ", ".join(schemas.QUOTE_COLUMNS)
+    every = " UNION ALL ".join(f"SELECT {columns} FROM {table}" for table in (loads, days) if table)
+    spark.sql(f"CREATE OR REPLACE VIEW {layers.quotes} TBLPROPERTIES ('{LOADS}' = '{loads}', '{DAYS}' = '{days}') AS {every}")
+
+
 def create_layers(spark: SparkSession, layers: Layers) -> Layers:
     """Create the namespaces and the typed raw and quarantine tables if they are missing."""
     for db in (layers.bronze, layers.silver, layers.gold):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{layers.path(db)}'")
-    _create_table(spark, layers.quotes, schemas.QUOTES, layers.path("bronze", "quotes"), LOAD_ID)
+    if not spark.catalog.tableExists(layers.quotes):
+        show_quotes(spark, layers, new_loads_table(spark, layers))
     create(spark, layers.all_bars, layers.folder(layers.all_bars), schemas.ALL_BARS)
     for view, columns, replaced in ((layers.bars, schemas.BAR_COLUMNS, "NULL"),
                                     (layers.replaced_bars, schemas.ALL_BARS.fieldNames(), "NOT NULL")):
@@ -150,6 +175,7 @@ def create_layers(spark: SparkSession, layers: Layers) -> Layers:
                   layers.path("bronze", "bar_rejects"), LOAD_ID)
     _create_table(spark, layers.archive_rejects, ARCHIVE_REJECTS,
                   layers.path("bronze", "archive_rejects"), LOAD_ID)
+    _create_table(spark, layers.log_rejects, LOG_REJECTS, layers.path("bronze", "quote_log_rejects"), LOAD_ID)
     return layers
 
 

@@ -28,6 +28,12 @@ def _gold_over(bars_sql: str) -> str:
     return sql_file("gold_features").replace("FROM stored_bars", f"FROM ({bars_sql}) AS bars")
 
 
+def repaired_bars_sql() -> str:
+    """DuckDB SQL of the bar table after a repair, without load times."""
+    return _with("SELECT * FROM repaired", coerced=sql_file("coerced_vendor_bars"), restated_bars=sql_file("restatements"),
+                 requests=sql_file("backfill_requests"), repaired=sql_file("repaired_bars"))
+
+
 def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     gold = sql_file("gold_features")
@@ -99,6 +105,13 @@ def expected_sql() -> dict[str, str]:
                                  by_signal=sql_file("signal_outcomes")),
         "point_in_time_features": on_gold("features_before"),
         "split_candidates": _with(sql_file("split_candidates"), all_bars=sql_file("with_archive")),
+        "bar_history_import": sql_file("with_archive"),
+        "split_adjusted_features": _with(
+            "SELECT * FROM adjusted_gold", all_bars=sql_file("with_archive"), splits=sql_file("split_candidates"),
+            adjusted=sql_file("split_adjusted_bars"),
+            adjusted_gold=_gold_over("SELECT * FROM adjusted").replace("DECIMAL(12, 4)", "DECIMAL(18, 4)")),
+        "quote_log_rebuild": sql_file("rebuilt_quote_log"),
+        "load_undo": _gold_over(sql_file("bars_before_undo")),
         "backfill_requests": _with("SELECT * FROM requests", coerced=coerced,
                                    restated_bars=sql_file("restatements"),
                                    requests=sql_file("backfill_requests")),

@@ -16,7 +16,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers import schemas
@@ -30,20 +30,37 @@ from marketlayers.operators.bars import (
     select_requested,
     valid_bars,
 )
-from marketlayers.operators.quotes import QUOTE_SOURCE, normalize_quotes, quote_rows
-from marketlayers.plans.catalog import LOAD_ID, Layers, bar_table
-from marketlayers.plans.versions import append, table_buckets, touched
+from marketlayers.functions.bars import bar_rule_names
+from marketlayers.functions.payload import quote_rule_names
+from marketlayers.operators.quotes import QUOTE_SOURCE, log_failures, normalize_quotes, quote_rows
+from marketlayers.plans.catalog import LOAD_ID, LOADS, Layers, bar_table
+from marketlayers.plans.versions import append, note_written, table_buckets, table_property, touched
 from marketlayers.sources.frames import flatten_frames
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load did: its id and stamp, and the rows it wrote to the target and quarantine."""
+    """What one load did: its id and stamp, and the rows it wrote to the target and quarantine.
+
+    ``violations`` counts the input rows that fail each rule, ``rows`` all of them. Both are counted
+    while the input is parsed, at no further scan.
+    """
 
     load_id: str
     loaded_at: _dt.datetime
     inserted: DataFrame
     rejected: DataFrame
+    rows: int
+    violations: dict[str, int]
+
+
+def _stage(checked: DataFrame, path: str, rules: list[str]) -> tuple[DataFrame, int, dict[str, int]]:
+    """Write parsed rows with their ``failed`` rules; also returns how many there are and fail each rule."""
+    seen = Observation()
+    counts = [F.count_if(F.array_contains("failed", rule)).alias(rule) for rule in rules]
+    checked.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.mode("errorifexists").parquet(path)
+    found = dict(seen.get)
+    return checked.sparkSession.read.parquet(path), found.pop("rows"), {k: n for k, n in found.items() if n}
 
 
 def new_load_id() -> str:
@@ -51,12 +68,12 @@ def new_load_id() -> str:
     return f"{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _staging(layers: Layers, kind: str, load_id: str) -> str:
+def staging(layers: Layers, kind: str, load_id: str) -> str:
     """A new staging folder for one attempt at a load; attempts never share one."""
-    return layers.path("staging", kind, f"{load_id}-{uuid.uuid4().hex[:8]}")
+    return note_written(layers.path("staging", kind, f"{load_id}-{uuid.uuid4().hex[:8]}"))
 
 
-def _replace_partition(df: DataFrame, table: str, load_id: str) -> None:
+def replace_partition(df: DataFrame, table: str, load_id: str) -> None:
     """Write ``df`` (table columns in order, without ``load_id``) as partition ``load_id``.
 
     A static-partition INSERT OVERWRITE replaces that one partition and nothing else, so a retried
@@ -86,24 +103,25 @@ def load_quotes(
     Valid replies become quote rows (repeats kept); invalid ones go to the quarantine table with
     the rules they fail. Earlier rows of the log are kept.
     """
+    if not source or len(source) > schemas.SOURCE_MAX_LEN:
+        raise ValueError(f"a source has 1 to {schemas.SOURCE_MAX_LEN} characters: {source!r}")
     load_id = load_id or new_load_id()
     at = at or _dt.datetime.now()
-    staged_path = _staging(layers, "quotes", load_id)
+    staged_path = staging(layers, "quotes", load_id)
     normalized = normalize_quotes(payloads, source)
     # The raw text is kept for the quarantine only, so valid rows are staged without it.
     normalized = normalized.withColumn(
         "payload", F.when(F.size("failed") > 0, F.col("payload"))
     )
-    normalized.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged, total, violations = _stage(normalized, staged_path, quote_rule_names())
 
     rejected = staged.where(F.size("failed") > 0).select(
         *schemas.QUOTE_PAYLOADS.fieldNames(), "failed"
     )
-    _replace_partition(rejected, layers.quote_rejects, load_id)
+    replace_partition(rejected, layers.quote_rejects, load_id)
     rows = quote_rows(staged, at)
-    _replace_partition(rows, layers.quotes, load_id)
-    return LoadResult(load_id, at, rows, rejected)
+    replace_partition(rows, table_property(spark, layers.quotes, LOADS), load_id)
+    return LoadResult(load_id, at, rows, rejected, total, violations)
 
 
 def _append_bars(spark: SparkSession, layers: Layers, bars: DataFrame) -> None:
@@ -121,22 +139,21 @@ def _load_coerced_bars(
 ) -> LoadResult:
     load_id = load_id or new_load_id()
     at = at or _dt.datetime.now()
-    staged_path = _staging(layers, "bars", load_id)
+    staged_path = staging(layers, "bars", load_id)
     bad = F.size("failed") > 0
     raw = [f"raw_{c}" for c in RAW_FIELDS]
     coerced = coerced.select(
         *[F.when(bad, F.col(c)).alias(c) if c in raw else F.col(c) for c in coerced.columns]
     )
-    coerced.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged, total, violations = _stage(coerced, staged_path, bar_rule_names())
 
     rejected = staged.where(F.size("failed") > 0).select(
         F.col(order).alias("arrival"), "ticker",
         *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS], "failed",
     )
-    _replace_partition(rejected, layers.bar_rejects, load_id)
+    replace_partition(rejected, layers.bar_rejects, load_id)
 
-    new_path = _staging(layers, "new_bars", load_id)
+    new_path = staging(layers, "new_bars", load_id)
     # Only the partitions that the batch falls into can hold its keys.
     parts = touched(valid_bars(staged), table_buckets(spark, layers.all_bars))
     stored = bar_table(spark, layers, parts.column())
@@ -144,7 +161,7 @@ def _load_coerced_bars(
     new_rows.write.mode("errorifexists").parquet(new_path)
     new = spark.read.parquet(new_path)
     _append_bars(spark, layers, new)
-    return LoadResult(load_id, at, new, rejected)
+    return LoadResult(load_id, at, new, rejected, total, violations)
 
 
 def load_bars(
@@ -187,15 +204,22 @@ def load_frames(
 def append_quotes(
     spark: SparkSession, layers: Layers, quotes: DataFrame, load_id: str | None = None
 ) -> str:
-    """Append quote rows (quote-log layout) as one load; repeats are kept. Returns the load id."""
+    """Append quote rows (quote-log layout) as one load; repeats are kept. Returns the load id.
+
+    A row that breaks a table rule (a missing field, an over-long ticker or source) stops the load, and
+    nothing is appended.
+    """
     load_id = load_id or new_load_id()
-    _replace_partition(quotes.select(*schemas.QUOTE_COLUMNS), layers.quotes, load_id)
+    failed = log_failures()
+    broken = F.raise_error(F.concat(F.lit("a quote breaks these rules: "), F.array_join(failed, ", ")))
+    rows = quotes.withColumn("ticker", F.when(F.size(failed) == 0, F.col("ticker")).otherwise(broken.cast("string")))
+    replace_partition(rows.select(*schemas.QUOTE_COLUMNS), table_property(spark, layers.quotes, LOADS), load_id)
     return load_id
 
 
 def seed_quote_log(spark: SparkSession, layers: Layers, quotes: DataFrame) -> None:
     """Put existing quote-log rows into the quote log, as its seed partition (idempotent)."""
-    _replace_partition(quotes.select(*schemas.QUOTE_COLUMNS), layers.quotes, "seed")
+    replace_partition(quotes.select(*schemas.QUOTE_COLUMNS), table_property(spark, layers.quotes, LOADS), "seed")
 
 
 def seed_bar_table(spark: SparkSession, layers: Layers, bars: DataFrame) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlayers import schemas
 from marketlayers.functions.bars import bar_rule_names
 from marketlayers.functions.payload import quote_rule_names
-from marketlayers.operators import audits, history, signals
+from marketlayers.operators import audits, history, recent, signals
 from marketlayers.operators.bars import (
     bar_rows,
     bar_violations,
@@ -28,6 +28,7 @@ from marketlayers.operators.bars import (
 from marketlayers.operators.calendar import trading_gaps as _trading_gaps
 from marketlayers.operators.cleaning import bar_sanity, clean_bars, silver_rejects
 from marketlayers.operators.features import (
+    WIDE_SPEC,
     assembled_features,
     build_features,
     features_by_bucket,
@@ -63,8 +64,10 @@ from marketlayers.plans.loads import (
     seed_bar_table,
     seed_quote_log,
 )
+from marketlayers.plans.quote_log import rebuild_quote_log
 from marketlayers.plans.refresh import gold_changes as _gold_changes
 from marketlayers.plans.refresh import refresh_gold_table
+from marketlayers.plans.repairs import import_history, repair_bars, undo_loads
 from marketlayers.plans.run import run_all
 from marketlayers.plans.versions import default_buckets
 from marketlayers.session import new_prefix, new_work_folder
@@ -75,6 +78,8 @@ from marketlayers.streaming import jobs as streams
 #: Date range of the range query: from 2024-01-01 to 2024-09-30, both inclusive.
 RANGE_FROM = _dt.date(2024, 1, 1)
 RANGE_TO = _dt.date(2024, 9, 30)
+#: Loads from the first time on, before the second, are undone.
+UNDONE = (_dt.datetime(2024, 9, 1), _dt.datetime(2024, 10, 1))
 
 
 def _path(root: str, name: str) -> str:
@@ -187,6 +192,40 @@ def layer_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(layers.features)
 
 
+def _archive(spark, root) -> DataFrame:
+    return landed.read(spark, _path(root, "archive_bars"), schemas.ARCHIVE_BARS)
+
+
+def bar_history_import(spark: SparkSession, root: str) -> DataFrame:
+    """Take over the bars of an older installation; returns the bar table after the import."""
+    layers = _seeded(spark, root, "bar_history_import")
+    import_history(spark, layers, _archive(spark, root))
+    return bar_table(spark, layers)
+
+
+def bar_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Fill missing days and replace restated bars from the landed ones; returns the bar table."""
+    layers = _seeded(spark, root, "bar_repair")
+    repair_bars(spark, layers, _vendor(spark, root), backfill_requests(spark, root))
+    return bar_table(spark, layers)
+
+
+def load_undo(spark: SparkSession, root: str) -> DataFrame:
+    """Undo the loads of September 2024 in all tables; returns the stored gold table."""
+    layers = _seeded(spark, root, "load_undo", quotes=True)
+    _stored_gold(spark, layers, bar_table(spark, layers))
+    undo_loads(spark, layers, *UNDONE)
+    return gold_table(spark, layers)
+
+
+def quote_log_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the quote log by day of capture, each valid quote once; returns the log."""
+    layers = _layers(spark, "quote_log_rebuild")
+    seed_quote_log(spark, layers, _quote_log(spark, root))
+    rebuild_quote_log(spark, layers)
+    return quote_log(spark, layers)
+
+
 # Streams --------------------------------------------------------------------------------------
 
 
@@ -403,17 +442,17 @@ def gold_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_features(spark: SparkSession, root: str) -> DataFrame:
     """The 20 newest gold rows across all tickers, by date descending then ticker."""
-    return signals.latest(_gold(spark, root), 20)
+    return recent.newest_features(clean_bars(_stored(spark, root)), 20)
 
 
 def recent_sample(spark: SparkSession, root: str) -> DataFrame:
     """The six newest gold rows with close, RSI and volatility, ties broken by ticker."""
-    return signals.recent_sample(_gold(spark, root), 6)
+    return signals.recent_sample(recent.newest_features(clean_bars(_stored(spark, root)), 6), 6)
 
 
 def latest_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's newest gold row: a snapshot of the current state."""
-    return signals.latest_per_ticker(_gold(spark, root))
+    return recent.newest_per_ticker(clean_bars(_stored(spark, root)))
 
 
 def signal_board(spark: SparkSession, root: str) -> DataFrame:
@@ -537,8 +576,19 @@ def trading_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Likely unadjusted splits in the stored bars and the history of an older installation."""
-    archive = landed.read(spark, _path(root, "archive_bars"), schemas.ARCHIVE_BARS)
-    return history.split_candidates(clean_bars(history.with_archive(archive, _stored(spark, root))))
+    return history.split_candidates(clean_bars(history.with_archive(_archive(spark, root), _stored(spark, root))))
+
+
+def split_adjusted_features(spark: SparkSession, root: str) -> DataFrame:
+    """Gold features over the whole history on each ticker's newest price basis."""
+    bars = clean_bars(history.with_archive(_archive(spark, root), _stored(spark, root)))
+    return build_features(history.split_adjusted(bars), WIDE_SPEC)
+
+
+def live_features(spark: SparkSession, root: str) -> DataFrame:
+    """Gold features of the bar that each ticker's latest quote would make today."""
+    bars = _stored(spark, root).unionByName(bar_rows(_new_bars(spark, root), _dt.datetime(1970, 1, 1)))
+    return recent.live_features(latest_quotes(_payloads(spark, root)), bars)
 
 
 def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:

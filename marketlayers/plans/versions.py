@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,18 +84,19 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _property(spark: SparkSession, table: str, key: str) -> str:
+def table_property(spark: SparkSession, table: str, key: str) -> str:
+    """A property of a table or view."""
     return spark.sql(f"SHOW TBLPROPERTIES {table} ('{key}')").first()["value"]
 
 
 def table_buckets(spark: SparkSession, table: str) -> int:
     """Bucket count a table was created with."""
-    return int(_property(spark, table, _BUCKETS))
+    return int(table_property(spark, table, _BUCKETS))
 
 
 def version_of(spark: SparkSession, table: str) -> str:
     """Name of the current version, which has the partition columns too."""
-    return _property(spark, table, _VERSION)
+    return table_property(spark, table, _VERSION)
 
 
 def read_parts(spark: SparkSession, table: str, parts: Column | None = None) -> DataFrame:
@@ -134,18 +135,18 @@ def create(spark: SparkSession, table: str, folder: str, schema: StructType, buc
         _point(spark, table, _new_version(spark, table, folder, schema, name), schema, buckets or default_buckets(spark))
 
 
-def replace(spark: SparkSession, table: str, folder: str, rows: DataFrame, schema: StructType,
-            parts: Parts | None = None, buckets: int | None = None) -> None:
-    """Make ``rows`` the content of ``parts`` (of the whole table if None), in one step.
+def prepare(spark: SparkSession, table: str, folder: str, rows: DataFrame, schema: StructType,
+            parts: Parts | None = None, buckets: int | None = None) -> Callable[[], None]:
+    """Write a version with ``rows`` as the content of ``parts`` (of the whole table if None).
 
-    ``rows`` may be computed from the table itself, and must lie in ``parts``. The table is created
-    if it is missing.
+    Readers see it once the returned function is called, so that a job can write several tables
+    before it shows any of them. ``rows`` may be computed from the table itself, and must lie in
+    ``parts``. The table is created if it is missing.
     """
     exists = spark.catalog.tableExists(table)
     buckets = table_buckets(spark, table) if exists else buckets or default_buckets(spark)
     name = f"v{uuid.uuid4().hex[:12]}"
-    _written.add(f"{folder}/{name}")
-    _placed(rows, schema, buckets).write.partitionBy(BUCKET, YEAR).parquet(f"{folder}/{name}")
+    _placed(rows, schema, buckets).write.partitionBy(BUCKET, YEAR).parquet(note_written(f"{folder}/{name}"))
     version = _new_version(spark, table, folder, schema, name)
     spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
     if exists and parts is not None:
@@ -154,7 +155,13 @@ def replace(spark: SparkSession, table: str, folder: str, rows: DataFrame, schem
             spark.sql(f"ALTER TABLE {version} ADD " + " ".join(
                 f"PARTITION (`{BUCKET}` = {b}, `{YEAR}` = {y}) LOCATION '{folder}/{place}/{BUCKET}={b}/{YEAR}={y}'"
                 for (b, y), place in sorted(kept.items())))
-    _point(spark, table, version, schema, buckets)
+    return partial(_point, spark, table, version, schema, buckets)
+
+
+def replace(spark: SparkSession, table: str, folder: str, rows: DataFrame, schema: StructType,
+            parts: Parts | None = None, buckets: int | None = None) -> None:
+    """:func:`prepare` a version and show it at once."""
+    prepare(spark, table, folder, rows, schema, parts, buckets)()
 
 
 def append(spark: SparkSession, table: str, rows: DataFrame, schema: StructType) -> None:
@@ -175,6 +182,12 @@ def remove_folder(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove what this process has written below ``folder``."""
+    for found in [x for x in _written if x.startswith(f"{folder}/")]:
+        remove_folder(spark, found)
+
+
 def note_written(folder: str) -> str:
     """Remember that this process writes ``folder``, so that it may be removed once it is of no more use."""
     _written.add(folder)

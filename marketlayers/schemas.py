@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 PRICE = DecimalType(12, 4)
 TICKER_MAX_LEN = 10
+SOURCE_MAX_LEN = 20
 
 
 def _struct(*fields: tuple[str, DataType]) -> StructType:

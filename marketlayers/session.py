@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins on ticker and date may use a partitioning by ticker, which windows leave behind.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
