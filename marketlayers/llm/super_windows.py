@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +40,11 @@ PLACE_BITS = 20
 GROUP_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 
-PLACE = np.dtype([("id", "<i8"), ("version", "<u2"), ("start", "<i4")])
+PLACE = np.dtype([("id", "<i8"), ("version", "<i8"), ("start", "<i4")])
 SPAN_SCHEMA = "shard int, spans binary"
 TAG_SCHEMA = "bucket int, shard int, tags binary"
 PIECE_SCHEMA = "bucket int, places binary, sizes binary, counts binary, tags binary, text binary, settled binary"
-SPAN = np.dtype([("id", "<i8"), ("version", "<u2"), ("start", "<i4"), ("end", "<i4")])
+SPAN = np.dtype([("id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ class Windows:
 
 def version(data: bytes) -> int:
     """Tells apart different texts under one id."""
-    return zlib.crc32(data) & 0xFFFF
+    mark = xxhash.xxh64_intdigest(data, 42)  # as Spark's function of that name
+    return mark - (mark >> 63 << 64)
 
 
 def minimisers(codes: np.ndarray, gram: int, length: int) -> np.ndarray:
@@ -332,7 +334,7 @@ def shard_of(ids: np.ndarray, versions: np.ndarray, shards: int) -> np.ndarray:
 
     It follows from a hash of id and version: regular ids and null ids spread over all groups.
     """
-    texts = np.empty(len(ids), [("id", "<i8"), ("version", "<u2")])
+    texts = np.empty(len(ids), [("id", "<i8"), ("version", "<i8")])
     texts["id"], texts["version"] = ids, versions
     own, inverse = np.unique(texts, return_inverse=True)
     return np.array([zlib.crc32(b"%d:%d" % x) % shards for x in own.tolist()], np.int32)[inverse]
@@ -340,7 +342,7 @@ def shard_of(ids: np.ndarray, versions: np.ndarray, shards: int) -> np.ndarray:
 
 def shard_column(id_col: str, text_col: str, shards: int) -> Column:
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).cast("string")
-    mark = F.crc32(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")).bitwiseAND(F.lit(0xFFFF)).cast("string")
+    mark = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).cast("string")
     return F.pmod(F.crc32(F.concat_ws(":", key, mark).cast("binary")), F.lit(shards)).cast("int")
 
 

@@ -81,6 +81,14 @@ def test_null_and_regular_ids_spread_over_the_groups(spark):
         assert sizes.min() > 0 and sizes.max() < 60  # 25 on average
 
 
+def test_very_many_null_ids_are_told_apart(spark):
+    passage = " ".join(f"again{k}" for k in range(20))
+    rows = [(None, " ".join([f"own{i}x{k}" for k in range(5)] + [passage]), "x") for i in range(10_000)]
+    left = [bytes(r.kept).decode() for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sum(passage in x for x in left) == 1
+    assert sorted(x.split(" again0")[0].strip() for x in left) == sorted(t.split(" again0")[0] for _, t, _ in rows)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == 0
