@@ -14,7 +14,6 @@ from marketlayers.functions.text import canonical_ticker
 from marketlayers.functions.bars import coerced_price
 from marketlayers.operators.bars import KEY, VALUE_COLUMNS, valid_bars
 from marketlayers.operators.cleaning import is_clean
-from marketlayers.operators.joins import is_small
 
 
 def duplicate_keys(df: DataFrame, key: list[str], table_name: str) -> DataFrame:
@@ -55,24 +54,15 @@ def ingest_preview(requested: DataFrame, n: int = 5) -> DataFrame:
 def request_misses(requests: DataFrame, vendor: DataFrame) -> DataFrame:
     """Requests selecting no vendor row, with reason 'empty_range' or 'no_data'.
 
-    With a proven-small request list, vendor rows probe a broadcast of it and only matched
-    request ids are shuffled. Otherwise vendor rows are first reduced to distinct (ticker, date),
-    which bounds any ticker by its number of days.
+    The vendor rows of a ticker are reduced to its set of days on each task before the shuffle. A set
+    grows with the years and not with the rows, and each request is held against one, once.
     """
-    reqs = requests.select("request_id", "ticker", "start_date", "end_date")
-    days = vendor.select(F.col("ticker").alias("_vt"), F.to_date("Date").alias("_d"))
-    if is_small(reqs):
-        probe, side = days, F.broadcast(reqs)
-    else:
-        probe, side = days.distinct(), reqs
-    cond = (
-        (probe["_vt"] == side["ticker"])
-        & (side["start_date"] <= probe["_d"])
-        & (probe["_d"] < side["end_date"])
-    )
-    hits = probe.join(side, cond, "inner").select("request_id").distinct()
+    days = vendor.groupBy("ticker").agg(F.collect_set(F.to_date("Date")).alias("days"))
+    hit = F.exists("days", lambda day: (F.col("start_date") <= day) & (day < F.col("end_date")))
     reason = F.when(F.col("start_date") >= F.col("end_date"), "empty_range").otherwise("no_data")
-    return reqs.join(hits, "request_id", "left_anti").withColumn("reason", reason)
+    return (requests.select("request_id", "ticker", "start_date", "end_date").join(days, "ticker", "left")
+            .where(~F.coalesce(hit, F.lit(False)))
+            .select("request_id", "ticker", "start_date", "end_date", reason.alias("reason")))
 
 
 def late_bars(new_bars: DataFrame, stored: DataFrame) -> DataFrame:

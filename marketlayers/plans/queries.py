@@ -70,7 +70,7 @@ from marketlayers.plans.refresh import refresh_gold_table
 from marketlayers.plans.repairs import import_history, repair_bars, undo_loads
 from marketlayers.plans.run import run_all
 from marketlayers.plans.versions import default_buckets
-from marketlayers.session import new_prefix, new_work_folder
+from marketlayers.session import materialize, new_prefix, new_work_folder
 from marketlayers.sources import landed
 from marketlayers.sources.frames import flatten_frames, read_bar_frames
 from marketlayers.streaming import jobs as streams
@@ -128,9 +128,9 @@ def _seeded(spark: SparkSession, root: str, name: str, quotes: bool = False) ->
 
 
 def _new_bars(spark, root) -> DataFrame:
-    """Bars a load of the requested vendor rows would insert, without writing them."""
+    """Bars a load of the requested vendor rows would insert, computed once, without loading them."""
     coerced = coerce_bars(select_requested(_vendor(spark, root), _requests(spark, root)))
-    return bars_to_insert(coerced, _stored(spark, root))
+    return materialize(bars_to_insert(coerced, _stored(spark, root)))
 
 
 # Loads ----------------------------------------------------------------------------------------
