@@ -92,7 +92,8 @@ def repair_bars(spark: SparkSession, layers: Layers, vendor: DataFrame, requests
 def undo_loads(spark: SparkSession, layers: Layers, start: _dt.datetime, end: _dt.datetime) -> None:
     """Take out all bars and quotes with ``start <= loaded_at < end`` and bring stored gold up to date.
 
-    Rows without a load time stay. All three tables are written before the first is shown.
+    Rows without a load time stay. All three tables are written before the first is shown, and a run
+    that is stopped between showing two of them is completed by another.
     """
     def text(x: _dt.datetime) -> Column:  # from text, so that no session time zone shifts it
         return F.lit(x.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
@@ -106,7 +107,8 @@ def undo_loads(spark: SparkSession, layers: Layers, start: _dt.datetime, end: _d
         starts = materialize(refresh_starts(clean_bars(bars.where(undone))))
         remaining = clean_bars(bar_table(spark, layers, parts.buckets()).where(~undone))
         if not starts.isEmpty():
-            show.append(gold_from(spark, layers, starts, remaining))
+            # Gold is shown before the bars: until these change, another run finds all that is to be undone.
+            show.insert(0, gold_from(spark, layers, starts, remaining))
     if not quotes.where(undone).isEmpty():
         show.append(prepare_log(spark, layers, quotes.where(~undone)))
     for switch in show:

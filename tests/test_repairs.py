@@ -102,6 +102,16 @@ def test_repair_equals_its_sql(spark, data_root, folder):
     assert diff(got, rows_of_duck(duck(f"{data_root}/{folder}"), repaired_bars_sql())) == []
 
 
+def test_old_versions_go_and_shared_partitions_stay(spark, layers):
+    seed_bar_table(spark, layers, _bars(spark, *((f"T{k}", 2, "1") for k in range(20))))
+    for price in (2, 3):
+        repair_bars(spark, layers, _vendor(spark, (1, "T7", 2, price)))
+    before, folder = _rows(bar_table(spark, layers)), layers.folder(layers.all_bars)
+    assert versions.drop_old_versions(spark, layers.all_bars, folder) in ([], [f"{folder}/{x}" for x in os.listdir(folder)][:1])
+    assert spark.sql(f"SHOW TABLES IN {layers.bronze} LIKE 'ohlcv_all_v*'").count() == 1
+    assert _rows(bar_table(spark, layers)) == before and spark.table(layers.replaced_bars).count() == 2
+
+
 def test_a_load_reads_only_the_partitions_of_its_keys(spark, layers):
     seed_bar_table(spark, layers, _bars(spark, *((f"T{k}", 2, "1") for k in range(40))))
     batch = _vendor(spark, (1, "T7", 3, 2))
