@@ -103,6 +103,8 @@ def expected_sql() -> dict[str, str]:
         "gold_range": on_gold("gold_range"),
         "signal_outcomes": _with("SELECT * FROM by_signal", gold=gold,
                                  by_signal=sql_file("signal_outcomes")),
+        "feature_drift": _with("SELECT * FROM drift", gold=gold, drift=sql_file("feature_drift")),
+        "ticker_peers": _with("SELECT * FROM peers", gold=gold, peers=sql_file("ticker_peers")),
         "point_in_time_features": on_gold("features_before"),
         "split_candidates": _with(sql_file("split_candidates"), all_bars=sql_file("with_archive")),
         "bar_history_import": sql_file("with_archive"),

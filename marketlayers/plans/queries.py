@@ -27,6 +27,7 @@ from marketlayers.operators.bars import (
 )
 from marketlayers.operators.calendar import trading_gaps as _trading_gaps
 from marketlayers.operators.cleaning import bar_sanity, clean_bars, silver_rejects
+from marketlayers.operators.drift import feature_drift as _feature_drift
 from marketlayers.operators.features import (
     WIDE_SPEC,
     assembled_features,
@@ -35,7 +36,9 @@ from marketlayers.operators.features import (
     gain_loss,
     single_feature,
 )
+from marketlayers.operators.forecast import volatility_forecast as _volatility_forecast
 from marketlayers.operators.joins import bounded_broadcast
+from marketlayers.operators.peers import closest_peers
 from marketlayers.operators.quotes import (
     intraday_bars,
     latest_quotes,
@@ -606,6 +609,21 @@ def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
     return history.features_before(_quote_log(spark, root), _gold(spark, root))
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's values of a month have moved from all earlier ones, and how many are missing."""
+    return _feature_drift(_gold(spark, root))
+
+
+def ticker_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tickers whose daily returns correlate most with each ticker's, for hedges and pair trades."""
+    return closest_peers(_gold(spark, root))
+
+
+def volatility_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility forecast over the next 20 bars, by models that know only earlier years, with the outcome."""
+    return _volatility_forecast(_gold(spark, root))
+
+
 def intraday_quote_bars(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute bars per ticker from the valid landed quotes."""
     return intraday_bars(_payloads(spark, root), 5)
