@@ -4,14 +4,18 @@ Each tree splits the vectors again and again by a random direction. Vectors with
 split go to both sides, so that close ones are seldom parted, and other trees catch the rest. Only
 vectors that share a leaf are compared, on their exact cosine.
 
-The trees are fitted on a bounded sample and applied to every vector. Pairs are never written out: a
+The trees are fitted on a bounded sample and applied to every vector. Leaves that are still large then
+get trees of their own, fitted on a sample of each, so that leaves do not grow with the table.
+
+Pairs are never written out: a
 pair that shares several leaves is counted in the first one only, and a leaf reports a number of
 links for each vector and its smallest linked relative, which joins the leaves' groups together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlayers.llm.columns import stored
 from marketlayers.llm.components import connected
 
-#: Vectors that the trees are fitted on, about; below that many, all.
+#: Vectors that the trees, and those of a large leaf, are fitted on, about; below that many, all.
 SAMPLE = 20_000
 TREES = 4
 #: Vectors aimed at in a leaf, and half the width of the overlap of two sides, for unit vectors.
@@ -95,13 +99,60 @@ def _place(forest: list[Node]):
             leaf = np.repeat([n for n, _ in found], [len(x) for _, x in found])
             order = np.lexsort((leaf, rows))
             own = np.split(leaf[order], np.flatnonzero(np.diff(rows[order])) + 1)
-            leaves = pa.array([x.tolist() for x in own], pa.list_(pa.int32()))
+            leaves = pa.array([x.tolist() for x in own], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf, pa.int32()), *(c.take(pa.array(rows)) for c in batch.columns), leaves.take(pa.array(rows))],
+                [pa.array(leaf, pa.int64()), *(c.take(pa.array(rows)) for c in batch.columns), leaves.take(pa.array(rows))],
                 names=["leaf", *batch.schema.names, "leaves"])
     return place
 
 
+def _fit(leaf_size: int) -> Callable[[pa.Table], pa.Table]:
+    def fit(table: pa.Table) -> pa.Table:
+        vectors, leaf, size = unit(_matrix(table.column("vector"))), *(table.column(c)[0].as_py() for c in ("leaf", "size"))
+        tree = grow(vectors, leaf_size * len(vectors) / size, iter(range(1 << 30)), np.random.default_rng(abs(leaf)))
+        return pa.table({"of": [leaf], "size": [size], "tree": [pickle.dumps(tree)]})
+    return fit
+
+
+def _place_again(rows: pa.Table, trees: pa.Table) -> pa.Table:
+    if not len(rows) or not len(trees):
+        return rows.select(["leaf", "id", "copies", "vector"]).append_column("branch", pa.array([-1] * len(rows), pa.int64()))
+    tree = pickle.loads(trees.column("tree")[0].as_py())
+    found = list(leaves_of(tree, unit(_matrix(rows.column("vector"))), np.arange(len(rows))))
+    branch = np.repeat([-1 if tree.sides is None else n for n, _ in found], [len(x) for _, x in found])
+    placed = rows.select(["leaf", "id", "copies", "vector"]).take(pa.array(np.concatenate([x for _, x in found])))
+    return placed.append_column("branch", pa.array(branch, pa.int64()))
+
+
+def split_large(placed: DataFrame) -> DataFrame:
+    """``placed`` with every leaf of more than ``PART`` vectors split again, but for those that no split divides.
+
+    A leaf's tree is fitted in one task on about ``SAMPLE`` of its vectors, and applied in as many tasks
+    as the leaf has blocks.
+    """
+    kind = dict(placed.dtypes)["vector"]
+    rows, settled = placed.drop("leaves"), []
+    while True:
+        large = stored(rows.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") > PART), "large")
+        if large.isEmpty():
+            break
+        settled.append(rows.join(large, "leaf", "left_anti"))
+        members = rows.join(large, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / PART)))
+        drawn = F.pmod(F.xxhash64("id", "leaf"), F.lit(1 << 30)) < F.least(F.lit(1.0), SAMPLE / F.col("size")) * (1 << 30)
+        trees = stored(members.where(drawn).groupBy("leaf").applyInArrow(_fit(LEAF), "of bigint, size bigint, tree binary"), "trees")
+        dealt = trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / PART) - 1)))
+        split = stored(members.groupBy("leaf", "part").cogroup(dealt.groupBy("of", "block")).applyInArrow(
+            _place_again, f"leaf bigint, id bigint, copies bigint, vector {kind}, branch bigint"), "split")
+        settled.append(split.where("branch < 0").drop("branch"))
+        rows = split.where("branch >= 0").withColumn("leaf", F.xxhash64("leaf", "branch")).drop("branch")
+    if not settled:
+        return placed
+    for part in settled:
+        rows = rows.unionByName(part)
+    rows = stored(rows, "leaves")
+    return rows.join(rows.groupBy("id").agg(F.collect_set("leaf").alias("leaves")), "id")
+
+
 def _joined(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Parents after linking each a with its b; every node's parent is the first of its group."""
     while True:
@@ -181,8 +232,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
 
     kind = dict(classes.dtypes)["vector"]
     placed = stored(classes.mapInArrow(
-        _place(forest), f"leaf int, id bigint, copies bigint, vector {kind}, leaves array<int>"), "leaves")
-    found = stored(in_block_pairs(placed).groupBy("leaf", "low", "high").applyInArrow(
+        _place(forest), f"leaf bigint, id bigint, copies bigint, vector {kind}, leaves array<bigint>"), "leaves")
+    found = stored(in_block_pairs(split_large(placed)).groupBy("leaf", "low", "high").applyInArrow(
         _compare(least), "id bigint, n_links bigint, relative bigint"), "links")
     groups = connected(found.select("id", "relative")).withColumnRenamed("id", "first")
     links = found.groupBy(F.col("id").alias("first")).agg(F.sum("n_links").alias("others"))

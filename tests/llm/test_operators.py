@@ -183,6 +183,39 @@ def test_near_vectors(spark):
     assert {r.id: (r.n_links, r.component) for r in got} == want
 
 
+def test_near_vectors_in_many_leaves(spark, monkeypatch):
+    for name, value in (("SAMPLE", 300), ("LEAF", 20), ("PART", 100)):
+        monkeypatch.setattr(near_vector_module, name, value)
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((3000, 16))
+    close = base[:400] + 0.05 * rng.standard_normal((400, 16))
+    crowd = base[0] + 0.01 * rng.standard_normal((150, 16))  # no split divides it
+    vectors = np.concatenate((base, close, close[:100] + 0.05 * rng.standard_normal((100, 16)), crowd))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    sizes = []
+    split = near_vector_module.split_large
+
+    def watched(placed):
+        after = split(placed)
+        for rows in (placed, after):
+            sizes.append(sorted(r["count"] for r in rows.groupBy("leaf").count().collect()))
+        return after
+
+    monkeypatch.setattr(near_vector_module, "split_large", watched)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.id: r for r in near_vectors(frame).collect()}
+    before, after = sizes
+    assert before[len(before) // 2] > 200 and after[len(after) // 2] <= 100 and len(after) > 100
+    links = np.array([got[i].n_links for i in range(len(unit))])
+    want = linked.sum(axis=1) - 1
+    assert (links <= want).all() and links.sum() >= 0.99 * want.sum()
+    group = np.arange(len(unit))
+    for _ in range(20):
+        group = np.array([group[row].min() for row in linked])
+    assert np.mean([got[i].component == group[i] for i in range(len(unit))]) > 0.99
+
+
 def test_tasks_hold_two_blocks_of_a_large_group(spark, monkeypatch):
     for module in (near_text, near_vector_module):
         monkeypatch.setattr(module, "PART", 20)
