@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def _coin(a: Column, b: Column, seed: int) -> Column:
-    """A number from 0 up to 1 that depends only on the two ids."""
+    """A number from 0 up to 1 that depends only on the two marks."""
     return F.pmod(F.xxhash64(a, b, F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
@@ -57,7 +57,7 @@ def _pair(open_: Column, next_: Column, seed: int) -> Column:
     a, b = open_["size"].cast("double"), next_["size"].cast("double")
     u, v = open_["mass"], next_["mass"]
     there, back = F.least(u, b - v), F.least(v, a - u)
-    forth = _coin(open_["id"], next_["id"], seed) * (there + back) <= back
+    forth = _coin(open_["mark"], next_["mark"], seed) * (there + back) <= back
     first = F.when(forth, F.when(u <= b - v, F.lit(0.0)).otherwise(u - (b - v))).otherwise(
         F.when(v <= a - u, u + v).otherwise(a))
     second = F.when(forth, F.when(u <= b - v, u + v).otherwise(b)).otherwise(
@@ -85,22 +85,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     Size is the number of words; a null text has none. See ``source_targets`` for the targets. A
     source misses its target by half the size of one document at most. No document has more than
     ``most`` copies, rounded up. Documents without words get the whole part of their expected
-    copies, or one where their whole source has no words. The outcome depends on ids, sizes and
-    ``seed`` alone, so reruns agree. Repeated rows are documents of their own. An empty table gives
-    an empty mix.
+    copies, or one where their whole source has no words. The outcome depends on ids, texts and
+    ``seed`` alone, so reruns agree. Repeated rows, and rows with a null or repeated id, are
+    documents of their own. An empty table gives an empty mix.
     """
-    sizes = stored(docs.select(
+    text = F.col(text_col).cast("string")
+    rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "mix-sizes")
+        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(text).alias("text"))
+    # Equal rows get a number each, so that every document has a mark of its own, whatever its id.
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n")).withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    sizes = stored(counted.select("id", "source", "size", F.xxhash64("id", "text", "n").alias("mark")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, share, most), "mix-targets")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     whole = F.least(F.floor(expected), F.lit(int(most)))
     joined = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
               .withColumn("whole", whole).withColumn("mass", (expected - whole) * F.col("size")))
-    document = F.struct("id", "size", "source_size", "target", "whole", "mass")
+    document = F.struct("id", "mark", "size", "source_size", "target", "whole", "mass")
     groups = F.ceil(F.col("n_docs") / FAN)
-    level = joined.select("source", F.pmod(F.xxhash64("id", F.lit(seed)), groups).alias("part"), document.alias("doc"))
+    level = joined.select("source", F.pmod(F.xxhash64("mark", F.lit(seed)), groups).alias("part"), document.alias("doc"))
     most_groups = (targets.agg(F.max("n_docs")).first()[0] or 0) // FAN + 1
     done: DataFrame | None = None
     while True:

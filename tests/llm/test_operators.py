@@ -14,10 +14,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlayers.llm import near_text
+from marketlayers.llm import mixing, near_text
 from marketlayers.llm import near_vectors as near_vector_module
 from marketlayers.llm import quality_rules as quality
 from marketlayers.llm.byte_pairs import decode_texts, encode, encode_texts, encoding, pieces
+from marketlayers.llm.columns import stored
 from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
 from marketlayers.llm.near_vectors import in_block_pairs, near_vectors
@@ -130,6 +131,28 @@ def test_mix_reaches_its_targets(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_documents_without_ids_are_rounded_in_small_groups(spark, monkeypatch):
+    groups = []
+
+    def watched(df, name):
+        kept = stored(df, name)
+        if name == "mix-level":
+            groups.append(kept.agg(F.max(F.size("docs"))).first()[0])
+        return kept
+
+    monkeypatch.setattr(mixing, "stored", watched)
+    rows = [(None if k % 3 else k % 7, "w " * (1 + k % 9 if k % 2 else 5), "a" if k % 4 else None, "r", "k") for k in range(6000)]
+    mix = mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(mix) == 6000 and max(groups) < 3 * mixing.FAN
+    for source in ("a", None):
+        own = [r for r in mix if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 5
+        # Documents of every size are taken about as often as their source is.
+        for size in range(1, 10):
+            copies = [r.copies for r in own if r.size == size]
+            assert not copies or abs(sum(copies) / len(copies) - own[0].target / own[0].source_size) < 0.15
+
+
 def test_url_rules(spark):
     places = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
     rules = [*(place_rule(*p) for p in places), *(topic_rule("block", *t) for t in TOPICS)]
