@@ -14,9 +14,11 @@ proper probability.
 from __future__ import annotations
 
 import heapq
+import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,9 @@ from pyspark.sql import functions as F
 from marketlayers.llm.columns import stored
 from marketlayers.llm.super_windows import GROUP_BYTES, text_bytes
 
-HIDDEN = 8
-#: Classes and words in each; together the vocabulary, with the end of a text and the rare words.
-CLASSES, WORDS = 32, 32
+#: Classes at least and at most. A class has as many words as there are classes; together they are the
+#: vocabulary, with the end of a text and the rare words. Its entries fit in 16 bits, its weights in a few MB.
+CLASSES = 32, 128
 END, RARE = 0, 1
 #: Words of a document between two cuts of back-propagation, and documents side by side.
 STEPS, STREAMS = 16, 256
@@ -37,31 +39,42 @@ RATE = 0.01
 #: Added to every count.
 SMOOTH = 0.1
 #: Weights averaged by one task.
-FAN = 64
+FAN = 16
 
 Weights = dict[str, np.ndarray]
-Shapes = {"inputs": (CLASSES * WORDS, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, CLASSES),
-          "class_bias": (CLASSES,), "words": (CLASSES, HIDDEN, WORDS), "word_bias": (CLASSES, WORDS)}
+
+
+def classes_for(kinds: int) -> int:
+    """How many classes suit so many distinct words: the vocabulary grows with their square root."""
+    return int(np.clip(math.sqrt(8) * kinds ** 0.25, *CLASSES))
+
+
+def shapes(classes: int) -> dict[str, tuple[int, ...]]:
+    """The shapes of a model's weights. Its state grows with the vocabulary."""
+    hidden = classes // 4
+    return {"inputs": (classes * classes, 3 * hidden), "state": (hidden, 3 * hidden), "classes": (hidden, classes),
+            "class_bias": (classes,), "words": (classes, hidden, classes), "word_bias": (classes, classes)}
 
 
 def fresh_weights(counts: np.ndarray) -> Weights:
     """Small random weights; the biases start from the counts of the vocabulary's entries."""
     rng = np.random.default_rng(0)
-    weights = {k: (rng.standard_normal(shape) * 0.1).astype(np.float32) for k, shape in Shapes.items()}
-    table = np.maximum(counts, 1e-6).reshape(CLASSES, WORDS)
+    classes = math.isqrt(len(counts))
+    weights = {k: (rng.standard_normal(shape) * 0.1).astype(np.float32) for k, shape in shapes(classes).items()}
+    table = np.maximum(counts / counts.sum(), 1e-12).reshape(classes, classes)
     weights["class_bias"] = np.log(table.sum(axis=1)).astype(np.float32)
     weights["word_bias"] = np.log(table).astype(np.float32)
     return weights
 
 
 def packed(weights: Weights) -> bytes:
-    return b"".join(weights[k].astype("<f4").tobytes() for k in Shapes)
+    return b"".join(x.astype("<f4").tobytes() for x in weights.values())
 
 
-def unpacked(data: bytes) -> Weights:
-    sizes = [int(np.prod(shape)) for shape in Shapes.values()]
-    parts = np.split(np.frombuffer(data, "<f4").copy(), np.cumsum(sizes)[:-1])
-    return {k: part.reshape(shape) for (k, shape), part in zip(Shapes.items(), parts)}
+def unpacked(data: bytes, classes: int) -> Weights:
+    own = shapes(classes)
+    parts = np.split(np.frombuffer(data, "<f4").copy(), np.cumsum([math.prod(shape) for shape in own.values()])[:-1])
+    return {k: part.reshape(shape) for (k, shape), part in zip(own.items(), parts)}
 
 
 def streams(texts: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,34 +105,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def run_states(weights: Weights, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """States (steps x HIDDEN x streams) after reading the entries ``before`` (steps x streams).
+    """States (steps x hidden x streams) after reading the entries ``before`` (steps x streams).
 
     Also returns what learning needs of each step. A text starts from zero, after the end of another.
     """
-    states, kept = np.empty((len(before), HIDDEN, before.shape[1]), state.dtype), []
+    hidden = len(state)
+    states, kept = np.empty((len(before), hidden, before.shape[1]), state.dtype), []
     inputs = np.ascontiguousarray(weights["inputs"][before].transpose(0, 2, 1))
     by_state = np.ascontiguousarray(weights["state"].T)
     for t, entry in enumerate(before):
         state = state * (entry != END)
         own = by_state @ state
-        gates = _sigmoid(inputs[t, :2 * HIDDEN] + own[:2 * HIDDEN])
-        keep, use = gates[:HIDDEN], gates[HIDDEN:]
-        new = np.tanh(inputs[t, 2 * HIDDEN:] + use * own[2 * HIDDEN:])
-        kept.append((state, keep, use, new, own[2 * HIDDEN:]))
+        gates = _sigmoid(inputs[t, :2 * hidden] + own[:2 * hidden])
+        keep, use = gates[:hidden], gates[hidden:]
+        new = np.tanh(inputs[t, 2 * hidden:] + use * own[2 * hidden:])
+        kept.append((state, keep, use, new, own[2 * hidden:]))
         state = states[t] = new + keep * (state - new)
     return states, kept
 
 
-def _pick(logits: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of one entry in each column, and its slope by the logits. Overwrites ``logits``."""
+def _pick(logits: np.ndarray, entry: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log probability of one entry in each column. Overwrites ``logits``, with its slopes by them if asked."""
     columns = np.arange(len(entry))
     logits -= logits.max(axis=0)
     chosen = logits[entry, columns]
     np.exp(logits, out=logits)
     total = logits.sum(axis=0)
-    logits /= -total
-    logits[entry, columns] += 1
-    return chosen - np.log(total), logits
+    if slopes:
+        logits *= -1 / total
+        logits[entry, columns] += 1
+    return chosen - np.log(total)
 
 
 def predict(weights: Weights, states: np.ndarray, entries: np.ndarray, gradient: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -129,47 +144,54 @@ def predict(weights: Weights, states: np.ndarray, entries: np.ndarray, gradient:
     """
     order = np.argsort(entries, kind="stable")
     states, entries = states[:, order], entries[order]
-    group = entries // WORDS
-    logs, error = _pick(weights["classes"].T @ states + weights["class_bias"][:, None], group)
+    classes = len(weights["class_bias"])
+    group = entries // classes
+    error = weights["classes"].T @ states
+    error += weights["class_bias"][:, None]
+    logs = _pick(error, group, gradient is not None)
     slope = np.zeros_like(states)
     if gradient is not None:
         gradient["classes"], gradient["class_bias"] = states @ error.T, error.sum(axis=1)
         slope = weights["classes"] @ error
-    cuts = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
-    parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    logits = np.repeat(weights["word_bias"].T, np.diff(cuts), axis=1)
-    for k, own in parts:
-        logits[:, own] += weights["words"][k].T @ states[:, own]
-    within, error = _pick(logits, entries % WORDS)
-    for k, own in parts if gradient is not None else ():
-        gradient["words"][k], gradient["word_bias"][k] = states[:, own] @ error[:, own].T, error[:, own].sum(axis=1)
-        slope[:, own] += weights["words"][k] @ error[:, own]
+    cuts = np.searchsorted(group, np.arange(classes + 1)).tolist()
+    for k, own in ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b):
+        error = weights["words"][k].T @ states[:, own]
+        error += weights["word_bias"][k][:, None]
+        logs[own] += _pick(error, entries[own] % classes, gradient is not None)
+        if gradient is not None:
+            gradient["words"][k], gradient["word_bias"][k] = states[:, own] @ error.T, error.sum(axis=1)
+            slope[:, own] += weights["words"][k] @ error
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return (logs + within)[back], slope[:, back]
+    return logs[back], slope[:, back]
+
 
+def _slopes(weights: Weights, before: np.ndarray, kept: list[tuple], slope: np.ndarray, gradient: Weights) -> np.ndarray:
+    """Back-propagation through one window; ``slope`` is that of the states.
 
-def _slopes(weights: Weights, before: np.ndarray, kept: list[tuple], slope: np.ndarray, gradient: Weights) -> None:
-    """Back-propagation through one window; ``slope`` is that of the states."""
+    Returns the entries read in the window. The gradient of ``inputs`` has rows for these alone.
+    """
+    hidden = slope.shape[1]
     after = np.zeros(slope.shape[1:], slope.dtype)
-    by_input = np.empty((len(before), 3 * HIDDEN, before.shape[1]), slope.dtype)
+    by_input = np.empty((len(before), 3 * hidden, before.shape[1]), slope.dtype)
     by_state = np.empty_like(by_input)
     for t in range(len(before) - 1, -1, -1):
         state, keep, use, new, own = kept[t]
         d = slope[t] + after
         d_new = d * (1 - keep) * (1 - new * new)
-        by_input[t, :HIDDEN] = d * (state - new) * keep * (1 - keep)
-        by_input[t, HIDDEN:2 * HIDDEN] = d_new * own * use * (1 - use)
-        by_input[t, 2 * HIDDEN:] = d_new
-        by_state[t, :2 * HIDDEN] = by_input[t, :2 * HIDDEN]
-        by_state[t, 2 * HIDDEN:] = d_new * use
+        by_input[t, :hidden] = d * (state - new) * keep * (1 - keep)
+        by_input[t, hidden:2 * hidden] = d_new * own * use * (1 - use)
+        by_input[t, 2 * hidden:] = d_new
+        by_state[t, :2 * hidden] = by_input[t, :2 * hidden]
+        by_state[t, 2 * hidden:] = d_new * use
         after = (d * keep + weights["state"] @ by_state[t]) * (before[t] != END)
     gradient["state"] = sum(k[0] @ by_state[t].T for t, k in enumerate(kept))
     flat = before.reshape(-1)
     order = np.argsort(flat, kind="stable")
     first = np.flatnonzero(np.append(True, np.diff(flat[order]) != 0))
-    rows = by_input.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order]
-    gradient["inputs"][flat[order[first]]] = np.add.reduceat(rows, first)
+    rows = by_input.transpose(0, 2, 1).reshape(-1, 3 * hidden)[order]
+    gradient["inputs"] = np.add.reduceat(rows, first)
+    return flat[order[first]]
 
 
 def _windows(entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -182,32 +204,38 @@ def _windows(entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _columns(states: np.ndarray) -> np.ndarray:
     """The states of all steps and streams side by side."""
-    return states.transpose(1, 0, 2).reshape(HIDDEN, -1)
+    return states.transpose(1, 0, 2).reshape(states.shape[1], -1)
 
 
 def learn(weights: Weights, texts: list[np.ndarray]) -> Weights:
     """The weights after one pass over the texts, by Adam with a falling rate."""
-    total = sum(map(len, texts))
-    # Few texts get fewer streams, so that there are some hundred updates.
-    entries, _ = streams(texts, int(np.clip(total // (STEPS * 200), 4, STREAMS)))
+    flat = np.concatenate(texts)
+    # Few texts get fewer streams, so that there are some hundred updates. The streams are of one length:
+    # a text that goes on in the next one starts anew there.
+    count = int(np.clip(len(flat) // (STEPS * 200), 4, STREAMS))
+    entries = np.full((count, -(-len(flat) // count)), -1, np.int16)
+    entries.reshape(-1)[:len(flat)] = flat
+    entries = np.ascontiguousarray(entries.T)
     weights = {k: v.copy() for k, v in weights.items()}
     first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    state = np.zeros((HIDDEN, entries.shape[1]), np.float32)
+    hidden = len(weights["state"])
+    state = np.zeros((hidden, entries.shape[1]), np.float32)
     updates = -(-len(entries) // STEPS)
     for n, (before, wanted) in enumerate(_windows(entries), 1):
-        gradient = {k: np.zeros_like(v) for k, v in weights.items()}
+        gradient = {k: np.zeros_like(v) for k, v in weights.items() if k != "inputs"}
         states, kept = run_states(weights, before, state[:, :before.shape[1]])
         state = states[-1]
         there = np.flatnonzero(wanted >= 0)
-        slope = np.zeros((HIDDEN, wanted.size), np.float32)
+        slope = np.zeros((hidden, wanted.size), np.float32)
         slope[:, there] = predict(weights, _columns(states)[:, there], wanted.reshape(-1)[there], gradient)[1]
-        _slopes(weights, before, kept, slope.reshape(HIDDEN, *wanted.shape).transpose(1, 0, 2), gradient)
+        read = _slopes(weights, before, kept, slope.reshape(hidden, *wanted.shape).transpose(1, 0, 2), gradient)
         rate, scale = RATE * (1 - (n - 1) / updates), float(max(len(there), 1))
         for k, g in gradient.items():
+            own = read if k == "inputs" else ...
             g /= scale
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            weights[k] += rate * (first[k] / (1 - 0.9 ** n)) / (np.sqrt(second[k] / (1 - 0.99 ** n)) + 1e-6)
+            mean = first[k][own] = first[k][own] * 0.9 + g * 0.1
+            square = second[k][own] = second[k][own] * 0.99 + g * g * 0.01
+            weights[k][own] += rate * (mean / (1 - 0.9 ** n)) / (np.sqrt(square / (1 - 0.99 ** n)) + 1e-6)
     return weights
 
 
@@ -218,7 +246,7 @@ def log_likelihoods(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
         return total
     count = min(len(texts), 2 * STREAMS)
     entries, owner = streams(texts, count)
-    state = np.zeros((HIDDEN, count), np.float32)
+    state = np.zeros((len(weights["state"]), count), np.float32)
     for at, (before, wanted) in enumerate(_windows(entries)):
         states, _ = run_states(weights, before, state[:, :before.shape[1]])
         state = states[-1]
@@ -273,20 +301,20 @@ def _answer(table: pa.Table) -> pa.Table:
 def _common(table: pa.Table) -> pa.Table:
     """The most frequent words of a bucket, and one row with its numbers of words and distinct words."""
     total, _ = _asked(table)
-    top = heapq.nsmallest(CLASSES * WORDS, ((-n, w) for w, n in total.items() if n))
+    top = heapq.nsmallest(CLASSES[1] ** 2, ((-n, w) for w, n in total.items() if n))
     return pa.table({"word": pa.array([w for _, w in top] + [None], pa.binary()),
                      "n": pa.array([-n for n, _ in top] + [sum(total.values())], pa.int64()),
                      "kinds": pa.array([0] * len(top) + [sum(n > 0 for n in total.values())], pa.int64())})
 
 
 def _entries(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
-    return np.array([*(vocabulary.get(w, RARE) for w in words), END], np.int16)
+    return np.array([*map(vocabulary.get, words, repeat(RARE)), END], np.int16)
 
 
-def _train(weights: bytes, vocabulary: dict[bytes, int]) -> Callable[[pa.Table], pa.Table]:
+def _train(weights: bytes, classes: int, vocabulary: dict[bytes, int]) -> Callable[[pa.Table], pa.Table]:
     def train(table: pa.Table) -> pa.Table:
         texts = [_entries(words, vocabulary) for _, words in _documents(table)]
-        learned = packed(learn(unpacked(weights), texts))
+        learned = packed(learn(unpacked(weights, classes), texts))
         return pa.table({"part": table.column("shard")[:1], "weights": pa.array([learned], pa.binary()),
                          "tokens": pa.array([sum(map(len, texts))], pa.int64())})
     return train
@@ -310,7 +338,7 @@ def averaged(models: DataFrame, parts: int) -> bytes | None:
     return bytes(row.weights) if row else None
 
 
-def _score(weights: bytes, vocabulary: dict[bytes, int], tokens: int, kinds: int, ends: int, rare: tuple[float, float]):
+def _score(weights: bytes, classes: int, vocabulary: dict[bytes, int], tokens: int, kinds: int, ends: int, rare: tuple[float, float]):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         unzip = zstandard.ZstdDecompressor().decompress
         counts: dict[bytes, int] = {}
@@ -326,7 +354,7 @@ def _score(weights: bytes, vocabulary: dict[bytes, int], tokens: int, kinds: int
                          logs[outside].sum() - outside.sum() * np.log10(rare[0] + SMOOTH * (rare[1] + 1))))
             texts.append(text)
         n, known, base, within = zip(*rows)
-        model = log_likelihoods(unpacked(weights), texts) / np.log(10) + np.array(within)
+        model = log_likelihoods(unpacked(weights, classes), texts) / np.log(10) + np.array(within)
         return pa.table({"id": docs.column("id"), "held_out": docs.column("held_out"), "n_tokens": pa.array(n, pa.int64()),
                          "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array([tokens] * len(n), pa.int64()),
                          "base_score": pa.array(base, pa.float64()), "score": pa.array(model, pa.float64())})
@@ -345,7 +373,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     size = text_bytes(docs, text_col)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    groups, learners = max(2 * cores, size // GROUP_BYTES + 1), size // GROUP_BYTES + 1
+    groups, learners = max(2 * cores, size // GROUP_BYTES + 1), size // (2 * GROUP_BYTES) + 1
     held = F.coalesce(held_out, F.lit(False))
     source = docs.select(F.col(id_col).alias("id"), held.alias("held_out"), F.col(text_col).cast("string").alias("text"))
 
@@ -358,10 +386,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     common = stored(asked.groupBy("bucket").applyInArrow(_common, "word binary, n bigint, kinds bigint"), "frequent-words")
     words, kinds = common.where("word IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     ends = source.where(~F.col("held_out")).select("id").count()
-    top = common.where("word IS NOT NULL").orderBy(F.desc("n"), "word").limit(CLASSES * WORDS - 2).collect()
+    classes = classes_for(kinds)
+    top = common.where("word IS NOT NULL").orderBy(F.desc("n"), "word").limit(classes * classes - 2).collect()
     vocabulary = {bytes(row.word): i for i, row in enumerate(top, 2)}
     known = sum(row.n for row in top)
-    counts = np.zeros(CLASSES * WORDS)
+    counts = np.zeros(classes * classes)
     counts[[END, RARE]] = ends + SMOOTH, words - known + SMOOTH
     counts[2:2 + len(top)] = [row.n for row in top]
 
@@ -369,9 +398,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     for turn in range(2):
         own = dealt(source.where(~F.col("held_out")).where(F.pmod(F.xxhash64("text", "id", F.lit(7)), F.lit(2)) == turn), learners)
         weights = averaged(own.groupBy("shard").applyInArrow(
-            _train(weights, vocabulary), "part int, weights binary, tokens bigint"), learners) or weights
+            _train(weights, classes, vocabulary), "part int, weights binary, tokens bigint"), learners) or weights
     answers = asked.groupBy("bucket").applyInArrow(_answer, "bucket int, shard int, words binary, counts binary")
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(
-        _score(weights, vocabulary, words + ends, kinds + (ends > 0), ends, (words - known, kinds - len(top))),
+        _score(weights, classes, vocabulary, words + ends, kinds + (ends > 0), ends, (words - known, kinds - len(top))),
         f"id {dict(source.dtypes)['id']}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double")
