@@ -34,7 +34,7 @@ from marketlayers.llm.super_windows import GROUP_BYTES, text_bytes
 CLASSES = 32, 128
 END, RARE = 0, 1
 #: Words of a document between two cuts of back-propagation, and documents side by side.
-STEPS, STREAMS = 16, 256
+STEPS, STREAMS = 16, 512
 RATE = 0.01
 #: Added to every count.
 SMOOTH = 0.1
@@ -46,12 +46,12 @@ Weights = dict[str, np.ndarray]
 
 def classes_for(kinds: int) -> int:
     """How many classes suit so many distinct words: the vocabulary grows with their square root."""
-    return int(np.clip(math.sqrt(8) * kinds ** 0.25, *CLASSES))
+    return int(np.clip(2 * kinds ** 0.25, *CLASSES))
 
 
 def shapes(classes: int) -> dict[str, tuple[int, ...]]:
     """The shapes of a model's weights. Its state grows with the vocabulary."""
-    hidden = classes // 4
+    hidden = classes // 5
     return {"inputs": (classes * classes, 3 * hidden), "state": (hidden, 3 * hidden), "classes": (hidden, classes),
             "class_bias": (classes,), "words": (classes, hidden, classes), "word_bias": (classes, classes)}
 
