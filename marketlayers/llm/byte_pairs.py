@@ -50,36 +50,53 @@ def encode(text: str, codec: tiktoken.Encoding) -> bytes:
     return b"".join(codec.encode_to_numpy(x, disallowed_special=()).astype("<u4").tobytes() for x in pieces(text))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    """``row`` and ``text`` to ``row``, ``ids`` and ``n_tokens``."""
+    codec = encoding(rank_file)
+    for batch in batches:
+        ids = [encode(text.as_py() or "", codec) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
+            names=["row", "ids", "n_tokens"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    """The batches with ``decoded``, the bytes of their ``ids``."""
+    codec = encoding(rank_file)
+    for batch in batches:
+        ids = batch.column(batch.schema.get_field_index("ids"))
+        texts = [codec.decode_bytes(np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in ids]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                         names=[*batch.schema.names, "decoded"])
+
+
+def _fields(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def _rows(docs: DataFrame, text_col: str) -> DataFrame:
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    return docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"))
+
+
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """Each document as ``row`` (its other columns), ``ids`` and ``n_tokens``.
 
     ``ids`` is binary: little-endian unsigned 32-bit integers. Special tokens are ordinary text. A
-    null text is empty and has no ids. ``rank_file`` must exist under that path on every machine.
+    null text is empty and has no ids. Repeated rows each have their own result; an empty table gives
+    an empty one. ``rank_file`` must exist under that path on every machine.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoding(rank_file)
-        for batch in batches:
-            ids = [encode(text.as_py() or "", codec) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
-                names=["row", "ids", "n_tokens"])
-
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids binary, n_tokens bigint")
+    rows = _rows(docs, text_col)
+    return rows.mapInArrow(lambda batches: _encoded(batches, rank_file), f"{_fields(rows.select('row'))}, ids binary, n_tokens bigint")
 
 
 def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes of its ``ids``. They need not be valid UTF-8."""
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary"
+    return encoded.mapInArrow(lambda batches: _decoded(batches, rank_file), f"{_fields(encoded)}, decoded binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoding(rank_file)
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [codec.decode_bytes(np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, schema)
+def round_trip(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
+    """``decode_texts`` of ``encode_texts``, in one Python process a task, which holds the ranks once."""
+    rows = _rows(docs, text_col)
+    return rows.mapInArrow(lambda batches: _decoded(_encoded(batches, rank_file), rank_file),
+                           f"{_fields(rows.select('row'))}, ids binary, n_tokens bigint, decoded binary")

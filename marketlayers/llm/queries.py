@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.llm import quality_rules as quality
-from marketlayers.llm.byte_pairs import decode_texts, encode_texts
+from marketlayers.llm.byte_pairs import round_trip
 from marketlayers.llm.byte_repeats import remove_repeated_bytes
 from marketlayers.llm.infill import fill_in_middle, restored
 from marketlayers.llm.languages import identify_languages, learn
@@ -61,8 +61,7 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of the ids of every document, and of the bytes they decode to."""
-    file = rank_file()
-    decoded = decode_texts(encode_texts(_documents(spark, root, "text"), file), file)
+    decoded = round_trip(_documents(spark, root, "text"), rank_file())
     return decoded.select("row.doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlayers.llm import mixing, near_text
 from marketlayers.llm import near_vectors as near_vector_module
 from marketlayers.llm import quality_rules as quality
-from marketlayers.llm.byte_pairs import decode_texts, encode, encode_texts, encoding, pieces
+from marketlayers.llm.byte_pairs import decode_texts, encode, encode_texts, encoding, pieces, round_trip
 from marketlayers.llm.columns import stored
 from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
@@ -182,7 +182,10 @@ def test_byte_pairs_round_trip(spark, tmp_path):
     file = tmp_path / "ranks"
     file.write_bytes(b"".join(base64.b64encode(m) + b" %d\n" % i for i, m in enumerate(merges)))
     rows = made_up_docs(3)
-    got = decode_texts(encode_texts(spark.createDataFrame(rows, DOCS), str(file)), str(file)).collect()
+    docs = spark.createDataFrame(rows, DOCS)
+    got = decode_texts(encode_texts(docs, str(file)), str(file)).collect()
+    assert sorted(got, key=lambda r: r.row.doc_id) == sorted(round_trip(docs, str(file)).collect(), key=lambda r: r.row.doc_id)
+    assert round_trip(docs.limit(0), str(file)).count() == 0
     assert {r.row.doc_id: bytes(r.decoded).decode() for r in got} == {r[0]: r[1] or "" for r in rows}
     codec = encoding(str(file))
     for text in ("abc  é\n\n abc " * 40_000, " " * 100_000 + "a", "é" * 90_000):
