@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.llm import quality_rules as quality
-from marketlayers.llm.byte_pairs import decode_texts, encode_texts
+from marketlayers.llm.byte_pairs import round_trip
 from marketlayers.llm.columns import stored
 from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import near_duplicates
@@ -47,8 +47,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its very text."""
-    file = rank_file()
-    encoded = decode_texts(encode_texts(docs.withColumn("digest", F.sha2("text", 256)), file), file)
+    encoded = round_trip(docs.withColumn("digest", F.sha2("text", 256)), rank_file())
     return encoded.select("row.doc_id", "row.source", "n_tokens", "ids",
                           (F.sha2("decoded", 256) == F.col("row.digest")).alias("decodes"))
 
