@@ -370,6 +370,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     A null text is an empty one. Repeated rows are documents of their own. ``held_out`` null counts
     as false. If everything is held out, the model stays as it starts and all words are equally rare.
+    An empty table gives an empty result. The model's size follows the distinct words in training, see
+    ``classes_for``.
     """
     size = text_bytes(docs, text_col)
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlayers.llm import recurrent_lm as lm
 
@@ -64,3 +65,11 @@ def test_the_vocabulary_grows_with_the_distinct_words():
     sizes = [lm.classes_for(kinds) for kinds in (0, 10_000, 400_000, 2_000_000, 10 ** 12)]
     assert sizes == sorted(sizes) and sizes[0] == lm.CLASSES[0] < sizes[2] < sizes[3] < sizes[-1] == lm.CLASSES[1]
     assert lm.CLASSES[1] ** 2 < 1 << 15
+
+
+def test_nothing_to_score_and_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (1, "a b a"), (None, None)], "doc_id long, text string")
+    assert lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
+    rows = lm.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (4, 0, 0), (4, 0, 0)]
+    assert all(np.isfinite(r.score) and r.score <= 0 for r in rows)
