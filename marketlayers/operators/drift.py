@@ -1,8 +1,8 @@
 """How far the features of each month have moved from all earlier history.
 
 Equal values are counted once for each month before anything else, and the counted values are dealt
-into ranges. Each range is then compared by itself, from the number of values that lie below it, so
-that no task holds a whole feature.
+into ranges, as many as the rows need. Each range is then compared by itself, from the number of values
+that lie below it, so that no task holds a whole feature.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlayers.operators.history import FEATURES
+from marketlayers.operators.joins import task_count
 from marketlayers.session import materialize
 
 #: Values that are compared at once; each takes one number for every month.
@@ -39,18 +40,26 @@ def _distances(values: pa.Table, months: pa.Table) -> pa.Table:
     return pa.table({"feature": months.column("of"), "month": months.column("at"), "distance": pa.array(most)})
 
 
-def feature_drift(gold: DataFrame) -> DataFrame:
-    """Per feature and month: values, nulls, earlier values, and the distance of the two distributions.
+def counted_values(gold: DataFrame) -> DataFrame:
+    """How often each month has each value of a feature, dealt into ranges (``part``) of bounded size.
 
-    ``distance`` is the largest difference between the share of the month's values and the share of
-    all earlier values that are at most x, over all x; null where either has no value. Returns are
-    rounded to 6 places, as the other features are when they are computed.
+    Returns are rounded to 6 places, as the other features are when they are computed.
     """
     value = {c: F.col(c).cast("decimal(20,6)") if c.startswith("ret_") else F.col(c) for c in FEATURES}
     named = F.array(*(F.struct(F.lit(c).alias("feature"), v.cast("double").alias("value")) for c, v in value.items()))
     rows = gold.select(F.trunc("dt", "month").alias("month"), F.inline(named))
-    counted = materialize(rows.groupBy("feature", "value", "month").agg(F.count("*").alias("n"))
-                          .repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()))
+    ranges = task_count(gold, gold.count() * len(FEATURES))
+    return materialize(rows.groupBy("feature", "value", "month").agg(F.count("*").alias("n"))
+                       .repartitionByRange(ranges, "feature", "value").withColumn("part", F.spark_partition_id()))
+
+
+def feature_drift(gold: DataFrame) -> DataFrame:
+    """Per feature and month: values, nulls, earlier values, and the distance of the two distributions.
+
+    ``distance`` is the largest difference between the share of the month's values and the share of
+    all earlier values that are at most x, over all x; null where either has no value.
+    """
+    counted = counted_values(gold)
     before = Window.partitionBy("feature").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     months = counted.groupBy("feature", "month").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("n"),

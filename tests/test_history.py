@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlayers.operators import drift, peers
-from marketlayers.operators.drift import feature_drift
+from marketlayers.operators import drift, joins, peers
+from marketlayers.operators.drift import counted_values, feature_drift
 from marketlayers.operators.forecast import AHEAD, volatility_forecast
 from marketlayers.operators.history import FEATURES
 from marketlayers.operators.peers import closest_peers
@@ -49,6 +49,14 @@ def test_drift_over_many_ranges_of_values(spark, monkeypatch):
     assert feature_drift(gold.limit(0)).count() == 0
 
 
+def test_ranges_of_values_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    gold = spark.range(2000).select(F.lit("T").alias("ticker"), F.expr("date_add(date '2024-01-01', int(id % 60))").alias("dt"),
+                                    *((F.col("id") * k / 7).alias(c) for k, c in enumerate(FEATURES, 1)))
+    sizes = [r["count"] for r in counted_values(gold).groupBy("part").count().collect()]
+    assert sum(sizes) == 2000 * len(FEATURES) and max(sizes) < 500
+
+
 def test_peers_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(peers, "BLOCK", 5)
     rng = np.random.default_rng(4)
