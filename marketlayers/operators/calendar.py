@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Month-day pairs on which the exchange is closed every year (New Year, Independence Day,
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 CLOSED_DAYS = ("01-01", "07-04", "12-25")
 
 
+def is_trading_day(day: Column, closed_days: tuple[str, ...] = CLOSED_DAYS) -> Column:
+    """Whether the exchange is open on a day."""
+    return ~F.dayofweek(day).isin(1, 7) & ~F.date_format(day, "MM-dd").isin(list(closed_days))
+
+
 def expected_days(stored: DataFrame, closed_days: tuple[str, ...] = CLOSED_DAYS) -> DataFrame:
     """Per ticker, every trading day from its first to its last stored bar: ticker, dt, day_no.
 
@@ -18,9 +23,7 @@ def expected_days(stored: DataFrame, closed_days: tuple[str, ...] = CLOSED_DAYS)
     """
     span = stored.groupBy("ticker").agg(F.min("dt").alias("_first"), F.max("dt").alias("_last"))
     days = span.select("ticker", F.explode(F.sequence("_first", "_last")).alias("dt"))
-    trading = days.where(
-        ~F.dayofweek("dt").isin(1, 7) & ~F.date_format("dt", "MM-dd").isin(list(closed_days))
-    )
+    trading = days.where(is_trading_day(F.col("dt"), closed_days))
     w = Window.partitionBy("ticker").orderBy("dt")
     return trading.withColumn("day_no", F.row_number().over(w))
 

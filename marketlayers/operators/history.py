@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.rules import failed_rules
 from marketlayers.operators.bars import KEY, VALUE_COLUMNS, absent_keys
-from marketlayers.operators.calendar import expected_days
+from marketlayers.operators.calendar import is_trading_day
 from marketlayers.operators.cleaning import is_clean
+from marketlayers.operators.joins import by_ticker
 from marketlayers.schemas import BAR_COLUMNS, TICKER_MAX_LEN
 
 #: Split factors as numerator and denominator: what a split multiplies the price by.
@@ -114,18 +115,24 @@ def signal_outcomes(gold: DataFrame) -> DataFrame:
 def backfill_requests(stored: DataFrame, restated: DataFrame) -> DataFrame:
     """The fewest date ranges with all missing and restated days of each ticker and no good one.
 
-    ``restated`` has the keys of stored bars that a vendor now delivers with other values.
+    ``restated`` has the keys of stored bars that a vendor now delivers with other values. Missing days
+    are looked for between one stored day and the next, so a task only sorts the stored days of its
+    tickers, and gets about as many of them whatever the size of the table.
     """
-    keys = stored.select(*KEY).distinct()
-    again = restated.select(*KEY).distinct().withColumn("restated", F.lit(1))
-    known = keys.join(again, KEY, "left").select(*KEY, F.lit(0).alias("missing"), F.coalesce("restated", F.lit(0)).alias("restated"))
-    missing = expected_days(stored).join(keys, KEY, "left_anti").select(*KEY, F.lit(1).alias("missing"), F.lit(0).alias("restated"))
-    days = known.unionByName(missing).withColumn("needed", F.col("missing") + F.col("restated") > 0)
+    keys = stored.select(*KEY, F.lit(True).alias("stored"), F.lit(0).alias("restated")).unionByName(
+        restated.select(*KEY).distinct().select("*", F.lit(False).alias("stored"), F.lit(1).alias("restated")))
+    days = by_ticker(keys, stored.count()).groupBy(*KEY).agg(
+        F.max("stored").alias("stored"), F.max("restated").alias("restated")).where("stored")
     # Needed days with as many good days before them have no good day between them.
-    good_before = F.count_if(~F.col("needed")).over(_by_date())
-    return days.withColumn("good_before", good_before).where("needed").groupBy("ticker", "good_before").agg(
-        F.min("dt").alias("start_date"), F.date_add(F.max("dt"), 1).alias("end_date"),
-        F.sum("missing").alias("missing"), F.sum("restated").alias("restated")).drop("good_before")
+    good_before = F.count_if(F.col("restated") == 0).over(_by_date()) - (F.col("restated") == 0).cast("int")
+    days = days.select(*KEY, "restated", F.lag("dt").over(_by_date()).alias("before"), good_before.alias("good_before"))
+    between = F.filter(F.sequence(F.date_add("before", 1), F.date_sub("dt", 1)), lambda day: is_trading_day(day))
+    days = days.withColumn("missing", F.when(F.date_diff("dt", "before") > 1, between).otherwise(F.array()))
+    again = F.when(F.col("restated") > 0, F.col("dt"))
+    return days.where("restated > 0 OR size(missing) > 0").groupBy("ticker", "good_before").agg(
+        F.min(F.least(F.get("missing", F.lit(0)), again)).alias("start_date"),
+        F.date_add(F.max(F.greatest(F.array_max("missing"), again)), 1).alias("end_date"),
+        F.sum(F.size("missing")).alias("missing"), F.sum("restated").alias("restated")).drop("good_before")
 
 
 def features_before(quotes: DataFrame, gold: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlayers.operators import drift, joins, peers
 from marketlayers.operators.drift import counted_values, feature_drift
 from marketlayers.operators.forecast import AHEAD, volatility_forecast
-from marketlayers.operators.history import FEATURES
+from marketlayers.operators.history import FEATURES, backfill_requests
 from marketlayers.operators.peers import closest_peers
 from marketlayers.plans import queries as q
 
@@ -57,6 +58,19 @@ def test_ranges_of_values_do_not_grow_with_the_table(spark, monkeypatch):
     assert sum(sizes) == 2000 * len(FEATURES) and max(sizes) < 500
 
 
+def test_requests_are_found_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    days = [dt.date(2024, 3, 1) + dt.timedelta(days=k) for k in range(40)]
+    stored = [(f"T{t}", d) for t in range(100) for d in days if d.weekday() < 5 and d.day not in (6, 7, 12)]
+    again = [("T1", dt.date(2024, 3, 8)), ("T1", dt.date(2024, 3, 8)), ("T2", dt.date(2024, 3, 1))]
+    keys = "ticker string, dt date"
+    found = backfill_requests(spark.createDataFrame(stored, keys), spark.createDataFrame(again, keys))
+    assert f"hashpartitioning(ticker, {len(stored) // 100 + 1})" in re.sub(r"#\d+", "", found._jdf.queryExecution().executedPlan().toString())
+    got = {(r.ticker, r.start_date.day, r.end_date.day, r.missing, r.restated) for r in found.where("ticker < 'T3'").collect()
+           if r.ticker in ("T1", "T2")}
+    assert got == {("T1", 6, 9, 2, 1), ("T1", 12, 13, 1, 0), ("T2", 1, 2, 0, 1), ("T2", 6, 8, 2, 0), ("T2", 12, 13, 1, 0)}
+
+
 def test_peers_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(peers, "BLOCK", 5)
     rng = np.random.default_rng(4)
