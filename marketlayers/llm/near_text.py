@@ -35,7 +35,7 @@ PART = 8192
 DOUBT = 0.2
 #: Codes kept of a document; of one with more shingles, a sample. Standard deviations granted to samples.
 KEPT, SIGMAS = 1024, 5
-#: Texts that are sketched at once.
+#: Texts that are sketched, or compared by their codes, at once.
 STEP = 256
 EMPTY = np.uint64(2**64 - 1)
 _DETOURS = np.random.default_rng(1).integers(0, BINS, (2048, BINS))
@@ -126,13 +126,15 @@ class Codes:
 
     def __init__(self, rows: list[bytes]):
         self.all = np.frombuffer(b"".join(rows), np.uint16)
-        sizes = np.array([len(x) // 2 for x in rows], np.int64)
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 2
         self.start, self.size = np.cumsum(sizes) - sizes + 1, sizes - 1
         self.level = self.all[self.start - 1].astype(np.int64)
         self.known = np.zeros(1 << 16, np.bool_)
 
     def likeness(self, row: int, others: np.ndarray, percent: int) -> np.ndarray:
         """Similarity to each of the others, or -1 where it is surely below ``percent``."""
+        if len(others) > STEP:  # the codes of all of them at once would take hundreds of MB
+            return np.concatenate([self.likeness(row, others[at:at + STEP], percent) for at in range(0, len(others), STEP)])
         out = np.full(len(others), -1.0)
         for level in np.unique(self.level[others]):
             at = np.flatnonzero(self.level[others] == level)
@@ -260,15 +262,13 @@ def _proposed(best_only: bool, percent: int):
 
     With ``best_only``, just the most similar one for each document that asks.
     """
-    def propose(table: pa.Table) -> pa.Table:
-        table = table.sort_by("key")
+    def pairs_of(table: pa.Table) -> Iterator[np.ndarray]:
         key, component, ids = (table.column(c).to_numpy() for c in ("key", "component", "id"))
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, BINS // NTH)
         codes = Codes(table.column("codes").to_pylist())
         asks, answers = (table.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "answers"))
         cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
         agree = max(int((percent / 100 - DOUBT) * marks.shape[1]), 1)
-        pairs = [np.empty((2, 0), np.int64)]
         for a, b in zip(cuts, cuts[1:]):
             rows, others = np.flatnonzero(asks[a:b]) + a, np.flatnonzero(answers[a:b]) + a
             columns = np.ascontiguousarray(marks[others].T)
@@ -282,7 +282,18 @@ def _proposed(best_only: bool, percent: int):
                     if len(near):
                         like = codes.likeness(row, near, percent)
                         near = near[[like.argmax()]] if best_only and like.max() >= 0 else near[like >= 0]
-                        pairs.append(np.sort(np.stack((np.full(len(near), ids[row]), ids[near])), axis=0))
+                        yield np.sort(np.stack((np.full(len(near), ids[row]), ids[near])), axis=0)
+
+    def propose(table: pa.Table) -> pa.Table:
+        # A few buckets at a time, so that only their sketches are copied.
+        table = table.combine_chunks()
+        key = table.column("key").to_numpy()
+        order = np.argsort(key, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)[:len(key)])
+        cuts = np.append(starts[np.flatnonzero(np.append(True, np.diff(starts // MEMBERS) != 0)[:len(starts)])], len(key)).tolist()
+        pairs = [np.empty((2, 0), np.int64)]
+        for a, b in zip(cuts, cuts[1:]):
+            pairs += pairs_of(table.take(pa.array(order[a:b])))
         hub, other = np.unique(np.concatenate(pairs, axis=1), axis=1)
         return pa.table({"hub": hub, "id": other})
     return propose
@@ -302,7 +313,7 @@ def _untried(members: DataFrame, groups: DataFrame, distinct: DataFrame, propose
     mixed = stored(mixed.select("key", "largest", F.ceil((F.col("all") - F.col("most")) / PART).cast("int").alias("asking"),
                                 F.ceil(F.col("all") / PART).cast("int").alias("answering"), "all", "most"), "mixed-buckets")
     total = mixed.agg(F.sum(F.expr("(all - most) * answering + all * asking"))).first()[0] or 0
-    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, total // (4 * PART))
+    spread = max(2 * members.sparkSession.sparkContext.defaultParallelism, total // PART)
     # A member that asks meets every answering block, and as one that answers every asking block.
     places = F.expr("""concat(
         if(asks, transform(sequence(0, answering - 1), j -> struct(mine AS i, j AS j, true AS asks, j = own AS answers)), array()),

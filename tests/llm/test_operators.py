@@ -7,6 +7,7 @@ import collections
 import math
 import random
 import time
+import tracemalloc
 import re
 
 import numpy as np
@@ -112,6 +113,16 @@ def test_short_codes_miss_no_similar_set():
         assert all(x < 0 for x, y in zip(like, real) if y < 0.6)
 
 
+def test_comparing_with_many_copies_takes_little_memory():
+    own = codes_of(np.sort(np.random.default_rng(4).integers(0, 1 << 64, KEPT, np.uint64)))
+    codes = Codes([own] * 8000)
+    tracemalloc.start()
+    like = codes.likeness(0, np.arange(8000), 75)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (like == 1).all() and most < 32 << 20
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame(made_up_docs(2, 400), DOCS)
     mix = mix_sources(docs)
