@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters in a piece, at least, before the next safe boundary ends it.
 PIECE_CHARS = 1 << 16
+#: Texts whose ids and bytes are held at once.
+STEP = 256
 BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 
 
@@ -53,7 +55,7 @@ def encode(text: str, codec: tiktoken.Encoding) -> bytes:
 def _encoded(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
     """``row`` and ``text`` to ``row``, ``ids`` and ``n_tokens``."""
     codec = encoding(rank_file)
-    for batch in batches:
+    for batch in (whole.slice(at, STEP) for whole in batches for at in range(0, len(whole), STEP)):
         ids = [encode(text.as_py() or "", codec) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlayers.llm import mixing, near_text
 from marketlayers.llm import near_vectors as near_vector_module
 from marketlayers.llm import quality_rules as quality
-from marketlayers.llm.byte_pairs import decode_texts, encode, encode_texts, encoding, pieces, round_trip
+from marketlayers.llm.byte_pairs import _encoded, decode_texts, encode, encode_texts, encoding, pieces, round_trip
 from marketlayers.llm.columns import stored
 from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
@@ -123,6 +123,14 @@ def test_comparing_with_many_copies_takes_little_memory():
     assert (like == 1).all() and most < 32 << 20
 
 
+def test_texts_are_encoded_a_few_at_a_time(tmp_path):
+    file = tmp_path / "ranks"
+    file.write_text("".join(f"{base64.b64encode(bytes([b])).decode()} {b}\n" for b in range(256)))
+    rows = pa.RecordBatch.from_pydict({"row": list(range(1000)), "text": ["a b"] * 1000})
+    sizes = [len(x) for x in _encoded(iter([rows]), str(file))]
+    assert sum(sizes) == 1000 and max(sizes) <= 256
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame(made_up_docs(2, 400), DOCS)
     mix = mix_sources(docs)
