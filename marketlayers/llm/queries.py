@@ -109,9 +109,9 @@ def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_texts(spark: SparkSession, root: str) -> DataFrame:
-    """The main text of every page."""
+    """The main text of every page, and how many of its blocks repeat on the host."""
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
-    return main_text(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+    return main_text(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from marketlayers.llm.columns import stored
 from marketlayers.llm.mixing import mix_sources, take_mix
 from marketlayers.llm.near_text import KEPT, Codes, codes_of, near_duplicates
 from marketlayers.llm.near_vectors import in_block_pairs, near_vectors
-from marketlayers.llm.page_text import blocks, main_text
+from marketlayers.llm.page_text import blocks, main_text, suffix_ranks
 from marketlayers.llm.queries import URL_RULES
 from marketlayers.llm.recurrent_lm import score_texts
 from marketlayers.llm.url_rules import TOPICS, judge_urls, place_rule, topic_rule
@@ -320,6 +320,27 @@ def test_articles_stay_whole_and_other_pages_lose_what_their_host_repeats(spark)
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_articles_are_searched_for_what_their_host_repeats(spark):
+    notice = "<p>sign up today and get our weekly letter free of charge</p>"
+    lead = "<p>the lead of this story tells in ten words what happened</p>"
+    rows = [(i, "http://h.org/", f"<article><h1>Story {i}</h1>{notice}<p>told once {i}</p></article>") for i in range(3)]
+    rows += [(3, "http://h.org/", f"<article><h1>Last</h1><p>told</p></article><div>{notice}</div><div><h2>News</h2>{lead}</div>")]
+    rows += [(4 + i, "http://h.org/", f"<article><h1>News</h1>{lead}<p>version {i}</p></article>") for i in range(2)]
+    rows += [(6 + i, "http://other.org/", f"<article><h1>Story {i}</h1>{notice}</article>") for i in range(2)]
+    got = {r.row.page_id: (r.text, r.n_repeated) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: (f"Story {i}\n{notice[3:-4]}\ntold once {i}", 1) for i in range(3)} | {3: ("Last\ntold", 0)}
+    want |= {4 + i: (f"News\n{lead[3:-4]}\nversion {i}", 0) for i in range(2)}
+    want |= {6 + i: (f"Story {i}\n{notice[3:-4]}", 0) for i in range(2)}  # a host without it elsewhere
+    assert got == want
+
+
+def test_suffix_ranks():
+    words = np.random.default_rng(1).integers(0, 3, 400)
+    ranks, prefixes = suffix_ranks(words, 8), [tuple(words[i:i + 8]) for i in range(400)]
+    places = {x: k for k, x in enumerate(sorted(set(prefixes)))}
+    assert ranks.tolist() == [places[x] for x in prefixes]
+
+
 def test_careless_markup():
     assert blocks("<article><p title=don't>One</p><p class='a' title=\"x > y\">Two</p><p>Isn't it</article>")[0] == ["One", "Two", "Isn't it"]
     began = time.monotonic()
