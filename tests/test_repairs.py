@@ -19,7 +19,7 @@ from marketlayers.plans import queries as q
 from marketlayers.plans import versions
 from marketlayers.plans.catalog import LOADS, bar_table, gold_table, quote_log
 from marketlayers.plans.expected import repaired_bars_sql
-from marketlayers.plans.loads import append_quotes, load_bars, load_quotes, seed_bar_table
+from marketlayers.plans.loads import append_quotes, first_loaded, load_bars, load_quotes, seed_bar_table
 from marketlayers.plans.quote_log import rebuild_quote_log
 from marketlayers.plans.repairs import import_history, repair_bars, undo_loads
 
@@ -78,6 +78,11 @@ def test_import_is_all_or_nothing_and_idempotent(spark, layers, no_switch):
     assert _rows(bar_table(spark, layers).select("ticker", "dt", "close")) == after
 
 
+def test_bars_are_dealt_out_before_they_are_sorted(spark, sf001):
+    plan = first_loaded(q._stored(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
+
+
 def test_repair_keeps_what_it_replaces(spark, layers, no_switch):
     early = dt.datetime(2024, 1, 9)
     seed_bar_table(spark, layers, _bars(spark, ("A", 2, "10", early), ("A", 3, "11", early), ("A", 4, "12", early), ("B", 2, "5", early)))
