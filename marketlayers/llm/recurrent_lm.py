@@ -124,10 +124,14 @@ def run_states(weights: Weights, before: np.ndarray, state: np.ndarray) -> tuple
     return states, kept
 
 
-def _pick(logits: np.ndarray, entry: np.ndarray, slopes: bool) -> np.ndarray:
-    """Log probability of one entry in each column. Overwrites ``logits``, with its slopes by them if asked."""
+def _pick(logits: np.ndarray, entry: np.ndarray, slopes: bool, large: bool) -> np.ndarray:
+    """Log probability of one entry in each column. Overwrites ``logits``, with its slopes by them if asked.
+
+    ``large`` tells whether the exponentials of the logits may not fit.
+    """
     columns = np.arange(len(entry))
-    logits -= logits.max(axis=0)
+    if large:
+        logits -= logits.max(axis=0)
     chosen = logits[entry, columns]
     np.exp(logits, out=logits)
     total = logits.sum(axis=0)
@@ -137,33 +141,38 @@ def _pick(logits: np.ndarray, entry: np.ndarray, slopes: bool) -> np.ndarray:
     return chosen - np.log(total)
 
 
-def predict(weights: Weights, states: np.ndarray, entries: np.ndarray, gradient: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
+def predict(weights: Weights, states: np.ndarray, entries: np.ndarray,
+            gradient: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each entry after each state (a column of ``states``).
 
     If ``gradient`` is given, it gets the slopes by the weights; those by the states are returned.
     """
     order = np.argsort(entries, kind="stable")
-    states, entries = states[:, order], entries[order]
-    classes = len(weights["class_bias"])
-    group = entries // classes
-    error = weights["classes"].T @ states
-    error += weights["class_bias"][:, None]
-    logs = _pick(error, group, gradient is not None)
-    slope = np.zeros_like(states)
+    hidden, classes = len(states), len(weights["class_bias"])
+    # The biases are the weights of one more state, which is always 1.
+    states, entries = np.concatenate((states[:, order], np.ones((1, len(order)), states.dtype))), entries[order]
+    by_class = np.concatenate((weights["classes"], weights["class_bias"][None]))
+    by_word = np.concatenate((weights["words"], weights["word_bias"][:, None]), axis=1)
+    # No state is beyond 1, so this bounds the logits.
+    large = max(np.abs(by_class).sum(axis=0).max(), np.abs(by_word).sum(axis=1).max()) > 80
+    group, within = np.divmod(entries, np.int16(classes))
+    error = by_class.T @ states
+    logs, slope = _pick(error, group, gradient is not None, large), None
     if gradient is not None:
-        gradient["classes"], gradient["class_bias"] = states @ error.T, error.sum(axis=1)
+        own = states @ error.T
+        gradient["classes"], gradient["class_bias"] = own[:hidden], own[hidden]
         slope = weights["classes"] @ error
     cuts = np.searchsorted(group, np.arange(classes + 1)).tolist()
-    for k, own in ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b):
-        error = weights["words"][k].T @ states[:, own]
-        error += weights["word_bias"][k][:, None]
-        logs[own] += _pick(error, entries[own] % classes, gradient is not None)
+    for k, part in ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b):
+        error = by_word[k].T @ states[:, part]
+        logs[part] += _pick(error, within[part], gradient is not None, large)
         if gradient is not None:
-            gradient["words"][k], gradient["word_bias"][k] = states[:, own] @ error.T, error.sum(axis=1)
-            slope[:, own] += weights["words"][k] @ error
+            own = states[:, part] @ error.T
+            gradient["words"][k], gradient["word_bias"][k] = own[:hidden], own[hidden]
+            slope[:, part] += weights["words"][k] @ error
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return logs[back], slope[:, back]
+    return logs[back], None if slope is None else slope[:, back]
 
 
 def _slopes(weights: Weights, before: np.ndarray, kept: list[tuple], slope: np.ndarray, gradient: Weights) -> np.ndarray:
@@ -194,12 +203,18 @@ def _slopes(weights: Weights, before: np.ndarray, kept: list[tuple], slope: np.n
     return flat[order[first]]
 
 
-def _windows(entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Entries to predict, window by window, each with the entries before them."""
+def _windows(entries: np.ndarray, least: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Entries to predict, window by window, each with the entries before them.
+
+    A window has STEPS steps, or more where few columns are left, so that it has about ``least`` entries.
+    """
     before = np.vstack((np.full((1, entries.shape[1]), END, np.int16), np.maximum(entries[:-1], END)))
-    for at in range(0, len(entries), STEPS):
+    at = 0
+    while at < len(entries):
         width = int((entries[at] >= 0).sum())
-        yield before[at:at + STEPS, :width], entries[at:at + STEPS, :width]
+        end = at + max(STEPS, least // width)
+        yield before[at:end, :width], entries[at:end, :width]
+        at = end
 
 
 def _columns(states: np.ndarray) -> np.ndarray:
@@ -247,12 +262,14 @@ def log_likelihoods(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
     count = min(len(texts), 2 * STREAMS)
     entries, owner = streams(texts, count)
     state = np.zeros((len(weights["state"]), count), np.float32)
-    for at, (before, wanted) in enumerate(_windows(entries)):
+    at = 0
+    for before, wanted in _windows(entries, STEPS * STREAMS):
         states, _ = run_states(weights, before, state[:, :before.shape[1]])
         state = states[-1]
         there = np.flatnonzero(wanted >= 0)
         logs, _ = predict(weights, _columns(states)[:, there], wanted.reshape(-1)[there])
-        total += np.bincount(owner[at * STEPS:at * STEPS + STEPS, :wanted.shape[1]].reshape(-1)[there], logs, len(texts))
+        total += np.bincount(owner[at:at + len(wanted), :wanted.shape[1]].reshape(-1)[there], logs, len(texts))
+        at += len(wanted)
     return total
 
 

@@ -73,3 +73,17 @@ def test_nothing_to_score_and_nothing_to_learn_from(spark):
     rows = lm.score_texts(docs, F.lit(True)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (4, 0, 0), (4, 0, 0)]
     assert all(np.isfinite(r.score) and r.score <= 0 for r in rows)
+
+
+def test_a_long_text_is_scored_in_few_windows():
+    entries = np.full((4000, 64), -1, np.int16)
+    entries[:20] = entries[:, 0] = 2
+    sizes = [wanted.shape for _, wanted in lm._windows(entries, 2000)]
+    assert sum(steps for steps, _ in sizes) == 4000 and len(sizes) == 3
+
+
+def test_large_logits():
+    weights, texts = lm.fresh_weights(np.ones(1024)), [np.array([5, 900, 7, lm.END], np.int16)]
+    want = lm.log_likelihoods(weights, texts)
+    weights["word_bias"] += 200  # the same for all words, so it changes no probability
+    assert lm.log_likelihoods(weights, texts) == pytest.approx(want, abs=1e-3)
