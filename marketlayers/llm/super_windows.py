@@ -22,7 +22,7 @@ after all others. Null texts are empty.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +45,8 @@ SPAN_SCHEMA = "shard int, spans binary"
 TAG_SCHEMA = "bucket int, shard int, tags binary"
 PIECE_SCHEMA = "bucket int, places binary, sizes binary, counts binary, tags binary, text binary, settled binary"
 SPAN = np.dtype([("id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4")])
+#: A packed string: its minimiser, text and windows, and its bytes in the text.
+RUN = np.dtype([("tag", "<u8"), ("text", "<i4"), ("first", "<i4"), ("count", "<i4"), ("begin", "<i4"), ("end", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -114,12 +116,12 @@ def packed_runs(codes: np.ndarray, gram: int, length: int) -> tuple[np.ndarray,
     return first, np.diff(np.append(first, total)), np.concatenate(values)
 
 
-def _texts(table: pa.Table, id_col: str) -> list[tuple[int, bytes]]:
+def _texts(table: pa.Table, id_col: str) -> Iterator[tuple[int, bytes]]:
     """Id and UTF-8 bytes of each row."""
     ids = (x for c in table.column("row").chunks for x in c.field(id_col).to_pylist())
     texts = (x for c in table.column("text").chunks for x in c)
-    return [(NO_ID if key is None else key, text.as_buffer().to_pybytes() if text.is_valid else b"")
-            for key, text in zip(ids, texts)]
+    for key, text in zip(ids, texts):
+        yield NO_ID if key is None else key, text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
 def tags_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -180,69 +182,50 @@ def shared_tags(table: pa.Table) -> pa.Table:
 def _send(windows: Windows, buckets: int, id_col: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The packed strings of a group of documents whose minimisers occur again."""
     def send(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = told_tags(answers)
-        runs = []
-        for key, mark, data in sorted((key, version(data), data) for key, data in _texts(docs, id_col)):
-            units = windows.cut(data)
+        texts = sorted((key, version(data), data) for key, data in _texts(docs, id_col))
+        places = np.array([text[:2] for text in texts], [("id", "<i8"), ("version", "<i8")])
+        data = [text[2] for text in texts]
+        del texts
+        runs = [np.empty(0, RUN)]
+        for k, text in enumerate(data):
+            units = windows.cut(text)
+            data[k] = units.data
             if len(units.codes) >= windows.length:
                 first, count, value = packed_runs(units.codes, windows.gram, windows.length)
-                runs.append((key, mark, units.data, first, count, tags_of(value, buckets), units.starts[first],
-                             units.ends[first + count + windows.length - 2]))
-        if runs:  # minimisers that occur again in this very group
-            every = np.sort(np.concatenate([run[5] for run in runs]))
-            shared = np.union1d(shared, every[1:][every[1:] == every[:-1]])
-        seen: dict[bytes, int] = {}
-        strings, places, counts, tags, settled = [], [np.empty(0, PLACE)], [], [], []
-        for key, mark, data, first, count, tag, begin, end in runs:
-            fresh = []
-            for i in np.flatnonzero(among(tag, shared)).tolist():
-                string = data[begin[i]:end[i]]
-                known = seen.setdefault(string, len(strings))
-                if known == len(strings):
-                    strings.append(string)
-                    fresh.append(i)
-                else:
-                    settled.append((known, key, mark, int(first[i]), int(count[i])))
-            place = np.empty(len(fresh), PLACE)
-            place["id"], place["version"], place["start"] = key, mark, first[fresh]
-            places.append(place)
-            counts.append(count[fresh])
-            tags.append(tag[fresh])
-        if not strings:
-            return _by_bucket([], places[0], np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, SPAN))
-        place = np.concatenate(places)
-        return _by_bucket(strings, place, np.concatenate(counts), np.concatenate(tags),
-                          _later(settled, place, windows.length))
+                own = np.empty(len(first), RUN)
+                own["tag"], own["text"], own["first"], own["count"] = tags_of(value, buckets), k, first, count
+                own["begin"], own["end"] = units.starts[first], units.ends[first + count + windows.length - 2]
+                runs.append(own)
+        found = np.concatenate(runs)
+        del runs
+        tags = np.sort(found["tag"])  # some minimisers occur again in this very group
+        shared = np.union1d(told_tags(answers), tags[1:][tags[1:] == tags[:-1]])
+        sent = np.flatnonzero(among(found["tag"], shared))
+        sent = sent[np.argsort(found["tag"][sent], kind="stable")]
+        bucket = (found["tag"][sent] >> np.uint64(32)).astype(np.int64)
+        # Strings are cut out for one bucket after the other, as all of them take several times the texts.
+        parts = np.split(sent, np.flatnonzero(np.diff(bucket)) + 1) if len(sent) else []
+        rows = [_piece(found[part], places, data, windows.length) for part in parts]
+        names = ["places", "sizes", "counts", "tags", "text", "settled"]
+        return pa.table({"bucket": pa.array([int(found["tag"][p[0]] >> np.uint64(32)) for p in parts], pa.int32()),
+                         **{name: pa.array([row.pop(name) for row in rows], pa.binary()) for name in names}})
     return send
 
 
-def _later(settled: list[tuple[int, int, int, int, int]], places: np.ndarray, length: int) -> np.ndarray:
-    """Spans of strings that were sent for an earlier place; the same place again is no repeat."""
-    if not settled:
-        return np.empty(0, SPAN)
-    known, *rest = (np.array(column) for column in zip(*settled))
-    spans = np.empty(len(known), SPAN)
-    spans["id"], spans["version"], spans["start"] = rest[:3]
-    spans["end"] = rest[2] + rest[3] + length - 1
-    first = places[known]
-    same = np.logical_and.reduce([first[f] == spans[f] for f in PLACE.names])
-    return spans[~same]
-
-
-def _by_bucket(strings: list[bytes], places: np.ndarray, counts: np.ndarray, tags: np.ndarray,
-               settled: np.ndarray) -> pa.Table:
-    zstd = zstandard.ZstdCompressor(level=1)
-    sizes = np.fromiter(map(len, strings), np.int32, len(strings))
-    order = np.argsort(tags, kind="stable")
-    bucket = (tags[order] >> np.uint64(32)).astype(np.int64)
-    parts = np.split(order, np.flatnonzero(np.diff(bucket)) + 1) if len(order) else []
-    packed = {"places": places, "sizes": sizes, "counts": counts.astype(np.int32), "tags": tags.astype(np.uint32)}
-    columns = {"bucket": pa.array([int(tags[p[0]] >> np.uint64(32)) for p in parts], pa.int32())}
-    for name, values in packed.items():
-        columns[name] = pa.array([zstd.compress(_planes(values[p])) for p in parts], pa.binary())
-    columns["text"] = pa.array([zstd.compress(b"".join([strings[i] for i in p.tolist()])) for p in parts], pa.binary())
-    columns["settled"] = pa.array([b"" if k else settled.tobytes() for k in range(len(parts))], pa.binary())
-    return pa.table(columns)
+def _piece(runs: np.ndarray, texts: np.ndarray, data: list[bytes], length: int) -> dict[str, bytes]:
+    """What one bucket gets from a group of documents: each string once, and the spans of its later places."""
+    seen: dict[bytes, int] = {}
+    known = np.array([seen.setdefault(data[k][a:b], i) for i, (k, a, b) in enumerate(
+        zip(runs["text"].tolist(), runs["begin"].tolist(), runs["end"].tolist()))], np.int64)
+    places = np.empty(len(runs), PLACE)
+    places["id"], places["version"], places["start"] = texts["id"][runs["text"]], texts["version"][runs["text"]], runs["first"]
+    fresh = known == np.arange(len(runs))
+    later = np.flatnonzero(~fresh & (places[known] != places))  # the same place again is no repeat
+    pack = zstandard.ZstdCompressor(level=1).compress
+    kinds = {"places": places, "sizes": (runs["end"] - runs["begin"]).astype(np.int32), "counts": runs["count"],
+             "tags": runs["tag"].astype(np.uint32)}
+    return {name: pack(_planes(values[fresh])) for name, values in kinds.items()} | {
+        "text": pack(b"".join(seen)), "settled": _spans(places[later], 0, runs["count"][later] + length - 1).tobytes()}
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -261,46 +244,13 @@ def _settle(windows: Windows, shards: int) -> Callable[[pa.Table], pa.Table]:
         column = {name: table.column(name).to_pylist() for name in table.column_names}
         spans = [np.frombuffer(x, SPAN) for x in column["settled"]]
         kinds = {"places": PLACE, "sizes": "<i4", "counts": "<i4", "tags": "<u4"}
-        places, sizes, counts, tags = (
-            np.concatenate([_items(unzip(x), np.dtype(kind)) for x in column[name]]) for name, kind in kinds.items())
-        # Strings whose minimiser stands alone repeat nothing.
-        _, inverse, often = np.unique(tags, return_inverse=True, return_counts=True)
-        shared = often[inverse] > 1
-        strings: list[bytes] = []
-        at = 0
-        ends = np.cumsum(sizes)
-        for packed, n in zip(column["text"], (len(unzip(x)) // 4 for x in column["sizes"])):
-            text = unzip(packed)
-            base = int(ends[at] - sizes[at])
-            for i in (np.flatnonzero(shared[at:at + n]) + at).tolist():
-                end = int(ends[i]) - base
-                strings.append(text[end - int(sizes[i]):end])
-            at += n
-        places, counts, tags = places[shared], counts[shared], tags[shared]
-        # Equal strings: the first place stays for comparison, the others are repeats as a whole.
-        order = np.lexsort((places["start"], places["version"], places["id"]))
-        first: dict[bytes, int] = {}
-        keep, known = [], np.empty(len(order), np.int64)
-        for i in order.tolist():
-            known[i] = k = first.setdefault(strings[i], i)
-            if k == i:
-                keep.append(i)
-        copies = np.flatnonzero((known != np.arange(len(known))) & (places[known] != places))
-        spans.append(_spans(places[copies], 0, counts[copies] + windows.length - 1))
-        keep_ = np.array(keep, np.int64)
-        if len(keep_):
-            _, inverse, often = np.unique(tags[keep_], return_inverse=True, return_counts=True)
-            keep_ = keep_[often[inverse] > 1]
-        for part in _by_minimiser(keep_, tags[keep_], counts[keep_]):
-            own = counts[part]
-            owner = np.repeat(np.arange(len(part)), own)
-            offset = np.arange(len(owner)) - np.repeat(np.cumsum(own) - own, own)
-            again = windows.repeats([strings[i] for i in part.tolist()], places[part], own)
-            # Runs of repeated windows of one string become one span each.
-            begins = again & ~np.concatenate(([False], again[:-1] & (owner[1:] == owner[:-1])))
-            finish = again & ~np.concatenate((again[1:] & (owner[1:] == owner[:-1]), [False]))
-            a, b = np.flatnonzero(begins), np.flatnonzero(finish)
-            spans.append(_spans(places[part[owner[a]]], offset[a], offset[b] - offset[a] + windows.length))
+        pieces = {name: [_items(unzip(x), np.dtype(kind)) for x in column[name]] for name, kind in kinds.items()}
+        first = np.cumsum([0, *map(len, pieces["sizes"])])
+        places, sizes, counts, tags = (np.concatenate(pieces.pop(name)) for name in kinds)
+        # Only strings that share a minimiser are compared, so they are unpacked and settled in parts.
+        for part in _by_minimiser(_shared(np.arange(len(tags)), tags), tags, sizes, GROUP_BYTES):
+            part = np.sort(part)
+            spans += _settled(windows, _unpacked(column["text"], first, sizes, part), places[part], counts[part], tags[part])
         found = np.concatenate(spans)
         shard = shard_of(found["id"], found["version"], shards)
         order = np.argsort(shard, kind="stable")
@@ -310,15 +260,57 @@ def _settle(windows: Windows, shards: int) -> Callable[[pa.Table], pa.Table]:
     return settle
 
 
-def _by_minimiser(strings: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The strings in parts of about BLOCK windows that keep those of one minimiser together."""
+def _shared(strings: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Those strings whose minimiser another one has too; the others repeat nothing."""
+    _, inverse, often = np.unique(tags[strings], return_inverse=True, return_counts=True)
+    return strings[often[inverse] > 1]
+
+
+def _unpacked(texts: list[bytes], first: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> list[bytes]:
+    """The wanted strings, in order; ``first`` has the number of the first string of each packed text."""
+    unzip = zstandard.ZstdDecompressor().decompress
+    strings: list[bytes] = []
+    cuts = np.searchsorted(wanted, first)
+    for k, packed in enumerate(texts):
+        own = wanted[cuts[k]:cuts[k + 1]] - first[k]
+        if len(own):
+            text, ends = unzip(packed), np.cumsum(sizes[first[k]:first[k + 1]], dtype=np.int64)
+            strings += [text[a:b] for a, b in zip((ends[own] - sizes[first[k] + own]).tolist(), ends[own].tolist())]
+    return strings
+
+
+def _settled(windows: Windows, strings: list[bytes], places: np.ndarray, counts: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
+    """Spans of all windows of some packed strings that have an earlier place among them."""
+    # Equal strings: the first place stays for comparison, the others are repeats as a whole.
+    order = np.lexsort((places["start"], places["version"], places["id"]))
+    first: dict[bytes, int] = {}
+    known = np.empty(len(order), np.int64)
+    for i in order.tolist():
+        known[i] = first.setdefault(strings[i], i)
+    copies = np.flatnonzero((known != np.arange(len(known))) & (places[known] != places))
+    spans = [_spans(places[copies], 0, counts[copies] + windows.length - 1)]
+    for part in _by_minimiser(_shared(np.array([*first.values()], np.int64), tags), tags, counts, BLOCK):
+        own = counts[part]
+        owner = np.repeat(np.arange(len(part)), own)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(own) - own, own)
+        again = windows.repeats([strings[i] for i in part.tolist()], places[part], own)
+        # Runs of repeated windows of one string become one span each.
+        begins = again & ~np.concatenate(([False], again[:-1] & (owner[1:] == owner[:-1])))
+        finish = again & ~np.concatenate((again[1:] & (owner[1:] == owner[:-1]), [False]))
+        a, b = np.flatnonzero(begins), np.flatnonzero(finish)
+        spans.append(_spans(places[part[owner[a]]], offset[a], offset[b] - offset[a] + windows.length))
+    return spans
+
+
+def _by_minimiser(strings: np.ndarray, tags: np.ndarray, sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """The strings in parts of about ``most`` in size that keep those of one minimiser together."""
     if not len(strings):
         return []
-    order = np.argsort(tags, kind="stable")
-    tags, filled = tags[order], np.cumsum(counts[order]) // BLOCK
-    last = np.flatnonzero(np.append(tags[1:] != tags[:-1], True))  # of each minimiser
+    strings = strings[np.argsort(tags[strings], kind="stable")]
+    own, filled = tags[strings], np.cumsum(sizes[strings], dtype=np.int64) // most
+    last = np.flatnonzero(np.append(own[1:] != own[:-1], True))  # of each minimiser
     cuts = last[:-1][np.diff(filled[last]) > 0] + 1
-    return np.split(strings[order], cuts)
+    return np.split(strings, cuts)
 
 
 def _spans(places: np.ndarray, offset: np.ndarray | int, length: np.ndarray) -> np.ndarray:

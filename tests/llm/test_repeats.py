@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_passages
+from marketlayers.llm import super_windows, word_repeats
 from marketlayers.llm.byte_repeats import previous_factors, remove_repeated_bytes
 from marketlayers.llm.super_windows import NO_ID, shard_column, shard_of, version
 from marketlayers.llm.word_repeats import remove_repeated_passages, window_ranks, word_codes
@@ -89,6 +92,33 @@ def test_very_many_null_ids_are_told_apart(spark):
     assert sorted(x.split(" again0")[0].strip() for x in left) == sorted(t.split(" again0")[0] for _, t, _ in rows)
 
 
+def test_strings_are_cut_out_and_settled_in_parts(monkeypatch):
+    """Packed strings take several times the texts, so only some of them may be in memory at once."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(2000)) for _ in range(100)]  # invented words
+    texts += [text.replace("w1", "v1") for text in texts]
+    docs = pa.table({"shard": pa.array([0] * 200, pa.int32()), "text": texts, "row": [{"doc_id": i} for i in range(200)]})
+    windows = super_windows.Windows(20, word_repeats.GRAM, word_repeats.cut_words, word_repeats._repeats(20))
+    word_repeats.cut_words(b"a")  # makes its table of powers
+
+    def run(step, *tables):
+        tracemalloc.start()
+        out = step(*tables)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return out, peak / sum(map(len, texts))
+
+    monkeypatch.setattr(super_windows, "BLOCK", 1 << 13)
+    monkeypatch.setattr(super_windows, "GROUP_BYTES", 1 << 17)
+    tags = super_windows._ask(windows, 40, "doc_id")(docs)
+    _, sending = run(super_windows._send(windows, 40, "doc_id"), docs, tags)
+    one = super_windows._send(windows, 1, "doc_id")(docs, super_windows._ask(windows, 1, "doc_id")(docs))
+    spans, settling = run(super_windows._settle(windows, 1), one)
+    found = np.frombuffer(spans.column("spans")[0].as_py(), super_windows.SPAN)
+    assert sending < 7 and settling < 6.5  # times the texts
+    assert set(found["id"]) == set(range(100, 200))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == 0
